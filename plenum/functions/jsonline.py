@@ -34,7 +34,17 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-PICK_SCHEMA = ", ".join(f"`{k}` VARIANT" for k in TWEET_KEYS) + f", `{CORRUPT_FIELD}` STRING"
+# Counters some jobs read beside the eight tweet keys.
+COUNTER_KEYS = ("replies_count", "retweets_count", "likes_count")
+
+
+def pick_schema(extra_keys: tuple[str, ...] = ()) -> str:
+    """DDL of the picked struct: the tweet keys and ``extra_keys`` as VARIANT."""
+    keys = list(TWEET_KEYS) + [k for k in extra_keys if k not in TWEET_KEYS]
+    return ", ".join(f"`{k}` VARIANT" for k in keys) + f", `{CORRUPT_FIELD}` STRING"
+
+
+PICK_SCHEMA = pick_schema()
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 STRING_ARRAY_TYPES = ("ARRAY<STRING>", "ARRAY<VOID>")
@@ -50,12 +60,12 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
-def pick_keys(value: Column) -> Column:
-    """Struct of the eight tweet keys as VARIANT, plus the unparsed-line field."""
-    return F.from_json(value, PICK_SCHEMA, STRICT_JSON_OPTIONS)
+def pick_keys(value: Column, extra_keys: tuple[str, ...] = ()) -> Column:
+    """Struct of the eight tweet keys (and ``extra_keys``) as VARIANT, plus the unparsed-line field."""
+    return F.from_json(value, pick_schema(extra_keys), STRICT_JSON_OPTIONS)
 
 
-def with_picked(lines: DataFrame, name: str = "_picked") -> DataFrame:
+def with_picked(lines: DataFrame, name: str = "_picked", extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """``lines`` plus column ``name`` holding :func:`pick_keys` of ``value``.
 
     The parse is produced by a generator (a one-element explode) rather than a
@@ -63,7 +73,7 @@ def with_picked(lines: DataFrame, name: str = "_picked") -> DataFrame:
     and column that uses them, which would parse each line once per use; a
     generator's output is a real column, so each line is parsed exactly once.
     """
-    return lines.select("*", F.explode(F.array(pick_keys(F.col("value")))).alias(name))
+    return lines.select("*", F.explode(F.array(pick_keys(F.col("value"), extra_keys))).alias(name))
 
 
 def json_kind(value: Column, picked: Column) -> Column:
@@ -113,6 +123,11 @@ def has_bad_type(picked: Column) -> Column:
     return cond
 
 
+def integer_value(v: Column) -> Column:
+    """64-bit value of a picked VARIANT holding an integer literal, else NULL."""
+    return F.when(json_type(v).isin(*INTEGER_TYPES), variant_value(v, "bigint"))
+
+
 def variant_value(v: Column, sql_type: str) -> Column:
     """Typed value of a picked VARIANT; NULL for an absent or null key."""
     return F.try_variant_get(v, "$", sql_type)

@@ -21,8 +21,9 @@ _PICKED = "_picked"
 _KIND = "_kind"
 
 
-def _with_pick(lines: DataFrame) -> DataFrame:
-    return J.with_picked(lines, _PICKED).withColumn(_KIND, J.json_kind(F.col("value"), F.col(_PICKED)))
+def _with_pick(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    return (J.with_picked(lines, _PICKED, extra_keys)
+            .withColumn(_KIND, J.json_kind(F.col("value"), F.col(_PICKED))))
 
 
 def reject_reason(kind: Column, picked: Column) -> Column:
@@ -54,21 +55,26 @@ def typed_tweet_columns(picked: Column) -> list[Column]:
     ]
 
 
-def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (),
+                         counters: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its reject ``reason`` (NULL if accepted) and typed columns.
 
-    Columns: file_name, line_no, the ``keep`` columns, reason, value and the
-    typed tweet columns (meaningful only where reason is NULL). Both outputs of
-    ingest are filters of this one frame, so a job that writes both can persist
-    it once and parse each line only once.
+    Columns: file_name, line_no, the ``keep`` columns, reason, value, the
+    typed tweet columns (meaningful only where reason is NULL), ``id_present``
+    (whether the id key held a value rather than taking the default) and one
+    BIGINT column per name in ``counters`` (NULL unless an integer). Both
+    outputs of ingest are filters of this one frame, so a job that writes both
+    can persist it once and parse each line only once.
     """
-    df = _with_pick(lines)
+    df = _with_pick(lines, counters)
     picked = F.col(_PICKED)
     return df.select(
         "file_name", "line_no", *keep,
         reject_reason(F.col(_KIND), picked).alias("reason"),
         "value",
         *typed_tweet_columns(picked),
+        J.is_present(picked["id"]).alias("id_present"),
+        *[J.integer_value(picked[c]).alias(c) for c in counters],
     )
 
 

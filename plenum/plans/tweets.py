@@ -8,7 +8,9 @@ the same plan, so each job's work grows with the landed data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plenum import workdir
 from plenum.functions.timefmt import DEFAULT_TZ
 from plenum.operators import ingest
 from plenum.operators import tweets as T
@@ -174,3 +176,53 @@ def approx_distinct_hashtags_per_party(spark: SparkSession, folder: str) -> Data
 
 def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return T.approx_top_hashtags(parsed_tweets(spark, folder))
+
+
+# The statistics run end to end
+
+STATISTICS = (
+    "top_users", "party_names", "party_member_names", "tweets_per_party", "members_per_party",
+    "avg_tweets_per_member", "top_hashtags", "top_hashtags_per_party", "hashtag_top_days",
+    "busiest_days", "party_share", "peak_hour_per_party",
+)
+
+
+def statistics(tweets: DataFrame, party: str = "Mitte", tz: str = DEFAULT_TZ) -> dict[str, DataFrame]:
+    """The twelve tweet statistics over one tweets frame, by name."""
+    return {
+        "top_users": T.top_users(tweets),
+        "party_names": T.party_names(tweets),
+        "party_member_names": T.party_member_names(tweets, party),
+        "tweets_per_party": T.tweets_per_party(tweets),
+        "members_per_party": T.members_per_party(tweets),
+        "avg_tweets_per_member": T.avg_tweets_per_member(tweets),
+        "top_hashtags": T.top_hashtags(tweets),
+        "top_hashtags_per_party": T.top_hashtags_per_party(tweets),
+        "hashtag_top_days": T.hashtag_top_days_of_top_tag(tweets, 10, tz),
+        "busiest_days": T.busiest_days(tweets, 10, tz),
+        "party_share": T.party_share(tweets),
+        "peak_hour_per_party": T.peak_hour_per_party(tweets, tz),
+    }
+
+
+def tweet_statistics_report(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            party: str = "Mitte") -> DataFrame:
+    """Load the tweets once, then compute all twelve statistics as one table.
+
+    The landed lines are parsed once and written as a tweets table (under the
+    shared checkpoint folder unless ``out_dir`` is given); every statistic
+    reads that table. Result columns: statistic, pos (the statistic's own
+    position, NULL where it has none) and row, the statistic's row as JSON.
+    """
+    out = out_dir or workdir.new_run_dir(spark, "tweet_statistics_report")
+    parsed_tweets(spark, folder).write.mode("overwrite").parquet(f"{out}/tweets")
+    tweets = spark.read.parquet(f"{out}/tweets")
+    parts = []
+    for name, df in statistics(tweets, party).items():
+        pos = F.col("pos").cast("int") if "pos" in df.columns else F.lit(None).cast("int")
+        parts.append(df.select(F.lit(name).alias("statistic"), pos.alias("pos"),
+                               F.to_json(F.struct(*df.columns)).alias("row")))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result

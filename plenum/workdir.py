@@ -88,3 +88,19 @@ def read_marker(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short identity of the files at ``path``: names, sizes and modification times.
+
+    Jobs key durable state by it, so a rerun over unchanged input resumes or
+    reuses its state and changed input starts afresh.
+    """
+    import hashlib
+
+    fs, p = _fs(spark, path)
+    parts = [path]
+    statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
+    for status in statuses:
+        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha256("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:24]
