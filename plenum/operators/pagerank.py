@@ -29,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plenum import workdir
@@ -51,12 +51,27 @@ def _iter_path(state_dir: str, i: int) -> str:
     return f"{state_dir}/iter={i:05d}"
 
 
+def _stat_columns() -> list:
+    return [F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("distance"),
+            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"),
+            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling")]
+
+
 def _stats(spark: SparkSession, path: str, i: int) -> IterationStats:
-    row = (spark.read.parquet(path)
-           .agg(F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("distance"),
-                F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"),
-                F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"))
-           .first())
+    """Statistics of a written iteration, recomputed from its table."""
+    row = spark.read.parquet(path).agg(*_stat_columns()).first()
+    return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
+
+
+def _write_observed(df: DataFrame, path: str, i: int) -> IterationStats:
+    """Write an iteration and gather its statistics in the same job.
+
+    The metrics are observed in the final (result) stage of the write, where
+    Spark applies each task's update once even when tasks are retried.
+    """
+    obs = Observation(f"pagerank_iteration_{i}")
+    df.observe(obs, *_stat_columns()).write.mode("overwrite").parquet(path)
+    row = obs.get
     return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
 
 
@@ -129,10 +144,10 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
             base = dangling / n
             new_rank = (F.lit(1.0 - t) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(base))
                         + F.lit(t / n))
-            (prev.join(inflow, "vid", "left")
-             .select("vid", "out_degree", new_rank.alias("rank"), F.col("rank").alias("prev_rank"))
-             .write.mode("overwrite").parquet(_iter_path(state_dir, i)))
-            stats = _stats(spark, _iter_path(state_dir, i), i)
+            stats = _write_observed(
+                prev.join(inflow, "vid", "left")
+                .select("vid", "out_degree", new_rank.alias("rank"), F.col("rank").alias("prev_rank")),
+                _iter_path(state_dir, i), i)
             trace.append(stats)
             dangling = stats.dangling
             if stats.distance < delta:
