@@ -140,23 +140,34 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
     it; the table is the newest committed version. A failed merge leaves the
     previous version current.
     """
-    current = current_version(spark, table_dir)
+    commits = _commits(spark, table_dir)
+    current = _version_path(spark, table_dir, commits[-1]) if commits else None
     merged = batch.select("file_name", "line_no", *MERGED_COLUMNS)
     if current is not None:
         merged = spark.read.parquet(current).unionByName(merged)
-    version = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    version = f"{len(commits) + 1:010d}-{uuid.uuid4().hex[:12]}"
     path = f"{table_dir}/version={version}"
     newest_versions(merged).write.mode("overwrite").parquet(path)
     workdir.write_marker(spark, f"{table_dir}/commits/{version}", path)
     return path
 
 
+def _commits(spark: SparkSession, table_dir: str) -> list[str]:
+    """Committed version names, oldest first (names lead with a sequence number)."""
+    return [n for n in workdir.child_names(spark, f"{table_dir}/commits") if not n.endswith(".tmp")]
+
+
+def _version_path(spark: SparkSession, table_dir: str, commit: str) -> str:
+    return workdir.read_marker(spark, f"{table_dir}/commits/{commit}").strip()
+
+
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed version, or None for an empty table."""
-    commits = [n for n in workdir.child_names(spark, f"{table_dir}/commits") if not n.endswith(".tmp")]
-    if not commits:
-        return None
-    return workdir.read_marker(spark, f"{table_dir}/commits/{commits[-1]}").strip()
+    """Path of the newest committed version, or None for an empty table.
+
+    Versions are numbered in sequence, so one writer per table is assumed.
+    """
+    commits = _commits(spark, table_dir)
+    return _version_path(spark, table_dir, commits[-1]) if commits else None
 
 
 def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
