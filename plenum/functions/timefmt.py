@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ DEFAULT_TZ = "Europe/Berlin"
 CET_OFFSET = "+01:00"
 OTHER_OFFSET = "+02:00"
 
-_EPOCH_NTZ = _dt.datetime(1970, 1, 1)
-
 
 def fixed_offset_instant(raw: Column) -> Column:
     """Instant named by a ``yyyy-MM-dd HH:mm:ss <suffix>`` string.
@@ -41,7 +37,8 @@ def local_wall_clock(ts: Column, tz: str = DEFAULT_TZ) -> Column:
     microseconds, then converted with the zone's daylight-saving rules; neither
     step reads the session time zone.
     """
-    utc_ntz = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_ntz = F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ntz)
 
 
