@@ -220,11 +220,19 @@ def hashtag_top_days(tweets: DataFrame, tag: str | Column, k: int = 10, tz: str
 def hashtag_top_days_of_top_tag(tweets: DataFrame, k: int = 10, tz: str = DEFAULT_TZ) -> DataFrame:
     """:func:`hashtag_top_days` for the most used tag of the same tweets.
 
-    The tag is a scalar subquery instead of a collected value, so the query
-    stays one lazy plan and the tag is computed once.
+    Uses per (tag, local day) are counted once, with NULL for tweets without
+    a time. The top tag (ties by tag descending, counted over all tweets as in
+    :func:`top_hashtags`) comes from those same counts and is joined back as a
+    one-row frame, so both branches read one aggregation: Spark reuses its
+    exchange instead of parsing the input twice.
     """
-    first = top_hashtags(tweets, 1).select("tag").scalar()
-    return hashtag_top_days(tweets, first, k, tz)
+    per_day = (tag_occurrences(with_local_time(tweets, tz), "local_day")
+               .groupBy("tag", "local_day").agg(F.count(F.lit(1)).alias("n")))
+    top_tag = (per_day.groupBy("tag").agg(F.sum("n").alias("total"))
+               .orderBy(F.desc("total"), F.desc("tag")).limit(1).select("tag"))
+    days = (per_day.join(F.broadcast(top_tag), "tag")
+            .where(F.col("local_day").isNotNull()).select("local_day", "n"))
+    return _top(days, k, F.desc("n"), F.asc("local_day")).select("pos", "local_day", "n")
 
 
 # Days and hours
