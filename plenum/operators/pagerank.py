@@ -75,22 +75,32 @@ def _write_observed(df: DataFrame, path: str, i: int) -> IterationStats:
     return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
 
 
-def _prepare(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> None:
-    """Write numbered vertices and id-mapped edges once (skipped when already written)."""
+def _prepare(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> tuple[int, int]:
+    """Write numbered vertices and id-mapped edges once; return (vertices, dangling vertices).
+
+    The counts are observed while the vertex table is written; on a resumed
+    run they are read back from it.
+    """
     vpath, epath = f"{state_dir}/vertices", f"{state_dir}/edges"
-    if not workdir.is_complete_table(spark, vpath):
+    counts = [F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("out_degree") == 0, 1)).alias("dangling")]
+    if workdir.is_complete_table(spark, vpath):
+        row = spark.read.parquet(vpath).agg(*counts).first()
+    else:
+        obs = Observation("pagerank_vertices")
         (vertices.select("id", "out_degree").withColumn("vid", F.monotonically_increasing_id())
-         .write.mode("overwrite").parquet(vpath))
+         .observe(obs, *counts).write.mode("overwrite").parquet(vpath))
+        row = obs.get
     if not workdir.is_complete_table(spark, epath):
         v = spark.read.parquet(vpath)
         (edges.join(v.select(F.col("id").alias("src"), F.col("vid").alias("s")), "src")
          .join(v.select(F.col("id").alias("dst"), F.col("vid").alias("d")), "dst")
          .select("s", "d")
          .write.mode("overwrite").parquet(epath))
+    return int(row["n"]), int(row["dangling"])
 
 
 def _last_complete_iteration(spark: SparkSession, state_dir: str) -> int:
-    last = -1
+    last = 0
     for name in workdir.child_names(spark, state_dir):
         if name.startswith("iter="):
             i = int(name.split("=", 1)[1])
@@ -112,18 +122,11 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
         raise ValueError("teleport probability t must lie in [0, 1]")
     if delta <= 0:
         raise ValueError("delta must be positive")
-    _prepare(spark, vertices, edges, state_dir)
-    v = spark.read.parquet(f"{state_dir}/vertices")
-    n = v.count()
+    n, n_dangling = _prepare(spark, vertices, edges, state_dir)
     if n == 0:
         return spark.createDataFrame([], "id string, rank double"), []
 
     last = _last_complete_iteration(spark, state_dir)
-    if last < 0:
-        (v.select("vid", "out_degree", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("prev_rank"))
-         .write.mode("overwrite").parquet(_iter_path(state_dir, 0)))
-        last = 0
-
     trace = [_stats(spark, _iter_path(state_dir, i), i) for i in range(1, last + 1)]
     if trace and trace[-1].distance < delta:
         return _final(spark, state_dir, last), trace
@@ -131,13 +134,19 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = spark.read.parquet(f"{state_dir}/edges").repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dangling = _stats(spark, _iter_path(state_dir, last), last).dangling
+        dangling = trace[-1].dangling if trace else n_dangling / n
         i = last
         while True:
             if i >= max_iter:
                 raise PageRankDidNotConverge(f"no convergence within {max_iter} iterations")
             i += 1
-            prev = spark.read.parquet(_iter_path(state_dir, i - 1))
+            if i == 1:
+                prev = (spark.read.parquet(f"{state_dir}/vertices")
+                        .select("vid", "out_degree", F.lit(1.0 / n).alias("rank")))
+            else:
+                prev = spark.read.parquet(_iter_path(state_dir, i - 1)).select("vid", "out_degree", "rank")
+            # One shuffle of the rank vector by vertex id serves both joins below.
+            prev = prev.repartition(parts, "vid")
             shares = prev.where(F.col("out_degree") > 0).select(
                 F.col("vid").alias("s"), (F.col("rank") / F.col("out_degree")).alias("share"))
             inflow = e.join(shares, "s").groupBy(F.col("d").alias("vid")).agg(F.sum("share").alias("inflow"))
