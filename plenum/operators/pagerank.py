@@ -51,10 +51,26 @@ def _iter_path(state_dir: str, i: int) -> str:
     return f"{state_dir}/iter={i:05d}"
 
 
+# Sums run in 64-bit fixed point (units of 2**-60): integer addition is exact,
+# so a sum does not depend on the order in which Spark merges partial results.
+# Two runs over the same input, or a run and its resumed continuation, give
+# identical ranks and take the same stop decision. Ranks, shares and their
+# sums lie in [0, 2] (the L1 distance of two distributions is at most 2), far
+# below the 2**63 / 2**60 = 8 the format holds, and a unit of 2**-60 (about
+# 8.7e-19) is far below any rank of a graph of realistic size. Long sums also
+# keep Spark's fixed-width hash aggregation, unlike wide decimals.
+FIXED_POINT = float(2 ** 60)
+
+
+def exact_sum(c) -> F.Column:
+    """Order-independent sum of a double column in [0, 2], returned as a double."""
+    return F.sum(F.rint(c * F.lit(FIXED_POINT)).cast("bigint")).cast("double") / F.lit(FIXED_POINT)
+
+
 def _stat_columns() -> list:
-    return [F.coalesce(F.sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("distance"),
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass"),
-            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling")]
+    return [F.coalesce(exact_sum(F.abs(F.col("rank") - F.col("prev_rank"))), F.lit(0.0)).alias("distance"),
+            F.coalesce(exact_sum(F.col("rank")), F.lit(0.0)).alias("mass"),
+            F.coalesce(exact_sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling")]
 
 
 def _stats(spark: SparkSession, path: str, i: int) -> IterationStats:
@@ -149,7 +165,7 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
             prev = prev.repartition(parts, "vid")
             shares = prev.where(F.col("out_degree") > 0).select(
                 F.col("vid").alias("s"), (F.col("rank") / F.col("out_degree")).alias("share"))
-            inflow = e.join(shares, "s").groupBy(F.col("d").alias("vid")).agg(F.sum("share").alias("inflow"))
+            inflow = e.join(shares, "s").groupBy(F.col("d").alias("vid")).agg(exact_sum(F.col("share")).alias("inflow"))
             base = dangling / n
             new_rank = (F.lit(1.0 - t) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(base))
                         + F.lit(t / n))
