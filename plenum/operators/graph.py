@@ -111,9 +111,12 @@ def repeated_page_titles(pages: DataFrame) -> DataFrame:
 # Rank arithmetic on string ids, for single steps and inspection.
 
 def initial_ranks(vertices: DataFrame) -> DataFrame:
-    """Rank 1/N for each of the N vertices (no rows for an empty graph)."""
-    n = F.count(F.lit(1)).over(Window.partitionBy())
-    return vertices.select("id", (F.lit(1.0) / n.cast("double")).alias("rank"))
+    """Rank 1/N for each of the N vertices (no rows for an empty graph).
+
+    N is a scalar subquery, so the vertices keep their partitioning.
+    """
+    n = vertices.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return vertices.select("id", (F.lit(1.0) / n).alias("rank"))
 
 
 def rank_contributions(ranks: DataFrame, edges: DataFrame, vertices: DataFrame) -> DataFrame:
