@@ -8,7 +8,6 @@ unless the job is meant to resume.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plenum import workdir
 from plenum.operators import graph as G
