@@ -88,11 +88,14 @@ def dangling_pages(pages: DataFrame) -> DataFrame:
 
 
 def missing_link_targets(pages: DataFrame) -> DataFrame:
-    """Link titles that no page row has, with the number of distinct pages linking them."""
-    titles = pages.select(F.col("title").alias("dst")).where(F.col("dst").isNotNull())
-    edges = link_edges(pages)
-    return (edges.join(titles, "dst", "left_anti")
-            .groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("n_sources")))
+    """Link titles that no page row has, with the number of distinct pages linking them.
+
+    Sources are counted per target before the anti-join, so a hub target
+    drawing a large share of all links reaches the join as one row.
+    """
+    titles = pages.select(F.col("title").alias("title")).where(F.col("title").isNotNull())
+    sources = link_edges(pages).groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("n_sources"))
+    return sources.join(titles, "title", "left_anti")
 
 
 def page_urls(pages: DataFrame) -> DataFrame:
