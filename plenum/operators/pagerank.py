@@ -19,9 +19,10 @@ Plan, per iteration:
   pages that draw a quarter of all links cost one partial row per task.
 - Dangling rank is one scalar carried from the previous iteration, never a
   pairwise spread.
-- Every iteration is written as a table under ``state_dir``; reading it back
-  cuts the lineage, and a restarted run continues from the last committed
-  iteration with the same result.
+- Every iteration is written as a new table under ``state_dir``; reading it
+  back cuts the lineage, and a restarted run continues from the last
+  committed iteration with the same result. Nothing is overwritten: a write
+  that did not commit is simply ignored.
 """
 
 from __future__ import annotations
@@ -47,8 +48,14 @@ class PageRankDidNotConverge(RuntimeError):
     """Raised when the stop rule is not met within ``max_iter`` iterations."""
 
 
-def _iter_path(state_dir: str, i: int) -> str:
-    return f"{state_dir}/iter={i:05d}"
+def _iter_dir(graph_dir: str, i: int) -> str:
+    return f"{graph_dir}/iter={i:05d}"
+
+
+def _iteration(spark: SparkSession, graph_dir: str, i: int) -> str | None:
+    """Path of the committed table of iteration ``i``, or None."""
+    done = workdir.complete_children(spark, _iter_dir(graph_dir, i))
+    return done[0] if done else None
 
 
 # Sums run in 64-bit fixed point (units of 2**-60): integer addition is exact,
@@ -86,42 +93,47 @@ def _write_observed(df: DataFrame, path: str, i: int) -> IterationStats:
     Spark applies each task's update once even when tasks are retried.
     """
     obs = Observation(f"pagerank_iteration_{i}")
-    df.observe(obs, *_stat_columns()).write.mode("overwrite").parquet(path)
+    df.observe(obs, *_stat_columns()).write.mode("errorifexists").parquet(path)
     row = obs.get
     return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
 
 
-def _prepare(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> tuple[int, int]:
-    """Write numbered vertices and id-mapped edges once; return (vertices, dangling vertices).
+def _prepare(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> tuple[str, int, int]:
+    """Numbered vertices and id-mapped edges, written once; (folder, vertices, dangling).
 
-    The counts are observed while the vertex table is written; on a resumed
-    run they are read back from it.
+    The graph goes to a fresh folder marked ready only after both tables are
+    written; a later run reuses the first ready folder, so every iteration of
+    a resumed run uses the same vertex numbering. Counts are observed while
+    the vertex table is written, or read back on reuse.
     """
-    vpath, epath = f"{state_dir}/vertices", f"{state_dir}/edges"
+    root = f"{state_dir}/graph"
     counts = [F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("out_degree") == 0, 1)).alias("dangling")]
-    if workdir.is_complete_table(spark, vpath):
-        row = spark.read.parquet(vpath).agg(*counts).first()
-    else:
-        obs = Observation("pagerank_vertices")
-        (vertices.select("id", "out_degree").withColumn("vid", F.monotonically_increasing_id())
-         .observe(obs, *counts).write.mode("overwrite").parquet(vpath))
-        row = obs.get
-    if not workdir.is_complete_table(spark, epath):
-        v = spark.read.parquet(vpath)
-        (edges.join(v.select(F.col("id").alias("src"), F.col("vid").alias("s")), "src")
-         .join(v.select(F.col("id").alias("dst"), F.col("vid").alias("d")), "dst")
-         .select("s", "d")
-         .write.mode("overwrite").parquet(epath))
-    return int(row["n"]), int(row["dangling"])
-
-
-def _last_complete_iteration(spark: SparkSession, state_dir: str) -> int:
+    ready = [f"{root}/{n}" for n in workdir.child_names(spark, root) if workdir.exists(spark, f"{root}/{n}/_READY")]
+    if ready:
+        graph_dir = ready[0]
+        row = spark.read.parquet(f"{graph_dir}/vertices").agg(*counts).first()
+        return graph_dir, int(row["n"]), int(row["dangling"])
+    graph_dir = f"{root}/{workdir.attempt_name()}"
+    obs = Observation("pagerank_vertices")
+    (vertices.select("id", "out_degree").withColumn("vid", F.monotonically_increasing_id())
+     .observe(obs, *counts).write.mode("errorifexists").parquet(f"{graph_dir}/vertices"))
+    row = obs.get
+    v = spark.read.parquet(f"{graph_dir}/vertices")
+    (edges.join(v.select(F.col("id").alias("src"), F.col("vid").alias("s")), "src")
+     .join(v.select(F.col("id").alias("dst"), F.col("vid").alias("d")), "dst")
+     .select("s", "d")
+     .write.mode("errorifexists").parquet(f"{graph_dir}/edges"))
+    workdir.write_marker(spark, f"{graph_dir}/_READY")
+    return graph_dir, int(row["n"]), int(row["dangling"])
+
+
+def _last_complete_iteration(spark: SparkSession, graph_dir: str) -> int:
     last = 0
-    for name in workdir.child_names(spark, state_dir):
+    for name in workdir.child_names(spark, graph_dir):
         if name.startswith("iter="):
             i = int(name.split("=", 1)[1])
-            if workdir.is_complete_table(spark, _iter_path(state_dir, i)):
-                last = max(last, i)
+            if i > last and _iteration(spark, graph_dir, i) is not None:
+                last = i
     return last
 
 
@@ -138,17 +150,17 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
         raise ValueError("teleport probability t must lie in [0, 1]")
     if delta <= 0:
         raise ValueError("delta must be positive")
-    n, n_dangling = _prepare(spark, vertices, edges, state_dir)
+    graph_dir, n, n_dangling = _prepare(spark, vertices, edges, state_dir)
     if n == 0:
         return spark.createDataFrame([], "id string, rank double"), []
 
-    last = _last_complete_iteration(spark, state_dir)
-    trace = [_stats(spark, _iter_path(state_dir, i), i) for i in range(1, last + 1)]
+    last = _last_complete_iteration(spark, graph_dir)
+    trace = [_stats(spark, _iteration(spark, graph_dir, i), i) for i in range(1, last + 1)]
     if trace and trace[-1].distance < delta:
-        return _final(spark, state_dir, last), trace
+        return _final(spark, graph_dir, last), trace
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = spark.read.parquet(f"{state_dir}/edges").repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
+    e = spark.read.parquet(f"{graph_dir}/edges").repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dangling = trace[-1].dangling if trace else n_dangling / n
         i = last
@@ -157,10 +169,10 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
                 raise PageRankDidNotConverge(f"no convergence within {max_iter} iterations")
             i += 1
             if i == 1:
-                prev = (spark.read.parquet(f"{state_dir}/vertices")
+                prev = (spark.read.parquet(f"{graph_dir}/vertices")
                         .select("vid", "out_degree", F.lit(1.0 / n).alias("rank")))
             else:
-                prev = spark.read.parquet(_iter_path(state_dir, i - 1)).select("vid", "out_degree", "rank")
+                prev = spark.read.parquet(_iteration(spark, graph_dir, i - 1)).select("vid", "out_degree", "rank")
             # One shuffle of the rank vector by vertex id serves both joins below.
             prev = prev.repartition(parts, "vid")
             shares = prev.where(F.col("out_degree") > 0).select(
@@ -172,18 +184,18 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
             stats = _write_observed(
                 prev.join(inflow, "vid", "left")
                 .select("vid", "out_degree", new_rank.alias("rank"), F.col("rank").alias("prev_rank")),
-                _iter_path(state_dir, i), i)
+                f"{_iter_dir(graph_dir, i)}/{workdir.attempt_name()}", i)
             trace.append(stats)
             dangling = stats.dangling
             if stats.distance < delta:
-                return _final(spark, state_dir, i), trace
+                return _final(spark, graph_dir, i), trace
     finally:
         e.unpersist()
 
 
-def _final(spark: SparkSession, state_dir: str, i: int) -> DataFrame:
-    v = spark.read.parquet(f"{state_dir}/vertices")
-    r = spark.read.parquet(_iter_path(state_dir, i))
+def _final(spark: SparkSession, graph_dir: str, i: int) -> DataFrame:
+    v = spark.read.parquet(f"{graph_dir}/vertices")
+    r = spark.read.parquet(_iteration(spark, graph_dir, i))
     return v.join(r.select("vid", "rank"), "vid").select("id", "rank")
 
 

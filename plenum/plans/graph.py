@@ -109,13 +109,14 @@ class RankMassError(AssertionError):
 def pagerank_report(spark: SparkSession, folder: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
     """Rank the wiki, write all ranks as a table, check the mass, return the top k.
 
-    The ranks table is written to ``out_dir`` (default: a fresh folder under
-    the shared checkpoint folder) and read back, so the report and the check
-    use the written table. Raises :class:`RankMassError` when the check fails.
+    The ranks table is written to ``<out_dir>/ranks`` (default: a fresh folder
+    under the shared checkpoint folder; an existing table is never replaced)
+    and read back, so the report and the check use the written table. Raises
+    :class:`RankMassError` when the check fails.
     """
     ranks, _ = _pagerank(spark, folder)
     out = out_dir or workdir.new_run_dir(spark, "pagerank_report")
-    ranks.write.mode("overwrite").parquet(f"{out}/ranks")
+    ranks.write.mode("errorifexists").parquet(f"{out}/ranks")
     written = spark.read.parquet(f"{out}/ranks")
     check = G.rank_mass_check(written).first()
     if not check["ok"]:

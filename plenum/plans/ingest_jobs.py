@@ -24,16 +24,17 @@ def _default_dir(spark: SparkSession, job: str, folder: str) -> str:
     return workdir.job_dir(spark, job, workdir.input_fingerprint(spark, table_path(folder, "tweet_lines")))
 
 
-def write_tweets_and_rejects(lines: DataFrame, tweets_path: str, rejects_path: str, mode: str = "overwrite") -> None:
-    """Classify ``lines`` once and write accepted tweets and rejects to two tables.
+def write_tweets_and_rejects(lines: DataFrame, tweets_path: str, rejects_path: str) -> None:
+    """Classify ``lines`` once and write accepted tweets and rejects to two new tables.
 
     The classified frame is persisted so both writes share one parse; a lost
-    executor only recomputes its own partitions from the source.
+    executor only recomputes its own partitions from the source. Both paths
+    must not exist yet: nothing is overwritten.
     """
     classified = ingest.classify_tweet_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ingest.accepted(classified).write.mode(mode).parquet(tweets_path)
-        ingest.rejected(classified).write.mode(mode).parquet(rejects_path)
+        ingest.accepted(classified).write.mode("errorifexists").parquet(tweets_path)
+        ingest.rejected(classified).write.mode("errorifexists").parquet(rejects_path)
     finally:
         classified.unpersist()
 
@@ -41,12 +42,25 @@ def write_tweets_and_rejects(lines: DataFrame, tweets_path: str, rejects_path: s
 def ingest_tweet_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest: write ``tweets`` and ``rejects`` tables, return the tweets.
 
-    Every line lands in exactly one table; rejects never fail the job. A rerun
-    over the same input overwrites both tables.
+    Every line lands in exactly one table; rejects never fail the job. Each run
+    writes a new version under ``out_dir`` and commits it last, so a rerun over
+    the same input replaces the current output (earlier versions stay on disk
+    and are no longer read) and a failed run leaves the previous one current.
     """
-    out = out_dir or _default_dir(spark, "ingest_tweet_files", folder)
-    write_tweets_and_rejects(load_table(spark, folder, "tweet_lines"), f"{out}/tweets", f"{out}/rejects")
-    return spark.read.schema(schemas.TWEETS).parquet(f"{out}/tweets")
+    versions = workdir.Versions(spark, out_dir or _default_dir(spark, "ingest_tweet_files", folder))
+    path = versions.new_path()
+    write_tweets_and_rejects(load_table(spark, folder, "tweet_lines"), f"{path}/tweets", f"{path}/rejects")
+    versions.commit(path)
+    return ingest_outputs(spark, versions.root)[0]
+
+
+def ingest_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current tweets and rejects tables written by :func:`ingest_tweet_files`."""
+    path = workdir.Versions(spark, out_dir).current()
+    if path is None:
+        raise FileNotFoundError(f"no committed ingest output in {out_dir}")
+    return (spark.read.schema(schemas.TWEETS).parquet(f"{path}/tweets"),
+            spark.read.schema(schemas.REJECTS).parquet(f"{path}/rejects"))
 
 
 # Incremental ingest
@@ -84,7 +98,7 @@ def ingest_run(spark: SparkSession, lines: DataFrame, state: str, max_files: int
              .join(taken_before.select("file_name"), "file_name", "left_anti"))
     if max_files is not None:
         files = files.orderBy("first_landed", "file_name").limit(max_files)
-    files.write.mode("overwrite").parquet(f"{state}/taken/run={run}")
+    files.write.mode("errorifexists").parquet(f"{state}/taken/run={run}")
     taken = spark.read.parquet(f"{state}/taken/run={run}")
     n_files = taken.count()
     if n_files == 0:
@@ -140,34 +154,20 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
     it; the table is the newest committed version. A failed merge leaves the
     previous version current.
     """
-    commits = _commits(spark, table_dir)
-    current = _version_path(spark, table_dir, commits[-1]) if commits else None
+    versions = workdir.Versions(spark, table_dir)
+    current = versions.current()
     merged = batch.select("file_name", "line_no", *MERGED_COLUMNS)
     if current is not None:
         merged = spark.read.parquet(current).unionByName(merged)
-    version = f"{len(commits) + 1:010d}-{uuid.uuid4().hex[:12]}"
-    path = f"{table_dir}/version={version}"
-    newest_versions(merged).write.mode("overwrite").parquet(path)
-    workdir.write_marker(spark, f"{table_dir}/commits/{version}", path)
+    path = versions.new_path()
+    newest_versions(merged).write.mode("errorifexists").parquet(path)
+    versions.commit(path)
     return path
 
 
-def _commits(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed version names, oldest first (names lead with a sequence number)."""
-    return [n for n in workdir.child_names(spark, f"{table_dir}/commits") if not n.endswith(".tmp")]
-
-
-def _version_path(spark: SparkSession, table_dir: str, commit: str) -> str:
-    return workdir.read_marker(spark, f"{table_dir}/commits/{commit}").strip()
-
-
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed version, or None for an empty table.
-
-    Versions are numbered in sequence, so one writer per table is assumed.
-    """
-    commits = _commits(spark, table_dir)
-    return _version_path(spark, table_dir, commits[-1]) if commits else None
+    """Path of the newest committed version, or None for an empty table."""
+    return workdir.Versions(spark, table_dir).current()
 
 
 def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -209,13 +209,14 @@ EXPORT_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC",
 
 
 def export_json_lines(tweets: DataFrame, out_dir: str) -> None:
-    """Write tweets as JSON Lines text files, nulls kept as JSON null.
+    """Write tweets as JSON Lines text files into a new folder, nulls kept as JSON null.
 
     created_at is written in UTC with an explicit offset and microseconds, so
     reading the files back under the tweets schema gives the same instants.
+    The folder must not exist yet.
     """
     json = F.to_json(F.struct(*schemas.TWEET_COLUMNS), EXPORT_OPTIONS)
-    tweets.select(json.alias("value")).write.mode("overwrite").text(out_dir)
+    tweets.select(json.alias("value")).write.mode("errorifexists").text(out_dir)
 
 
 def read_exported(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -224,8 +225,12 @@ def read_exported(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def export_tweets_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Export parsed tweets as JSON Lines; return each written object (file_name, line_no, json)."""
-    out = out_dir or _default_dir(spark, "export_tweets_json", folder)
+    """Export parsed tweets as JSON Lines; return each written object (file_name, line_no, json).
+
+    Without ``out_dir`` the files go to a fresh folder under the shared
+    checkpoint folder.
+    """
+    out = out_dir or workdir.new_run_dir(spark, "export_tweets_json")
     export_json_lines(ingest.parse_tweets(load_table(spark, folder, "tweet_lines")), out)
     written = spark.read.text(out)
     return written.select(F.get_json_object("value", "$.file_name").alias("file_name"),

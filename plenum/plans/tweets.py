@@ -215,7 +215,7 @@ def tweet_statistics_report(spark: SparkSession, folder: str, out_dir: str | Non
     position, NULL where it has none) and row, the statistic's row as JSON.
     """
     out = out_dir or workdir.new_run_dir(spark, "tweet_statistics_report")
-    parsed_tweets(spark, folder).write.mode("overwrite").parquet(f"{out}/tweets")
+    parsed_tweets(spark, folder).write.mode("errorifexists").parquet(f"{out}/tweets")
     tweets = spark.read.parquet(f"{out}/tweets")
     parts = []
     for name, df in statistics(tweets, party).items():

@@ -1,10 +1,11 @@
 """Structured Streaming over landed tweet lines: ingest and running counts.
 
 Sinks are folders with one sub-folder per micro-batch (``batch_id=<n>``),
-written by ``foreachBatch`` in overwrite mode. A micro-batch that is replayed
-after a restart rewrites its own folder, so a stop at any point followed by a
-restart from the checkpoint neither loses nor repeats a line; readers only see
-sub-folders whose write committed.
+written by ``foreachBatch``. Each write goes to a new attempt folder inside
+it; a micro-batch replayed after a restart writes the same rows again, and
+readers take one committed attempt per batch, so a stop at any point followed
+by a restart from the checkpoint neither loses nor repeats a line. Nothing is
+overwritten or deleted.
 
 Running counts use Spark's state store with ``update`` output: each batch
 writes the groups whose counts changed, and the current result is the row
@@ -43,13 +44,24 @@ def line_stream(spark: SparkSession, path: str, glob: str | None = None,
 
 
 def _batch_path(sink: str, batch_id: int) -> str:
-    return f"{sink}/{_BATCH}={batch_id:09d}"
+    """A new attempt folder for one micro-batch of a sink."""
+    return f"{sink}/{_BATCH}={batch_id:09d}/{workdir.attempt_name()}"
 
 
 def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """Paths of the committed batch folders of a sink."""
-    return [f"{sink}/{n}" for n in workdir.child_names(spark, sink)
-            if n.startswith(f"{_BATCH}=") and workdir.is_complete_table(spark, f"{sink}/{n}")]
+    """One committed attempt folder per micro-batch of a sink.
+
+    A micro-batch replayed after a restart writes a new attempt with the same
+    rows, so any committed attempt of a batch stands for it; attempts that did
+    not commit are ignored.
+    """
+    paths = []
+    for n in workdir.child_names(spark, sink):
+        if n.startswith(f"{_BATCH}="):
+            done = workdir.complete_children(spark, f"{sink}/{n}")
+            if done:
+                paths.append(done[0])
+    return paths
 
 
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
@@ -101,8 +113,8 @@ def start_ingest(lines: DataFrame, run: StreamRun, available_now: bool = True):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = ingest.classify_tweet_lines(batch).persist()
         try:
-            ingest.accepted(classified).write.mode("overwrite").parquet(_batch_path(tweets_sink, batch_id))
-            ingest.rejected(classified).write.mode("overwrite").parquet(_batch_path(rejects_sink, batch_id))
+            ingest.accepted(classified).write.mode("errorifexists").parquet(_batch_path(tweets_sink, batch_id))
+            ingest.rejected(classified).write.mode("errorifexists").parquet(_batch_path(rejects_sink, batch_id))
         finally:
             classified.unpersist()
 
@@ -126,7 +138,7 @@ def _start_update_log(counts: DataFrame, run: StreamRun, name: str, available_no
     sink = run.sink(name)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(sink, batch_id))
+        batch.write.mode("errorifexists").parquet(_batch_path(sink, batch_id))
 
     builder = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", f"{run.checkpoint}/{name}"))

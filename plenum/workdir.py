@@ -24,9 +24,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Version of the on-disk layout of job state. State written under another
+# layout is never read (or touched): a new layout starts in a new folder.
+STATE_LAYOUT = "layout-2"
+
+
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job under the shared folder, e.g. ``<shared>/plenum/ingest``."""
-    return "/".join([shared_dir(spark), "plenum", *parts])
+    """A folder for a job under the shared folder, e.g. ``<shared>/plenum/layout-2/ingest``."""
+    return "/".join([shared_dir(spark), "plenum", STATE_LAYOUT, *parts])
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -104,3 +109,45 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     for status in statuses:
         parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha256("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:24]
+
+
+def attempt_name() -> str:
+    """A fresh, unique folder name for one write attempt."""
+    return uuid.uuid4().hex
+
+
+def complete_children(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the committed table folders directly under ``path``, sorted by name."""
+    return [f"{path}/{n}" for n in child_names(spark, path) if is_complete_table(spark, f"{path}/{n}")]
+
+
+class Versions:
+    """A folder of immutable versions of a result; the newest committed one is current.
+
+    Each write goes to a new folder under ``<root>/data`` and becomes current
+    when a commit marker naming it is written under ``<root>/commits``.
+    Nothing is ever deleted or overwritten: a failed write simply never gets
+    a marker. Commit names lead with a sequence number, so one writer per root
+    is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> list[str]:
+        return [n for n in child_names(self.spark, f"{self.root}/commits") if not n.endswith(".tmp")]
+
+    def new_path(self) -> str:
+        """Folder for a new, not yet committed version."""
+        return f"{self.root}/data/{attempt_name()}"
+
+    def commit(self, path: str) -> None:
+        """Make ``path`` the current version."""
+        seq = len(self._commits()) + 1
+        write_marker(self.spark, f"{self.root}/commits/{seq:010d}-{attempt_name()[:8]}", path)
+
+    def current(self) -> str | None:
+        """Path of the current version, or None before the first commit."""
+        commits = self._commits()
+        return read_marker(self.spark, f"{self.root}/commits/{commits[-1]}").strip() if commits else None

@@ -23,14 +23,14 @@ def test_batch_ingest_splits_every_line_once_and_reruns(spark, sf001, tmp_path):
     out = str(tmp_path / "ingest")
     first = J.ingest_tweet_files(spark, sf001, out)
     n_lines = load_table(spark, sf001, "tweet_lines").count()
-    rejects = spark.read.parquet(f"{out}/rejects")
+    rejects = J.ingest_outputs(spark, out)[1]
     assert first.count() + rejects.count() == n_lines
     assert_same(first, sf001, tweets_sql.PARSED_TWEETS_SQL)
     assert_same(rejects, sf001, tweets_sql.TWEET_REJECTS_SQL)
     n_first = first.count()
     again = J.ingest_tweet_files(spark, sf001, out)
     assert again.count() == n_first
-    assert spark.read.parquet(f"{out}/rejects").count() == n_lines - n_first
+    assert J.ingest_outputs(spark, out)[1].count() == n_lines - n_first
 
 
 def test_incremental_runs_equal_one_batch(spark, sf001, tmp_path):
