@@ -136,3 +136,22 @@ def normalize_timestamps(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no",
                     J.variant_value(v, "string").alias("raw"))
             .withColumn("created_at", fixed_offset_instant(F.col("raw"))))
+
+
+def landing_delays(classified: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """How late accepted lines land, per UTC landing day.
+
+    ``classified`` is :func:`classify_tweet_lines` with ``landed_at`` kept.
+    Columns: landed_day, n (accepted lines), timed (those with a created_at),
+    late (landed more than ``late_after_hours`` after creation) and
+    max_delay_hours (largest delay, NULL without timed lines). The delays show
+    how much lateness a streaming watermark has to allow.
+    """
+    ok = classified.where(F.col("reason").isNull())
+    delay_s = F.unix_micros("landed_at") - F.unix_micros("created_at")
+    delay_h = (delay_s.cast("double") / F.lit(3_600_000_000.0))
+    return (ok.groupBy(utc_day(F.col("landed_at")).alias("landed_day"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count("created_at").alias("timed"),
+                 F.count(F.when(delay_h > F.lit(late_after_hours), 1)).alias("late"),
+                 F.max(delay_h).alias("max_delay_hours")))

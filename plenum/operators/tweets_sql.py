@@ -263,3 +263,11 @@ SELECT tweet_id, created_at, user_id, user_name, name, text, hashtags, party,
 FROM tweets WHERE id_present
 QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
 """
+
+LANDING_DELAYS_SQL = _TWEETS + r"""
+SELECT strftime(timezone('UTC', landed_at), '%Y-%m-%d') AS landed_day, count(*) AS n,
+       count(created_at) AS timed,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(created_at) > 24 * 3600000000) AS late,
+       max((epoch_us(landed_at) - epoch_us(created_at)) / 3600000000.0) AS max_delay_hours
+FROM tweets GROUP BY ALL
+"""

@@ -226,3 +226,9 @@ def tweet_statistics_report(spark: SparkSession, folder: str, out_dir: str | Non
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC landing day: accepted lines, timed lines, late lines and the largest delay."""
+    classified = ingest.classify_tweet_lines(landed_lines(spark, folder), keep=("landed_at",))
+    return ingest.landing_delays(classified)

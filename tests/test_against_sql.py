@@ -21,6 +21,7 @@ CASES = {
     "decode_json_lines": (T.decode_json_lines, tweets_sql.DECODED_JSON_LINES_SQL),
     "duplicate_tweet_lines": (T.duplicate_tweet_lines, tweets_sql.DUPLICATE_TWEET_LINES_SQL),
     "tweet_local_time": (T.tweet_local_time, tweets_sql.TWEET_LOCAL_TIME_SQL),
+    "landing_delays": (T.landing_delays, tweets_sql.LANDING_DELAYS_SQL),
     "top_users": (T.top_users, tweets_sql.TOP_USERS_SQL),
     "top_users_by_id_count": (T.top_users_by_id_count, tweets_sql.TOP_USERS_BY_ID_COUNT_SQL),
     "party_names": (T.party_names, tweets_sql.PARTY_NAMES_SQL),
