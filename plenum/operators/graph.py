@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Address prefix of a wiki page; the title follows with white-space runs as '_'.
 WIKI_URL_PREFIX = "https://en.wikipedia.org/wiki/"
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest value of the multiples table by default.
 DEFAULT_LIMIT = 100_000
 
 # Each key's multiples are generated in chunks of this many values, so a small

@@ -14,6 +14,8 @@ from plenum.operators import graph as G
 from plenum.operators.pagerank import run_pagerank, trace_frame
 from plenum.sources.tables import load_table, table_path
 
+# PageRank settings of the jobs: teleport probability, L1 stop threshold and
+# the iteration cap after which a run fails.
 TELEPORT = 0.15
 DELTA = 0.01
 MAX_ITER = 100
