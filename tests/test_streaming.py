@@ -68,3 +68,13 @@ def test_windowed_counts_drop_only_late_lines(spark, sf001, tmp_path):
     all_timed = ingest.parse_tweets(load_table(spark, sf001, "tweet_lines")).where(F.col("created_at").isNotNull()).count()
     assert 0 < total <= all_timed
     assert counts.where((F.col("window_end") - F.col("window_start")) != F.expr("INTERVAL 1 HOUR")).count() == 0
+
+
+def test_stream_plans_over_table_folder(spark, data_dir, tmp_path):
+    from plenum.plans import streams
+
+    folder = os.path.join(data_dir, "sf0.001")
+    counts = streams.stream_tweets_per_party(spark, folder, str(tmp_path / "counts"))
+    assert_same(counts, folder, tweets_sql.PARTY_COUNTS_SQL)
+    tweets = streams.stream_ingest_tweets(spark, folder, str(tmp_path / "ingest"))
+    assert_same(tweets, folder, tweets_sql.PARSED_TWEETS_SQL)
