@@ -32,13 +32,17 @@ def link_edges(pages: DataFrame) -> DataFrame:
 
 
 def graph_vertices(pages: DataFrame, edges: DataFrame) -> DataFrame:
-    """Every page title and every link target, once, with its out-degree."""
-    ids = (pages.select(F.col("title").alias("id")).where(F.col("id").isNotNull())
-           .unionByName(edges.select(F.col("dst").alias("id")))
-           .distinct())
-    out = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("out_degree"))
-    return (ids.join(out, "id", "left")
-            .select("id", F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("out_degree")))
+    """Every page title and every link target, once, with its out-degree.
+
+    One aggregation over titles, edge sources (counting 1) and edge targets
+    (counting 0) gives both the vertex set and the out-degrees in a single
+    shuffle, combined map-side.
+    """
+    titles = pages.select(F.col("title").alias("id"), F.lit(0).alias("o")).where(F.col("id").isNotNull())
+    sources = edges.select(F.col("src").alias("id"), F.lit(1).alias("o"))
+    targets = edges.select(F.col("dst").alias("id"), F.lit(0).alias("o"))
+    return (titles.unionByName(sources).unionByName(targets)
+            .groupBy("id").agg(F.sum("o").cast("bigint").alias("out_degree")))
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
