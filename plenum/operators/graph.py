@@ -51,11 +51,15 @@ def extract_links(pages: DataFrame) -> DataFrame:
     Vertices known only as targets, or whose pages have no links, get an
     empty list.
     """
-    edges = link_edges(pages)
-    targets = edges.groupBy(F.col("src").alias("id")).agg(F.array_sort(F.collect_list("dst")).alias("targets"))
-    vertices = graph_vertices(pages, edges).select("id")
-    return (vertices.join(targets, "id", "left")
-            .select("id", F.coalesce("targets", F.array().cast("array<string>")).alias("targets")))
+    links = (pages.select(F.col("title").alias("id"), F.explode("links.title").alias("dst"))
+             .where(F.col("id").isNotNull() & F.col("dst").isNotNull()))
+    titles = pages.select(F.col("title").alias("id"), F.lit(None).cast("string").alias("dst")) \
+        .where(F.col("id").isNotNull())
+    targets = links.select(F.col("dst").alias("id"), F.lit(None).cast("string").alias("dst"))
+    # One aggregation: each vertex collects its distinct targets (nulls are
+    # skipped), and titles or targets without links still form a group.
+    return (titles.unionByName(links).unionByName(targets)
+            .groupBy("id").agg(F.array_sort(F.collect_set("dst")).alias("targets")))
 
 
 def adjacency_edges(adjacency: DataFrame) -> DataFrame:
@@ -76,10 +80,13 @@ def adjacency_vertices(adjacency: DataFrame) -> DataFrame:
 def page_degrees(pages: DataFrame) -> DataFrame:
     """Out-degree and in-degree (distinct linking vertices) of every vertex."""
     edges = link_edges(pages)
-    vertices = graph_vertices(pages, edges)
-    ins = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
-    return (vertices.join(ins, "id", "left")
-            .select("id", "out_degree", F.coalesce("in_degree", F.lit(0)).cast("bigint").alias("in_degree")))
+    titles = pages.select(F.col("title").alias("id"), F.lit(0).alias("o"), F.lit(0).alias("i")) \
+        .where(F.col("id").isNotNull())
+    sources = edges.select(F.col("src").alias("id"), F.lit(1).alias("o"), F.lit(0).alias("i"))
+    targets = edges.select(F.col("dst").alias("id"), F.lit(0).alias("o"), F.lit(1).alias("i"))
+    return (titles.unionByName(sources).unionByName(targets)
+            .groupBy("id").agg(F.sum("o").cast("bigint").alias("out_degree"),
+                               F.sum("i").cast("bigint").alias("in_degree")))
 
 
 def dangling_pages(pages: DataFrame) -> DataFrame:
