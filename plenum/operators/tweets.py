@@ -114,11 +114,9 @@ def party_member_names(tweets: DataFrame, party: str = "Mitte") -> DataFrame:
 
 def party_member_directory(tweets: DataFrame) -> DataFrame:
     """Per party: sorted distinct names, their number and the distinct members."""
-    names = (tweets.select("party", "name").distinct()
-             .groupBy("party").agg(F.array_sort(F.collect_list("name")).alias("names")))
-    members = tweets.groupBy("party").agg(F.count_distinct("user_id").alias("members"))
-    return (names.join(members, "party")
-            .select("party", "names", F.size("names").cast("bigint").alias("n_names"), "members"))
+    stats = tweets.groupBy("party").agg(F.array_sort(F.collect_set("name")).alias("names"),
+                                        F.count_distinct("user_id").alias("members"))
+    return stats.select("party", "names", F.size("names").cast("bigint").alias("n_names"), "members")
 
 
 def _party_counts(tweets: DataFrame) -> DataFrame:
@@ -181,20 +179,22 @@ def top_hashtags(tweets: DataFrame, k: int = 10, tag_order: str = "desc") -> Dat
 def top_hashtags_per_party(tweets: DataFrame, k: int = 5) -> DataFrame:
     """Per party, ascending, its k most used tags as ``top`` (tag, n) list.
 
-    Parties without tags keep an empty list. The per-party cut runs on the
-    aggregated (party, tag) counts, so a large party adds rows only per
-    distinct tag.
+    Every tweet adds one NULL tag beside its real ones, so every party,
+    including one without tags, has a group in the single (party, tag)
+    count; NULL sorts after all real tags and is dropped from the lists. The
+    per-party cut runs on the aggregated counts (a partial cut before the
+    shuffle), so a large party adds rows only per distinct tag.
     """
-    counts = hashtag_counts(tweets, "party")
-    w = Window.partitionBy("party").orderBy(F.desc("n"), F.asc("tag"))
+    with_marker = tweets.select("party", F.explode(F.concat(
+        F.col("hashtags"), F.array(F.lit(None).cast("string")))).alias("tag"))
+    counts = with_marker.groupBy("party", "tag").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("party").orderBy(F.col("tag").isNull(), F.desc("n"), F.asc("tag"))
     ranked = counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+    entry = F.when(F.col("tag").isNotNull(), F.struct("r", "tag", "n"))
     tops = (ranked.groupBy("party")
-            .agg(F.array_sort(F.collect_list(F.struct("r", "tag", "n"))).alias("_top"))
+            .agg(F.array_sort(F.collect_list(entry)).alias("_top"))
             .select("party", F.transform("_top", lambda x: F.struct(x["tag"].alias("tag"), x["n"].alias("n"))).alias("top")))
-    parties = tweets.select("party").distinct()
-    empty = F.array().cast("array<struct<tag:string,n:bigint>>")
-    result = parties.join(tops, "party", "left").select("party", F.coalesce("top", empty).alias("top"))
-    return _numbered(result, F.asc("party")).select("pos", "party", "top")
+    return _numbered(tops, F.asc("party")).select("pos", "party", "top")
 
 
 def hashtag_daily_trend(tweets: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
