@@ -186,3 +186,20 @@ def test_degrees_sum_to_edge_count(spark, sf001):
     pages = load_table(spark, sf001, "wiki_pages")
     totals = G.page_degrees(pages).agg(F.sum("out_degree").alias("o"), F.sum("in_degree").alias("i")).first()
     assert totals["o"] == totals["i"] == G.link_edges(pages).count()
+
+
+def test_pagerank_from_adjacency_adds_missing_targets(spark, tmp_path):
+    adjacency = spark.createDataFrame([("A", ["B", "C", "B"]), ("B", ["A"])], "id string, targets array<string>")
+    vertices = G.adjacency_vertices(adjacency)
+    assert {r["id"]: r["out_degree"] for r in vertices.collect()} == {"A": 2, "B": 1, "C": 0}
+    ranks, _ = run_pagerank(spark, vertices, G.adjacency_edges(adjacency).distinct(), str(tmp_path / "adj"))
+    got = as_dict(ranks)
+    assert set(got) == {"A", "B", "C"}
+    assert sum(got.values()) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("kw", [{"t": -0.1}, {"t": 1.5}, {"delta": 0.0}])
+def test_pagerank_rejects_bad_parameters(spark, tmp_path, kw):
+    vertices, edges = graph_of(spark, {"A": ["B"], "B": []})
+    with pytest.raises(ValueError):
+        run_pagerank(spark, vertices, edges, str(tmp_path / "bad"), **kw)
