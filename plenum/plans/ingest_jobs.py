@@ -147,35 +147,57 @@ def newest_versions(versions: DataFrame) -> DataFrame:
             .select("tweet_id", *[F.col(f"_best.{c}").alias(c) for c in (*_ORDER_FIELDS, *payload)]))
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge a batch of versions into the table at ``table_dir``; returns the new version path.
+# Tweet ids carry their creation time: the bits above the lowest 22 count
+# milliseconds since this epoch (in ms since 1970).
+ID_EPOCH_MS = 1288834974657
+_DAY_MS = 86_400_000
+
+
+def id_day(tweet_id: F.Column) -> F.Column:
+    """Day number of the creation time encoded in a tweet id (any 64-bit id maps to some day)."""
+    return F.floor((F.shiftright(tweet_id, 22) + F.lit(ID_EPOCH_MS)) / F.lit(_DAY_MS)).cast("bigint")
+
+
+def _manifest(text: str | None) -> dict[int, str]:
+    if not text:
+        return {}
+    return {int(day): path for day, path in (line.split("\t", 1) for line in text.splitlines() if line)}
+
 
-    Each merge writes a new version folder and then a commit marker naming
-    it; the table is the newest committed version. A failed merge leaves the
-    previous version current.
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge a batch of versions into the table at ``table_dir``; returns the new version folder.
+
+    The table is partitioned by the creation day encoded in the tweet id, and
+    a commit marker holds its manifest: for every day, the folder holding that
+    day's rows. A merge reads and rewrites only the days the batch touches
+    (new tweets and a few late re-deliveries), writes them to a new folder and
+    commits a new manifest; untouched days keep their folders. A failed merge
+    leaves the previous manifest current, and nothing is deleted.
     """
     versions = workdir.Versions(spark, table_dir)
-    current = versions.current()
-    merged = batch.select("file_name", "line_no", *MERGED_COLUMNS)
-    if current is not None:
-        merged = spark.read.parquet(current).unionByName(merged)
+    manifest = _manifest(versions.current())
+    rows = batch.select("file_name", "line_no", *MERGED_COLUMNS).withColumn("id_day", id_day(F.col("tweet_id")))
+    days = [r[0] for r in rows.select("id_day").distinct().collect()]
+    touched = [manifest[d] for d in days if d in manifest]
+    if touched:
+        old = (spark.read.parquet(*touched).select("file_name", "line_no", *MERGED_COLUMNS)
+               .withColumn("id_day", id_day(F.col("tweet_id"))))
+        rows = old.unionByName(rows)
     path = versions.new_path()
-    newest_versions(merged).write.mode("errorifexists").parquet(path)
-    versions.commit(path)
+    (newest_versions(rows).withColumn("id_day", id_day(F.col("tweet_id")))
+     .write.mode("errorifexists").partitionBy("id_day").parquet(path))
+    for d in days:
+        manifest[d] = f"{path}/id_day={d}"
+    versions.commit("\n".join(f"{d}\t{p}" for d, p in sorted(manifest.items())))
     return path
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest committed version, or None for an empty table."""
-    return workdir.Versions(spark, table_dir).current()
-
-
 def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current merged table: one row per tweet_id in :data:`MERGED_COLUMNS`."""
-    path = current_version(spark, table_dir)
-    if path is None:
+    manifest = _manifest(workdir.Versions(spark, table_dir).current())
+    if not manifest:
         raise FileNotFoundError(f"no committed version in {table_dir}")
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return spark.read.parquet(*manifest.values()).select(*MERGED_COLUMNS)
 
 
 def merge_tweet_versions(spark: SparkSession, folder: str, table_dir: str | None = None,

@@ -143,11 +143,11 @@ class Versions:
         return f"{self.root}/data/{attempt_name()}"
 
     def commit(self, path: str) -> None:
-        """Make ``path`` the current version."""
+        """Make ``path`` (or any text describing the version) the current version."""
         seq = len(self._commits()) + 1
         write_marker(self.spark, f"{self.root}/commits/{seq:010d}-{attempt_name()[:8]}", path)
 
     def current(self) -> str | None:
-        """Path of the current version, or None before the first commit."""
+        """Text of the current commit (a path unless the writer stored more), or None before the first."""
         commits = self._commits()
         return read_marker(self.spark, f"{self.root}/commits/{commits[-1]}").strip() if commits else None

@@ -117,3 +117,34 @@ def test_workdir_markers(spark, tmp_path):
     workdir.write_marker(spark, path, "hello")
     assert workdir.read_marker(spark, path) == "hello"
     assert workdir.exists(spark, path)
+
+
+def test_merge_rewrites_only_touched_days(spark, tmp_path):
+    import datetime as dt
+
+    from plenum.plans.ingest_jobs import MERGED_COLUMNS, _manifest
+
+    day_ms = 86_400_000
+    # Made-up tweet ids whose time bits fall on two different days.
+    id_a = (10 * day_ms) << 22
+    id_b = (20 * day_ms) << 22
+    landed = dt.datetime(2021, 6, 1)
+
+    def batch(rows):
+        full = [(f, n, tid, None, 1, "u", "n", "t", [], "P", None, None, c, landed + dt.timedelta(minutes=n))
+                for f, n, tid, c in rows]
+        return spark.createDataFrame(full, "file_name string, line_no bigint, " + ", ".join(
+            f"{c} {t}" for c, t in zip(MERGED_COLUMNS, [
+                "bigint", "timestamp", "bigint", "string", "string", "string", "array<string>", "string",
+                "bigint", "bigint", "bigint", "timestamp"])))
+
+    table = str(tmp_path / "merged")
+    J.merge_batch(spark, table, batch([("a", 1, id_a, 1), ("a", 2, id_b, 1)]))
+    first = _manifest(workdir.Versions(spark, table).current())
+    J.merge_batch(spark, table, batch([("b", 3, id_b, 7)]))
+    second = _manifest(workdir.Versions(spark, table).current())
+    day_a, day_b = sorted(first)
+    assert second[day_a] == first[day_a]
+    assert second[day_b] != first[day_b]
+    got = {r["tweet_id"]: r["likes_count"] for r in J.merged_table(spark, table).collect()}
+    assert got == {id_a: 1, id_b: 7}
