@@ -148,3 +148,24 @@ def test_merge_rewrites_only_touched_days(spark, tmp_path):
     assert second[day_b] != first[day_b]
     got = {r["tweet_id"]: r["likes_count"] for r in J.merged_table(spark, table).collect()}
     assert got == {id_a: 1, id_b: 7}
+
+
+def test_strict_json_over_landed_files(spark, tmp_path):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from plenum.sources.lines import decode_json_files, read_json_files
+
+    good = tmp_path / "good"
+    good.mkdir()
+    # Made-up landed file for the test.
+    (good / "t.jsonl").write_text('{"id":1,"user_id":2,"name":"Zoë"}\n\n{"user_id":3}\n', encoding="utf-8")
+    rows = read_json_files(spark, str(good)).orderBy("line_no").collect()
+    assert [(r["line_no"], r["id"], r["user_id"], r["name"]) for r in rows] == [(1, 1, 2, "Zoë"), (3, None, 3, None)]
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "t.jsonl").write_text('{"id":1,"user_id":2}\n{"id":"1","user_id":2}\n', encoding="utf-8")
+    with pytest.raises(PySparkException):
+        read_json_files(spark, str(bad)).collect()
+    decoded = decode_json_files(spark, str(bad)).orderBy("line_no").collect()
+    assert [r["is_object"] for r in decoded] == [True, True]
