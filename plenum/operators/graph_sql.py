@@ -64,3 +64,48 @@ REPEATED_PAGE_TITLES_SQL = """
 SELECT title, count(*) AS n_rows, count(DISTINCT pageid) AS n_pageids FROM wiki_pages
 GROUP BY title HAVING count(*) >= 2
 """
+
+# PageRank as a recursive query: each step carries the L1 distance to the step
+# before, and a step is taken only from a vector whose distance was not yet
+# below 0.01 (or from the start).
+_ITERATIONS = _GRAPH + """
+, pr AS MATERIALIZED (
+  WITH RECURSIVE it(iter, id, rank, out_degree, dist) AS (
+    SELECT 0, id, 1.0 / (SELECT n FROM n), out_degree, CAST(NULL AS DOUBLE) FROM vertices
+    UNION ALL
+    SELECT iter + 1, id, new_rank, out_degree, sum(abs(new_rank - rank)) OVER () AS dist
+    FROM (
+      SELECT p.iter, p.id, p.rank, p.out_degree,
+             (1 - 0.15) * (coalesce(s.inflow, 0) + p.dang / (SELECT n FROM n)) + 0.15 / (SELECT n FROM n) AS new_rank
+      FROM (SELECT *, sum(CASE WHEN out_degree = 0 THEN rank ELSE 0 END) OVER () AS dang
+            FROM it WHERE (iter = 0 OR dist >= 0.01) AND iter < 100) p
+      LEFT JOIN (SELECT e.dst, sum(q.rank / q.out_degree) AS inflow
+                 FROM it q JOIN edges e ON e.src = q.id
+                 WHERE (q.iter = 0 OR q.dist >= 0.01) AND q.iter < 100 GROUP BY e.dst) s ON s.dst = p.id
+    )
+  )
+  SELECT * FROM it
+), final AS (SELECT id, rank FROM pr WHERE iter = (SELECT max(iter) FROM pr))
+"""
+
+PAGERANK_SQL = _ITERATIONS + "SELECT id, rank FROM final"
+
+PAGERANK_ITERATION_TRACE_SQL = _ITERATIONS + """
+SELECT CAST(iter AS INTEGER) AS iteration, max(dist) AS distance, sum(rank) AS mass
+FROM pr WHERE iter >= 1 GROUP BY iter
+"""
+
+RANK_MASS_CHECK_SQL = _ITERATIONS + """
+SELECT coalesce(sum(rank), 0.0) AS total, abs(coalesce(sum(rank), 0.0) - 1) < 0.01 AS ok FROM final
+"""
+
+_TOP = r"""
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, id) AS INTEGER) AS pos, id,
+       'https://en.wikipedia.org/wiki/' || regexp_replace(id, '[ \t\n\x0b\f\r]+', '_', 'g') AS url,
+       rank, printf('%.7f', round(rank, 7)) AS rank_text
+FROM final ORDER BY rank DESC, id LIMIT 5
+"""
+
+TOP_PAGES_SQL = _ITERATIONS + _TOP
+
+PAGERANK_REPORT_SQL = _ITERATIONS + "SELECT pos, id, url, rank_text FROM (" + _TOP + ")"

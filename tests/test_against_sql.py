@@ -48,6 +48,12 @@ CASES = {
     "initial_ranks": (G.initial_ranks, graph_sql.INITIAL_RANKS_SQL),
     "update_ranks": (G.update_ranks, graph_sql.UPDATE_RANKS_SQL),
     "rank_distance": (G.rank_distance, graph_sql.RANK_DISTANCE_SQL),
+    "pagerank": (G.pagerank, graph_sql.PAGERANK_SQL),
+    "pagerank_iteration_trace": (G.pagerank_iteration_trace, graph_sql.PAGERANK_ITERATION_TRACE_SQL),
+    "rank_mass_check": (G.rank_mass_check, graph_sql.RANK_MASS_CHECK_SQL),
+    "top_pages": (G.top_pages, graph_sql.TOP_PAGES_SQL),
+    "pagerank_report": (G.pagerank_report, graph_sql.PAGERANK_REPORT_SQL),
+    "resume_pagerank": (G.resume_pagerank, graph_sql.PAGERANK_SQL),
     "page_degrees": (G.page_degrees, graph_sql.PAGE_DEGREES_SQL),
     "dangling_pages": (G.dangling_pages, graph_sql.DANGLING_PAGES_SQL),
     "missing_link_targets": (G.missing_link_targets, graph_sql.MISSING_LINK_TARGETS_SQL),
