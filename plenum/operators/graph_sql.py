@@ -109,3 +109,16 @@ FROM final ORDER BY rank DESC, id LIMIT 5
 TOP_PAGES_SQL = _ITERATIONS + _TOP
 
 PAGERANK_REPORT_SQL = _ITERATIONS + "SELECT pos, id, url, rank_text FROM (" + _TOP + ")"
+
+# The pairwise contributions of the first step from 1/N: links, the dangling
+# spread to every vertex, and a zero self row per vertex.
+RANK_CONTRIBUTIONS_SQL = _GRAPH + """
+, r0 AS (SELECT id, out_degree, 1.0 / (SELECT n FROM n) AS rank FROM vertices)
+SELECT src, dst, sum(c) AS contribution FROM (
+  SELECT e.src, e.dst, r0.rank / r0.out_degree AS c FROM edges e JOIN r0 ON r0.id = e.src
+  UNION ALL
+  SELECT d.id AS src, v.id AS dst, d.rank / (SELECT n FROM n) AS c FROM r0 d, vertices v WHERE d.out_degree = 0
+  UNION ALL
+  SELECT id AS src, id AS dst, 0.0 AS c FROM vertices
+) GROUP BY src, dst
+"""

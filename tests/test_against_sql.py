@@ -76,3 +76,7 @@ def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
     fn, sql = CASES[name]
     folder = os.path.join(data_dir, folder_name)
     assert_same(fn(spark, folder), folder, sql)
+
+
+def test_rank_contributions_match_reference_sql(spark, odd):
+    assert_same(G.rank_contributions(spark, odd), odd, graph_sql.RANK_CONTRIBUTIONS_SQL)
