@@ -1,8 +1,8 @@
 """Encode texts to byte-pair tokens and decode them, exactly as the tokenizers library does.
 
 Words are encoded once and remembered. A long stretch of text without white
-space is encoded by tree concatenation: its leaves are encoded together in
-parallel, and neighbours are joined pairwise. At each join a window around the
+space is encoded by tree concatenation: its leaves are encoded as one batch, in
+parallel if TOKENIZERS_PARALLELISM allows, and neighbours are joined pairwise. At each join a window around the
 cut is encoded again and grows until it shares a token with both sides.
 """
 
@@ -21,7 +21,7 @@ from plenum.llm.splice import Tokens, shared_token
 #: Characters from which text without white space is split, and of the first window around a join.
 LEAF_CHARS, WINDOW_CHARS = 4096, 64
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 
 class Encoder:
@@ -51,7 +51,7 @@ class Encoder:
             words = [[text] for text in texts]
         if len(self.known) > REMEMBERED_WORDS or not self.drops_space:
             self.known = {"": b""}
-        new = list({w for ws in words for w in ws} - self.known.keys())
+        new = [w for w in {w for ws in words for w in ws} if w not in self.known]
         short = [w for w in new if len(w) <= self.leaf_chars]
         for word, found in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):
             self.known[word] = np.array(found.ids, "<u4").tobytes()
@@ -103,6 +103,7 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, id_col: str = "
     repeated rows give repeated results.
     """
     def make():
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         encoder = Encoder(tokenizer_path)
 
         def run(texts: list[str]) -> dict:

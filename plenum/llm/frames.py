@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plenum.workdir import shared_dir
 
 #: Characters of text that a Python worker handles at once. It bounds memory, not results.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
 
 
 def slices(texts: list, size: int = SLICE_CHARS) -> Iterator[slice]:

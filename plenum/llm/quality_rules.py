@@ -89,7 +89,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     for _ in range(rounds):
         weight = np.stack([counts * quality, counts * (1 - quality)])
         prior = np.clip(weight[0].sum() / max(counts.sum(), 1), 0.01, 0.99)
-        for_good, for_bad = weight @ good + 1, weight @ bad + 1  # by class and rule, smoothed by one vote each
+        for_good, for_bad = weight @ good + 0.05, weight @ bad + 0.05  # by class and rule, never quite zero
         yes = for_good / (for_good + for_bad)
         yes = np.clip(yes, 0.001, 0.999)
         yes[1] = np.minimum(yes[1], yes[0])

@@ -21,7 +21,7 @@ from plenum.llm.splice import Tokens, shared_token
 #: Characters from which a text is encoded in chunks, and of the first overlap of two chunks.
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 _WORD = re.compile(r" *[^ ]+| +")
 
@@ -54,7 +54,7 @@ class Counter:
         except KeyError:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-            new = list(set(words) - known.keys())
+            new = [w for w in set(words) if w not in known]
             known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
             known[""] = 1  # a lone space at the end
             return sum(map(known.__getitem__, words))
