@@ -86,10 +86,12 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
     """
     good, bad = patterns == 1, patterns == 0
     quality = np.where(bad.any(1), 0.02, 0.98)
+    # Votes on good texts, then on bad ones, that count as seen before: a tenth of the texts, one in a hundred wrong.
+    prior_votes = np.array([[[0.099 * counts.sum()], [0.05]], [[0.001 * counts.sum()], [0.05]]])
     for _ in range(rounds):
         weight = np.stack([counts * quality, counts * (1 - quality)])
         prior = np.clip(weight[0].sum() / max(counts.sum(), 1), 0.01, 0.99)
-        for_good, for_bad = weight @ good + 0.05, weight @ bad + 0.05  # by class and rule, never quite zero
+        for_good, for_bad = weight @ good + prior_votes[0], weight @ bad + prior_votes[1]  # by class and rule
         yes = for_good / (for_good + for_bad)
         yes = np.clip(yes, 0.001, 0.999)
         yes[1] = np.minimum(yes[1], yes[0])
