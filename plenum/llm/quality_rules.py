@@ -97,7 +97,7 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
         yes[1] = np.minimum(yes[1], yes[0])
         odds = np.log(prior / (1 - prior)) + good @ np.log(yes[0] / yes[1]) + bad @ np.log((1 - yes[0]) / (1 - yes[1]))
         new = 1 / (1 + np.exp(-odds))
-        if np.abs(new - quality).max() < 1e-6:
+        if np.abs(new - quality).max(initial=0) < 1e-6:
             return new
         quality = new
     return quality
