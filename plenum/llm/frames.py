@@ -45,7 +45,10 @@ def map_texts(documents: DataFrame, make: Callable[[], Callable[[list], dict]],
                 yield pd.DataFrame({id_col: ids.iloc[part].reset_index(drop=True), **function(texts[part])})
 
     text = F.col(text_col).cast("binary") if binary else F.col(text_col)
-    return documents.select(F.col(id_col), text.alias("text_")).mapInPandas(run, f"`{id_col}` {id_type}, {fields}")
+    # Ids travel as text: pandas would turn whole numbers into fractions where one is missing.
+    found = documents.select(F.col(id_col).cast("string"), text.alias("text_")).mapInPandas(
+        run, f"`{id_col}` string, {fields}")
+    return found.withColumn(id_col, F.col(id_col).cast(id_type))
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:

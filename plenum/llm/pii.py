@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,11 +130,19 @@ def personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     }, "spans array<struct<kind: string, start: int, end: int, score: double>>", id_col, text_col)
 
 
-def masked(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id, the text with its personal data masked as ``text`` and its length as ``n_chars``; a null becomes empty."""
-    return map_texts(documents, lambda: lambda texts: {
-        "text": (clean := [mask(t) for t in texts]), "n_chars": [len(t) for t in clean],
-    }, "text string, n_chars long", id_col, text_col)
+def masked(documents: DataFrame, text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
+    """``documents`` with personal data masked in the text, its length updated where there is such a column.
+
+    All other columns and null texts stay as they are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [t if t is None else mask(t) for t in batch[text_col].to_pylist()]
+            new = {text_col: clean, length_col: [t if t is None else len(t) for t in clean]}
+            yield pa.RecordBatch.from_arrays([pa.array(new[f.name], f.type) if f.name in new else batch[f.name]
+                                              for f in batch.schema], schema=batch.schema)
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def span_digests(documents: DataFrame) -> DataFrame:

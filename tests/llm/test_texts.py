@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from plenum.llm import decontamination, pii, quality_rules, warc
 
@@ -39,6 +40,8 @@ def test_personal_data_on_odd_rows(spark):
     frame = spark.createDataFrame([(1, None, "", 0, ""), (2, "é x@y.zz", "", 0, "")], TEXTS)
     rows = pii.span_digests(frame).collect()
     assert [(r.doc_id, r.n_email, r.spans) for r in rows] == [(1, 0, ""), (2, 1, "email:2:8")]
+    masked = pii.masked(frame.withColumn("n_chars", F.length("text"))).orderBy("doc_id").collect()
+    assert [(r.text, r.n_chars, r.kept) for r in masked] == [(None, None, ""), ("é <EMAIL>", 9, "")]
     assert pii.masked(frame.limit(0)).count() == 0
 
 
