@@ -30,8 +30,6 @@ from plenum.llm.words import PLAIN, mix, word_hashes
 CHUNK_TEXTS, SLICE_BYTES, BLOCK_BYTES = 1024, 250_000, 500_000
 #: Bytes of distinct pieces under one key from which equal windows are found by grouping them one by one.
 MOST_KEY_BYTES = 3_000_000
-#: Most windows of one piece.
-MOST_WINDOWS = 4096
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -43,9 +41,13 @@ def outside(units: bytes | list, spans: list[tuple[int, int]]) -> list:
 
 
 class ByteUnits:
-    """Windows of bytes. A window is cut if it also starts in a text with a smaller id."""
+    """Windows of bytes. A window is cut if it also starts in a text with a smaller id.
 
-    gram, every, same_text = 16, 15, False
+    ``gram`` is the units of a gram (a power of two), ``every`` a bit mask that
+    sets how often pieces are split, ``most_windows`` their largest size.
+    """
+
+    gram, every, most_windows, same_text = 32, 15, 4096, False
 
     def __init__(self, window: int):
         self.window = window
@@ -74,7 +76,7 @@ class ByteUnits:
 class WordUnits:
     """Windows of words between ASCII white space. A window is cut if it also starts earlier, in the same text too."""
 
-    gram, every, same_text = 8, 7, True
+    gram, every, most_windows, same_text = 8, 7, 64, True
 
     def __init__(self, window: int):
         self.window = window
@@ -232,8 +234,8 @@ def text_pieces(documents: DataFrame, units) -> DataFrame:
             lasts = last[np.append(a[1:], len(run)) - 1] if len(a) else a
             offsets = np.cumsum([0, *(len(t) + 1 for t in texts[part])])
             for i, start, stop, k in zip(text[a].tolist(), run[a].tolist(), lasts.tolist(), route[a].tolist(), strict=True):
-                for begin in range(start, stop, MOST_WINDOWS):
-                    end = min(begin + MOST_WINDOWS, stop) + units.window - 2  # last unit of the piece
+                for begin in range(start, stop, units.most_windows):
+                    end = min(begin + units.most_windows, stop) + units.window - 2  # last unit of the piece
                     byte = int(w.starts[begin])
                     found[part.start + i].append((begin - int(w.first[i]), byte - int(offsets[i]), int(w.ends[end]) - byte, k))
         lists = [list(map(list, zip(*x, strict=True))) or [[]] * 4 for x in found]
@@ -338,6 +340,7 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     distinct = keep(pieces.groupBy("id", "key", "text").agg(F.min(F.struct("doc", "unit")).alias("first")).select(
         "id", "key", "text", "first.*"), "distinct-pieces")
     large = distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(F.col("n") > MOST_KEY_BYTES)
+    large = F.broadcast(large.select("key"))  # at most one key per MOST_KEY_BYTES of distinct pieces
     places = first_places(distinct.join(large, "key", "left_anti"), units, index).unionByName(
         _places_one_by_one(distinct.join(large, "key", "left_semi"), units))
 
@@ -345,8 +348,9 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     earlier = F.col("first_doc") < F.col("doc")
     if units.same_text:
         earlier |= (F.col("first_doc") == F.col("doc")) & (F.col("first_unit") < own)
-    cuts = pieces.select("id", "row", "doc", "unit").join(places, "id").where(earlier).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct(own.alias("start"), (own + F.col("n") + units.window - 1).alias("end")))).alias("cuts"))
+    span = F.struct(own.alias("start"), (own + F.col("n") + units.window - 1).alias("end"))
+    cuts = keep(pieces.select("id", "row", "doc", "unit").join(places, "id").where(earlier).groupBy("row").agg(
+        F.sort_array(F.collect_list(span)).alias("cuts")), "cuts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
