@@ -24,7 +24,6 @@ CORRUPT_FIELD = "__plenum_unparsed_line__"
 # unknown escapes or raw control characters.
 STRICT_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -38,13 +37,14 @@ STRICT_JSON_OPTIONS = {
 COUNTER_KEYS = ("replies_count", "retweets_count", "likes_count")
 
 
-def pick_schema(extra_keys: tuple[str, ...] = ()) -> str:
-    """DDL of the picked struct: the tweet keys and ``extra_keys`` as VARIANT."""
-    keys = list(TWEET_KEYS) + [k for k in extra_keys if k not in TWEET_KEYS]
-    return ", ".join(f"`{k}` VARIANT" for k in keys) + f", `{CORRUPT_FIELD}` STRING"
+# Key of the mark that is put behind a line to see whether the line ends where its value does.
+END_FIELD = "__plenum_end__"
 
 
-PICK_SCHEMA = pick_schema()
+def picked_names(extra_keys: tuple[str, ...] = ()) -> list[str]:
+    """The tweet keys and ``extra_keys``, each once."""
+    return [*TWEET_KEYS, *(k for k in extra_keys if k not in TWEET_KEYS)]
+
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 STRING_ARRAY_TYPES = ("ARRAY<STRING>", "ARRAY<VOID>")
@@ -60,9 +60,29 @@ def is_blank(value: Column) -> Column:
     return value.rlike(r"^\s*$")
 
 
+def _elements(value: Column, mark: str, element_type: str) -> Column:
+    """The line and an end mark, parsed as the elements of one array.
+
+    The parser stops behind the first complete value and would accept any text
+    that follows. With the mark behind it, a sound line gives two elements.
+    """
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f",{mark}]")), f"array<{element_type}>", STRICT_JSON_OPTIONS)
+
+
 def pick_keys(value: Column, extra_keys: tuple[str, ...] = ()) -> Column:
-    """Struct of the eight tweet keys (and ``extra_keys``) as VARIANT, plus the unparsed-line field."""
-    return F.from_json(value, pick_schema(extra_keys), STRICT_JSON_OPTIONS)
+    """One-element array: a struct of the picked keys as VARIANT, plus the unparsed-line field."""
+    names = picked_names(extra_keys)
+    fields = ", ".join(f"`{k}`: VARIANT" for k in names)
+
+    def picked(elements: Column) -> Column:
+        line, end = F.get(elements, F.lit(0)), F.get(elements, F.lit(1))
+        sound = (F.size(elements) == 2) & line.isNotNull() & (end[END_FIELD] == 1)
+        return F.struct(*[line[k].alias(k) for k in names],
+                        F.when(~F.coalesce(sound, F.lit(False)), value).alias(CORRUPT_FIELD))
+
+    mark = f'{{"{END_FIELD}":1}}'
+    # The transform names the parsed array, so that it is parsed once for all its uses.
+    return F.transform(F.array(_elements(value, mark, f"struct<{fields}, `{END_FIELD}`: INT>")), picked)
 
 
 def with_picked(lines: DataFrame, name: str = "_picked", extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -73,20 +93,22 @@ def with_picked(lines: DataFrame, name: str = "_picked", extra_keys: tuple[str,
     and column that uses them, which would parse each line once per use; a
     generator's output is a real column, so each line is parsed exactly once.
     """
-    return lines.select("*", F.explode(F.array(pick_keys(F.col("value"), extra_keys))).alias(name))
+    return lines.select("*", F.explode(pick_keys(F.col("value"), extra_keys)).alias(name))
 
 
 def json_kind(value: Column, picked: Column) -> Column:
     """Classify a line as ``blank``, ``not_json``, ``not_object`` or ``object``.
 
-    ``picked`` is :func:`pick_keys` of the same line. Only lines the object
+    ``picked`` is the element of :func:`pick_keys` of the same line. Only lines the object
     parser refused are parsed a second time, to tell a valid non-object
     (array, scalar, null) from broken text.
     """
+    elements = _elements(value, "1", "string")
+    valid = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "1")
     return (
         F.when(is_blank(value), F.lit(BLANK))
         .when(picked[CORRUPT_FIELD].isNull(), F.lit(OBJECT))
-        .when(F.try_parse_json(value).isNotNull(), F.lit(NOT_OBJECT))
+        .when(valid, F.lit(NOT_OBJECT))
         .otherwise(F.lit(NOT_JSON))
     )
 

@@ -154,13 +154,14 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
     if n == 0:
         return spark.createDataFrame([], "id string, rank double"), []
 
-    last = _last_complete_iteration(spark, graph_dir)
-    trace = [_stats(spark, _iteration(spark, graph_dir, i), i) for i in range(1, last + 1)]
+    steps = f"{graph_dir}/t={t!r}-delta={delta!r}"  # other parameters never continue these iterations
+    last = _last_complete_iteration(spark, steps)
+    trace = [_stats(spark, _iteration(spark, steps, i), i) for i in range(1, last + 1)]
     if trace and trace[-1].distance < delta:
-        return _final(spark, graph_dir, last), trace
+        return _final(spark, graph_dir, steps, last), trace
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = spark.read.parquet(f"{graph_dir}/edges").repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
+    e = spark.read.parquet(f"{graph_dir}/edges").repartition(parts, "s").sortWithinPartitions("s").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dangling = trace[-1].dangling if trace else n_dangling / n
         i = last
@@ -172,11 +173,11 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
                 prev = (spark.read.parquet(f"{graph_dir}/vertices")
                         .select("vid", "out_degree", F.lit(1.0 / n).alias("rank")))
             else:
-                prev = spark.read.parquet(_iteration(spark, graph_dir, i - 1)).select("vid", "out_degree", "rank")
-            # One shuffle of the rank vector by vertex id serves both joins below.
-            prev = prev.repartition(parts, "vid")
-            shares = prev.where(F.col("out_degree") > 0).select(
-                F.col("vid").alias("s"), (F.col("rank") / F.col("out_degree")).alias("share"))
+                prev = spark.read.parquet(_iteration(spark, steps, i - 1)).select("vid", "out_degree", "rank")
+            # One shuffle of the rank vector by vertex id serves both joins below. Filters stand before it, so
+            # that the optimizer adds none to one of the two uses; vertices without links meet no edge anyway.
+            prev = prev.where(F.col("vid").isNotNull()).repartition(parts, "vid")
+            shares = prev.select(F.col("vid").alias("s"), F.try_divide("rank", "out_degree").alias("share"))
             inflow = e.join(shares, "s").groupBy(F.col("d").alias("vid")).agg(exact_sum(F.col("share")).alias("inflow"))
             base = dangling / n
             new_rank = (F.lit(1.0 - t) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(base))
@@ -184,18 +185,18 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
             stats = _write_observed(
                 prev.join(inflow, "vid", "left")
                 .select("vid", "out_degree", new_rank.alias("rank"), F.col("rank").alias("prev_rank")),
-                f"{_iter_dir(graph_dir, i)}/{workdir.attempt_name()}", i)
+                f"{_iter_dir(steps, i)}/{workdir.attempt_name()}", i)
             trace.append(stats)
             dangling = stats.dangling
             if stats.distance < delta:
-                return _final(spark, graph_dir, i), trace
+                return _final(spark, graph_dir, steps, i), trace
     finally:
         e.unpersist()
 
 
-def _final(spark: SparkSession, graph_dir: str, i: int) -> DataFrame:
+def _final(spark: SparkSession, graph_dir: str, steps: str, i: int) -> DataFrame:
     v = spark.read.parquet(f"{graph_dir}/vertices")
-    r = spark.read.parquet(_iteration(spark, graph_dir, i))
+    r = spark.read.parquet(_iteration(spark, steps, i))
     return v.join(r.select("vid", "rank"), "vid").select("id", "rank")
 
 

@@ -112,7 +112,7 @@ def ingest_run(spark: SparkSession, lines: DataFrame, state: str, max_files: int
 def ingest_tweets_incremental(spark: SparkSession, folder: str, state_dir: str | None = None,
                               max_files: int | None = None) -> DataFrame:
     """Run incremental ingest until no new file is left; return the tweets table."""
-    state = state_dir or _default_dir(spark, "ingest_tweets_incremental", folder)
+    state = state_dir or workdir.growing_state_dir(spark, "ingest_tweets_incremental", table_path(folder, "tweet_lines"))
     lines = load_table(spark, folder, "tweet_lines")
     while ingest_run(spark, lines, state, max_files) > 0:
         pass
@@ -184,7 +184,8 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
                .withColumn("id_day", id_day(F.col("tweet_id"))))
         rows = old.unionByName(rows)
     path = versions.new_path()
-    (newest_versions(rows).withColumn("id_day", id_day(F.col("tweet_id")))
+    # Rows of a day go to one task, or to several where Spark finds the day too large, not to every task.
+    (newest_versions(rows).withColumn("id_day", id_day(F.col("tweet_id"))).hint("rebalance", "id_day")
      .write.mode("errorifexists").partitionBy("id_day").parquet(path))
     for d in days:
         manifest[d] = f"{path}/id_day={d}"

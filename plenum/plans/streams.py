@@ -2,9 +2,9 @@
 
 Each job reads the landed lines as a stream, runs until every available line
 is processed (``availableNow``), and returns the current content of its sink.
-State lives under the shared checkpoint folder, keyed by the identity of the
-input, so running a job again resumes from its checkpoint: lines already
-processed are neither lost nor counted twice.
+State lives under the shared checkpoint folder, named after the table's path, so
+running a job again resumes from its checkpoint and takes only files that have
+landed since: lines already processed are neither lost nor counted twice.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ LINES_FILE = "tweet_lines.parquet"
 
 
 def _run(spark: SparkSession, folder: str, job: str, state_dir: str | None) -> S.StreamRun:
-    state = state_dir or workdir.job_dir(spark, job, workdir.input_fingerprint(spark, table_path(folder, "tweet_lines")))
+    state = state_dir or workdir.growing_state_dir(spark, job, table_path(folder, "tweet_lines"))
     return S.StreamRun(state)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of files."""
+    path = table_path(folder, "tweet_lines")
+    if workdir.is_folder(spark, path):
+        return S.line_stream(spark, path)
     return S.line_stream(spark, folder, glob=LINES_FILE)
 
 

@@ -172,13 +172,26 @@ def member_counts(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("party").agg(F.count(F.lit(1)).alias("members"))
 
 
+def on_time(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Accepted lines that landed at most ``lateness`` after their creation.
+
+    Each line is judged by its own times, so the result does not depend on how
+    lines fall into batches. A line that seems to be created after it landed,
+    such as one that took the default time, has no usable creation time.
+    """
+    classified = ingest.classify_tweet_lines(lines, keep=("landed_at",)).where(F.col("reason").isNull())
+    landed = F.col("landed_at")
+    return classified.where(F.col("created_at").between(landed - F.expr(f"INTERVAL {lateness}"), landed))
+
+
 def windowed_party_counts(lines: DataFrame, window: str = "1 hour", lateness: str = "2 days") -> DataFrame:
-    """Tweets per party and hourly window of creation, with a lateness watermark.
+    """Tweets per party and hourly window of creation, without lines that landed too late.
 
-    Lines created more than ``lateness`` before the newest creation time seen
-    are dropped once the watermark has passed their window.
+    The watermark only clears old state: of lines that land in order, none
+    that is :func:`on_time` is older than the newest creation time by more
+    than ``lateness``.
     """
-    timed = _accepted(lines).where(F.col("created_at").isNotNull()).withWatermark("created_at", lateness)
+    timed = on_time(lines, lateness).withWatermark("created_at", lateness)
     return (timed.groupBy(F.window("created_at", window).alias("w"), "party")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "party", "n"))

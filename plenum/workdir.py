@@ -9,6 +9,7 @@ on any storage Spark can reach.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """Whether a table folder was committed (holds ``_SUCCESS``)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -75,7 +82,8 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     if fs.exists(p):
         fs.delete(tmp, False)
         return
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}")
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
@@ -95,20 +103,39 @@ def read_marker(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """Identity of every file at or below ``path``: its place, size and modification time."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
+def _short_hash(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
+
+
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Short identity of the files at ``path``: names, sizes and modification times.
+    """Short identity of all files at ``path``, for state that holds for exactly this input."""
+    return _short_hash("|".join([path, *input_files(spark, path)]))
 
-    Jobs key durable state by it, so a rerun over unchanged input resumes or
-    reuses its state and changed input starts afresh.
-    """
-    import hashlib
 
-    fs, p = _fs(spark, path)
-    parts = [path]
-    statuses = fs.listStatus(p) if fs.getFileStatus(p).isDirectory() else [fs.getFileStatus(p)]
-    for status in statuses:
-        parts.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
-    return hashlib.sha256("|".join(sorted(parts)).encode("utf-8")).hexdigest()[:24]
+def growing_state_dir(spark: SparkSession, job: str, path: str) -> str:
+    """State folder of a job that takes new files of ``path`` as they land.
+
+    The same folder is returned as long as every file seen before is still
+    there unchanged. Otherwise the job starts afresh in a new folder.
+    """
+    files = input_files(spark, path)
+    states = Versions(spark, job_dir(spark, job, _short_hash(path)))
+    state, *seen = (states.current() or "").split("\n")
+    if not state or not set(seen) <= set(files):
+        state, seen = states.new_path(), []
+    if seen != files:
+        states.commit("\n".join([state, *files]))
+    return state
 
 
 def attempt_name() -> str:

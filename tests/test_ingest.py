@@ -175,3 +175,14 @@ def test_duplicate_lines(spark):
     lines = lines_frame(spark, ["a", "b", "a", "", "", "a"])
     rows = L.duplicate_lines(lines).collect()
     assert [(r["value"], r["n"], r["first_line"]) for r in rows] == [("a", 3, 1)]
+
+
+def test_text_behind_a_value_is_refused(spark):
+    """Broken lines made up for the test: a value must end where its line does."""
+    lines = {'{"id":1,"user_id":2}': None, '{"id":1,"user_id":2} ': None, '{"id":1,"user_id":2}]': "not_json",
+             '{"id":1,"user_id":2}{"id":3}': "not_json", '{"id":1,"user_id":2},{"id":3}': "not_json",
+             '{"id":1,"user_id":2} x': "not_json", "[1] x": "not_json", "1,2": "not_json", "[1]": "not_object",
+             '[{"a":1,"a":2}]': "not_object", "null": "not_object", '"x"': "not_object", "5": "not_object", "{": "not_json"}
+    frame = lines_frame(spark, list(lines))
+    found = {r.line_no: r.reason for r in ingest.tweet_rejects(frame).collect()}
+    assert {value: found.get(i) for i, value in enumerate(lines, 1)} == lines

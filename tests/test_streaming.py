@@ -8,7 +8,8 @@ from oracle_compare import assert_same
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from plenum.operators import ingest, tweets_sql
+from plenum import workdir
+from plenum.operators import tweets_sql
 from plenum.sources.tables import load_table
 from plenum.streaming import tweets as S
 
@@ -58,16 +59,38 @@ def test_stream_ingest_and_counts_survive_restart(spark, sf001, tmp_path):
     assert_same(S.current_counts(spark, run, "party_counts"), sf001, tweets_sql.PARTY_COUNTS_SQL)
 
 
-def test_windowed_counts_drop_only_late_lines(spark, sf001, tmp_path):
+def test_windowed_counts_equal_a_batch_query(spark, sf001, tmp_path):
+    """Every line that landed in time is counted, however the lines fall into batches."""
     landing = str(tmp_path / "landing")
-    _land_in_parts(spark, sf001, landing, 3)
+    _land_in_parts(spark, sf001, landing, 5)
     run = S.StreamRun(str(tmp_path / "state"))
     S.start_counts(_stream(spark, landing), run, "windowed_party_counts")
-    counts = S.current_counts(spark, run, "windowed_party_counts")
-    total = counts.agg(F.sum("n")).first()[0]
-    all_timed = ingest.parse_tweets(load_table(spark, sf001, "tweet_lines")).where(F.col("created_at").isNotNull()).count()
-    assert 0 < total <= all_timed
-    assert counts.where((F.col("window_end") - F.col("window_start")) != F.expr("INTERVAL 1 HOUR")).count() == 0
+    found = {tuple(r) for r in S.current_counts(spark, run, "windowed_party_counts")
+             .select("window_start", "party", "n").collect()}
+    tweets = S.on_time(load_table(spark, sf001, "tweet_lines"))
+    hour = F.date_trunc("hour", "created_at")
+    assert found == {tuple(r) for r in tweets.groupBy(hour, "party").count().collect()}
+    assert tweets.select(F.month("created_at")).distinct().count() == 12
+
+
+def test_default_state_takes_only_new_files(spark, sf001, tmp_path):
+    """Streams and incremental ingest go on where they were when more files land in the table."""
+    from plenum.plans import ingest_jobs, streams
+
+    _land_in_parts(spark, sf001, str(tmp_path / "parts"), 2)
+    table = tmp_path / "folder" / "tweet_lines.parquet"
+    table.mkdir(parents=True)
+    jobs = {"stream_party_counts": streams.stream_tweets_per_party,
+            "ingest_tweets_incremental": ingest_jobs.ingest_tweets_incremental}
+    states = []
+    for part in ("part-001", "part-002"):
+        for file in (tmp_path / "parts" / part).glob("part-*.parquet"):
+            os.link(file, table / f"{part}-{file.name}")
+        results = {name: job(spark, str(tmp_path / "folder")) for name, job in jobs.items()}
+        states.append([workdir.growing_state_dir(spark, name, str(table)) for name in jobs])
+    assert states[0] == states[1]
+    assert_same(results["stream_party_counts"], sf001, tweets_sql.PARTY_COUNTS_SQL)
+    assert len(S.committed_batches(spark, f"{states[0][0]}/party_counts")) >= 2
 
 
 def test_stream_plans_over_table_folder(spark, data_dir, tmp_path):
