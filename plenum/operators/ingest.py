@@ -7,6 +7,8 @@ with the number of lines.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,36 +37,47 @@ def reject_reason(kind: Column, picked: Column) -> Column:
     )
 
 
-def _string_or(v: Column, default: str) -> Column:
-    return F.coalesce(J.variant_value(v, "string"), F.lit(default))
+def typed_tweet_columns(picked: Column, defaults: Mapping[str, object] | None = None,
+                        fallback_time: Column | None = None) -> list[Column]:
+    """The typed tweet columns (without file_name, line_no) of an accepted line.
+
+    ``defaults`` gives values for absent or null keys, by JSON key; keys that it
+    does not name keep the default of :data:`plenum.schemas.DEFAULTS`.
+    ``fallback_time`` stands in where created_at, or its default, names no instant.
+    """
+    wrong = set(defaults or {}) - set(schemas.DEFAULTS)
+    if wrong:
+        raise ValueError(f"no default can be set for {sorted(wrong)}")
+    values = schemas.DEFAULTS | dict(defaults or {})
 
+    def text(key: str) -> Column:
+        return F.coalesce(J.variant_value(picked[key], "string"), F.lit(values[key]))
 
-def typed_tweet_columns(picked: Column) -> list[Column]:
-    """The typed tweet columns (without file_name, line_no) of an accepted line."""
-    raw_created = _string_or(picked["created_at"], schemas.DEFAULT_CREATED_AT)
-    default_tags = F.array(*[F.lit(t) for t in schemas.DEFAULT_HASHTAGS])
+    created_at = fixed_offset_instant(text("created_at"))
+    tags = F.array(*[F.lit(t) for t in values["hashtags"]]).cast("array<string>")
     return [
-        F.coalesce(J.variant_value(picked["id"], "bigint"), F.lit(schemas.DEFAULT_TWEET_ID).cast("bigint")).alias("tweet_id"),
-        fixed_offset_instant(raw_created).alias("created_at"),
+        F.coalesce(J.variant_value(picked["id"], "bigint"), F.lit(values["id"]).cast("bigint")).alias("tweet_id"),
+        (created_at if fallback_time is None else F.coalesce(created_at, fallback_time)).alias("created_at"),
         J.variant_value(picked["user_id"], "bigint").alias("user_id"),
-        _string_or(picked["username"], schemas.DEFAULT_USER_NAME).alias("user_name"),
-        _string_or(picked["name"], schemas.DEFAULT_NAME).alias("name"),
-        _string_or(picked["tweet"], schemas.DEFAULT_TEXT).alias("text"),
-        F.coalesce(J.variant_value(picked["hashtags"], "array<string>"), default_tags).alias("hashtags"),
-        _string_or(picked["partei"], schemas.DEFAULT_PARTY).alias("party"),
+        text("username").alias("user_name"),
+        text("name").alias("name"),
+        text("tweet").alias("text"),
+        F.coalesce(J.variant_value(picked["hashtags"], "array<string>"), tags).alias("hashtags"),
+        text("partei").alias("party"),
     ]
 
 
-def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (),
-                         counters: tuple[str, ...] = ()) -> DataFrame:
+def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (), counters: tuple[str, ...] = (),
+                         defaults: Mapping[str, object] | None = None, fallback_time: Column | None = None) -> DataFrame:
     """Every line with its reject ``reason`` (NULL if accepted) and typed columns.
 
     Columns: file_name, line_no, the ``keep`` columns, reason, value, the
     typed tweet columns (meaningful only where reason is NULL), ``id_present``
     (whether the id key held a value rather than taking the default) and one
     BIGINT column per name in ``counters`` (NULL unless an integer). Both
-    outputs of ingest are filters of this one frame, so a job that writes both
-    can persist it once and parse each line only once.
+    outputs of ingest are filters of this one frame. ``defaults`` and
+    ``fallback_time`` (see :func:`typed_tweet_columns`) never change which
+    lines are accepted.
     """
     df = _with_pick(lines, counters)
     picked = F.col(_PICKED)
@@ -72,7 +85,7 @@ def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (),
         "file_name", "line_no", *keep,
         reject_reason(F.col(_KIND), picked).alias("reason"),
         "value",
-        *typed_tweet_columns(picked),
+        *typed_tweet_columns(picked, defaults, fallback_time),
         J.is_present(picked["id"]).alias("id_present"),
         *[J.integer_value(picked[c]).alias(c) for c in counters],
     )
@@ -88,6 +101,26 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(*schemas.REJECT_COLUMNS)
 
 
+def refused_files(classified: DataFrame) -> DataFrame:
+    """Files with a rejected line: file_name, n_lines, and line_no and reason of the first such line."""
+    bad = F.when(F.col("reason").isNotNull(), F.struct("line_no", "reason"))
+    return (classified.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"), F.min(bad).alias("first"))
+            .where(F.col("first").isNotNull()).select("file_name", "n_lines", "first.*"))
+
+
+def tweet_mentions(lines: DataFrame) -> DataFrame:
+    """Who mentions whom: user_name and mentioned ``handle`` of every accepted line, one row per mention.
+
+    A line without mentions gives one row with a NULL handle. Elements that
+    are not strings are skipped; mentions that are no array count as none.
+    """
+    df, picked = _with_pick(lines, ("mentions",)), F.col(_PICKED)
+    strings = F.filter(J.variant_value(picked["mentions"], "array<variant>"), lambda v: J.json_type(v) == "STRING")
+    return (df.where(reject_reason(F.col(_KIND), picked).isNull())
+            .select(F.coalesce(J.variant_value(picked["username"], "string"), F.lit(schemas.DEFAULT_USER_NAME)).alias("user_name"),
+                    F.explode_outer(F.transform(strings, lambda v: J.variant_value(v, "string"))).alias("handle")))
+
+
 def parse_tweets(lines: DataFrame) -> DataFrame:
     """Typed tweets from landed lines, one row per accepted line.
 

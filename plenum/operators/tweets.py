@@ -108,8 +108,14 @@ def party_names(tweets: DataFrame) -> DataFrame:
 
 def party_member_names(tweets: DataFrame, party: str = "Mitte") -> DataFrame:
     """Distinct display names that tweeted for one party: pos, name."""
-    names = tweets.where(F.col("party") == F.lit(party)).select("name").distinct()
-    return _numbered(names, F.asc("name")).select("pos", "name")
+    # Names are numbered per beginning, each from the number of names before it, so that no task orders all of them.
+    names = (tweets.where(F.col("party") == F.lit(party)).select("name").distinct()
+             .withColumn("beginning", F.substring("name", 1, 2)))
+    before = F.sum("n").over(Window.orderBy("beginning").rowsBetween(Window.unboundedPreceding, -1))
+    starts = (names.groupBy("beginning").agg(F.count(F.lit(1)).alias("n"))
+              .select("beginning", F.coalesce(before, F.lit(0)).alias("before")))
+    within = F.row_number().over(Window.partitionBy("beginning").orderBy("name"))
+    return names.join(starts, "beginning").select((F.col("before") + within).cast("int").alias("pos"), "name")
 
 
 def party_member_directory(tweets: DataFrame) -> DataFrame:
@@ -119,6 +125,23 @@ def party_member_directory(tweets: DataFrame) -> DataFrame:
     return stats.select("party", "names", F.size("names").cast("bigint").alias("n_names"), "members")
 
 
+def party_scoreboard(tweets: DataFrame) -> DataFrame:
+    """Activity and reach of each party, with spelling variants merged.
+
+    ``tweets`` holds one row per tweet with its counters. Parties are the same
+    if they are equal but for outer white space and case; the most frequent
+    spelling (ties: the smallest) names them.
+    """
+    spelling = F.regexp_replace("party", r"(?U)^\s+|\s+$", "")
+    total = F.sum("tweets").over(Window.partitionBy())
+    stats = tweets.withColumn("spelling", spelling).groupBy(F.lower("spelling").alias("key")).agg(
+        F.mode("spelling", True).alias("party"), F.count(F.lit(1)).alias("tweets"),
+        F.count_distinct("user_id").alias("members"),
+        *[F.coalesce(F.sum(f"{c}_count"), F.lit(0)).alias(c) for c in ("replies", "retweets", "likes")])
+    return stats.select("party", "tweets", "members", (F.col("tweets") / F.col("members")).alias("tweets_per_member"),
+                        (F.col("tweets") / total).alias("share"), "replies", "retweets", "likes")
+
+
 def _party_counts(tweets: DataFrame) -> DataFrame:
     return tweets.groupBy("party").agg(F.count(F.lit(1)).alias("n"))
 
@@ -203,6 +226,20 @@ def hashtag_daily_trend(tweets: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return hashtag_counts(timed, "local_day").select("tag", "local_day", "n")
 
 
+def trending_hashtags(daily: DataFrame, k: int = 5) -> DataFrame:
+    """Per day, the k tags whose use rose most above their average of the seven days before.
+
+    ``daily`` is :func:`hashtag_daily_trend`. Returns local_day, pos, tag, n and
+    ``previous``, the uses in those seven days (days without the tag count 0).
+    """
+    week = Window.partitionBy("tag").orderBy(F.unix_date(F.to_date("local_day"))).rangeBetween(-7, -1)
+    rises = daily.withColumn("previous", F.coalesce(F.sum("n").over(week), F.lit(0))).withColumn(
+        "rise", 7 * F.col("n") - F.col("previous"))  # in sevenths, so that equal rises are equal numbers
+    best = Window.partitionBy("local_day").orderBy(F.desc("rise"), F.asc("tag"))
+    return (rises.where("rise > 0").withColumn("pos", F.row_number().over(best).cast("int")).where(F.col("pos") <= k)
+            .select("local_day", "pos", "tag", "n", "previous"))
+
+
 def hashtag_top_days(tweets: DataFrame, tag: str | Column, k: int = 10, tz: str = DEFAULT_TZ) -> DataFrame:
     """The k local days with most uses of ``tag``: pos, local_day, n.
 

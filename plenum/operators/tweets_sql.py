@@ -271,3 +271,65 @@ SELECT strftime(timezone('UTC', landed_at), '%Y-%m-%d') AS landed_day, count(*)
        max((epoch_us(landed_at) - epoch_us(created_at)) / 3600000000.0) AS max_delay_hours
 FROM tweets GROUP BY ALL
 """
+
+TWEETS_OWN_DEFAULTS_SQL = _TWEETS + r"""
+SELECT file_name, line_no, tweet_id, coalesce(""" + _INSTANT.format(
+    raw="coalesce(json_extract_string(j, '$.created_at'), 'n/a')") + r""", landed_at) AS created_at,
+       user_id, user_name, name, text, coalesce(from_json(json_extract(j, '$.hashtags'), '["VARCHAR"]'), []) AS hashtags,
+       coalesce(json_extract_string(j, '$.partei'), 'unbekannt') AS party
+FROM tweets
+"""
+
+TWEETS_OF_SOUND_FILES_SQL = _TWEETS + f"""
+SELECT {_TWEET_COLUMNS} FROM tweets
+WHERE file_name NOT IN (SELECT file_name FROM classified WHERE reason IS NOT NULL)
+"""
+
+REFUSED_FILES_SQL = _LINES + """
+SELECT file_name, count(*) AS n_lines, min(line_no) FILTER (WHERE reason IS NOT NULL) AS line_no,
+       arg_min(reason, line_no) FILTER (WHERE reason IS NOT NULL) AS reason
+FROM classified GROUP BY file_name HAVING count(reason) > 0
+"""
+
+_COUNTERS = ", ".join(f"""CASE WHEN json_type(j, '$.{c}') IN ('UBIGINT', 'BIGINT')
+  THEN try_cast(json_extract_string(j, '$.{c}') AS BIGINT) END AS {c}""" for c in ("replies_count", "retweets_count", "likes_count"))
+
+TWEET_HISTORY_SQL = _TWEETS + f"""
+, seen AS (
+  SELECT DISTINCT tweet_id, created_at, user_id, user_name, name, text, hashtags, party, {_COUNTERS}, landed_at, file_name, line_no
+  FROM tweets WHERE id_present
+), valued AS (
+  SELECT *, row(created_at, user_id, user_name, name, text, hashtags, party, replies_count, retweets_count, likes_count) AS v FROM seen
+), starts AS (
+  SELECT * FROM valued WINDOW w AS (PARTITION BY tweet_id ORDER BY landed_at, file_name, line_no)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w
+)
+SELECT tweet_id, CAST(row_number() OVER w AS INTEGER) AS version, landed_at AS valid_from, lead(landed_at) OVER w AS valid_to,
+       created_at, user_id, user_name, name, text, hashtags, party, replies_count, retweets_count, likes_count
+FROM starts WINDOW w AS (PARTITION BY tweet_id ORDER BY landed_at, file_name, line_no)
+"""
+
+PARTY_SCOREBOARD_SQL = "WITH newest AS (" + NEWEST_TWEET_VERSIONS_SQL + r"""), spelled AS (
+  SELECT *, trim(party, E' \t\n\r\x0b\x0c') AS spelling FROM newest
+), names AS (
+  SELECT lower(spelling) AS key, spelling FROM (SELECT spelling, count(*) AS n FROM spelled GROUP BY spelling)
+  QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY n DESC, spelling) = 1
+)
+SELECT n.spelling AS party, count(*) AS tweets, count(DISTINCT user_id) AS members,
+       count(*) / count(DISTINCT user_id) AS tweets_per_member, count(*) / (SELECT count(*) FROM newest) AS share,
+       CAST(coalesce(sum(replies_count), 0) AS BIGINT) AS replies, CAST(coalesce(sum(retweets_count), 0) AS BIGINT) AS retweets,
+       CAST(coalesce(sum(likes_count), 0) AS BIGINT) AS likes
+FROM spelled s JOIN names n ON n.key = lower(s.spelling) GROUP BY n.spelling
+"""
+
+TRENDING_HASHTAGS_SQL = _TWEETS + """
+, daily AS (SELECT local_day, tag, count(*) AS n FROM timed_tags GROUP BY ALL
+), weekly AS (
+  SELECT a.local_day, a.tag, a.n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS previous
+  FROM daily a LEFT JOIN daily b ON a.tag = b.tag AND CAST(a.local_day AS DATE) - CAST(b.local_day AS DATE) BETWEEN 1 AND 7
+  GROUP BY ALL
+)
+SELECT local_day, CAST(row_number() OVER (PARTITION BY local_day ORDER BY 7 * n - previous DESC, tag) AS INTEGER) AS pos,
+       tag, n, previous
+FROM weekly WHERE 7 * n > previous QUALIFY pos <= 5
+"""

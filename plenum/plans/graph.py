@@ -8,9 +8,12 @@ unless the job is meant to resume.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plenum import workdir
 from plenum.operators import graph as G
+from plenum.operators.distances import link_distances
+from plenum.operators.ingest import tweet_mentions
 from plenum.operators.pagerank import run_pagerank, trace_frame
 from plenum.sources.tables import load_table, table_path
 
@@ -136,3 +139,37 @@ def resume_pagerank(spark: SparkSession, folder: str, state_dir: str | None = No
     state = state_dir or workdir.job_dir(spark, "resume_pagerank", workdir.input_fingerprint(spark, table_path(folder, "wiki_pages")))
     ranks, _ = _pagerank(spark, folder, state)
     return ranks
+
+
+def converged_pagerank(spark: SparkSession, folder: str, error: float = 1e-4) -> DataFrame:
+    """The ranks that PageRank converges to, each within the relative ``error``, to check other ranks against.
+
+    No rank lies below t / N, and the distance to the limit is at most
+    (1 - t) / t times the last step, which gives the step to stop at.
+    """
+    vertices, edges = _graph(spark, folder)
+    state = workdir.new_run_dir(spark, "converged_pagerank")
+    step = error * TELEPORT / max(vertices.count(), 1) * TELEPORT / (1 - TELEPORT)
+    return run_pagerank(spark, vertices, edges, state, TELEPORT, step, max_iter=1000)[0]
+
+
+def page_distances(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """Clicks from a start page (by default the page with the smallest id) to every page, and the page before it."""
+    vertices, edges = _graph(spark, folder)
+    if start is None:
+        first = pages(spark, folder).agg(F.min(F.struct("pageid", "title")).alias("p")).select("p.title").first()
+        start = first["title"]
+    return link_distances(vertices, edges, start, workdir.new_run_dir(spark, "page_distances"))
+
+
+def rank_mentioned_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank over who mentions whom in tweets, with the number of accounts that mention each."""
+    state = workdir.new_run_dir(spark, "rank_mentioned_accounts")
+    tweet_mentions(load_table(spark, folder, "tweet_lines")).distinct().write.parquet(f"{state}/mentions")
+    mentions = spark.read.schema("user_name string, handle string").parquet(f"{state}/mentions")
+    edges = mentions.where("handle IS NOT NULL").select(F.col("user_name").alias("src"), F.col("handle").alias("dst"))
+    vertices = G.graph_vertices(mentions.select(F.col("user_name").alias("title")).distinct(), edges)
+    ranks, _ = run_pagerank(spark, vertices, edges, state, TELEPORT, DELTA, MAX_ITER)
+    by = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    return ranks.join(by, "id", "left").select(F.col("id").alias("user_name"), "rank",
+                                               F.coalesce("n", F.lit(0)).alias("mentioned_by"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterator, Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plenum import schemas, workdir
 from plenum.functions.jsonline import COUNTER_KEYS
@@ -24,43 +25,94 @@ def _default_dir(spark: SparkSession, job: str, folder: str) -> str:
     return workdir.job_dir(spark, job, workdir.input_fingerprint(spark, table_path(folder, "tweet_lines")))
 
 
-def write_tweets_and_rejects(lines: DataFrame, tweets_path: str, rejects_path: str) -> None:
-    """Classify ``lines`` once and write accepted tweets and rejects to two new tables.
+def write_tweets_and_rejects(lines: DataFrame, path: str, defaults: Mapping[str, object] | None = None,
+                             fallback_time: Column | None = None) -> None:
+    """Classify ``lines`` and write accepted tweets and rejects to a new table in one pass.
 
-    The classified frame is persisted so both writes share one parse; a lost
-    executor only recomputes its own partitions from the source. Both paths
-    must not exist yet: nothing is overwritten.
+    The two lie in partitions of their own, so that a reader of one never
+    touches the other. ``path`` must not exist yet: nothing is overwritten.
     """
-    classified = ingest.classify_tweet_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ingest.accepted(classified).write.mode("errorifexists").parquet(tweets_path)
-        ingest.rejected(classified).write.mode("errorifexists").parquet(rejects_path)
-    finally:
-        classified.unpersist()
+    classified = ingest.classify_tweet_lines(lines, defaults=defaults, fallback_time=fallback_time)
+    refused = F.col("reason").isNotNull()
+    (classified.select(*schemas.TWEET_COLUMNS, "reason", F.when(refused, F.col("value")).alias("value"),
+                       F.when(refused, "rejects").otherwise("tweets").alias("part"))
+     .write.mode("errorifexists").partitionBy("part").parquet(path))
 
 
-def ingest_tweet_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def _read_part(spark: SparkSession, root: str, paths: list[str], part: str, schema: T.StructType) -> DataFrame:
+    """The tweets or the rejects of tables at or below ``root`` written by :func:`write_tweets_and_rejects`."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    with_part = T.StructType([*schema.fields, T.StructField("part", T.StringType())])
+    found = spark.read.schema(with_part).option("basePath", root).parquet(*paths)
+    return found.where(F.col("part") == part).select(*schema.fieldNames())
+
+
+def ingest_tweet_files(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       defaults: Mapping[str, object] | None = None,
+                       fallback_time: Column | None = None) -> DataFrame:
     """Batch ingest: write ``tweets`` and ``rejects`` tables, return the tweets.
 
     Every line lands in exactly one table; rejects never fail the job. Each run
     writes a new version under ``out_dir`` and commits it last, so a rerun over
     the same input replaces the current output (earlier versions stay on disk
     and are no longer read) and a failed run leaves the previous one current.
+    ``defaults`` and ``fallback_time`` replace the usual values for missing
+    keys and for times that name no instant.
     """
     versions = workdir.Versions(spark, out_dir or _default_dir(spark, "ingest_tweet_files", folder))
     path = versions.new_path()
-    write_tweets_and_rejects(load_table(spark, folder, "tweet_lines"), f"{path}/tweets", f"{path}/rejects")
+    write_tweets_and_rejects(load_table(spark, folder, "tweet_lines"), path, defaults, fallback_time)
     versions.commit(path)
     return ingest_outputs(spark, versions.root)[0]
 
 
-def ingest_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The current tweets and rejects tables written by :func:`ingest_tweet_files`."""
+def _current(spark: SparkSession, out_dir: str) -> str:
     path = workdir.Versions(spark, out_dir).current()
     if path is None:
         raise FileNotFoundError(f"no committed ingest output in {out_dir}")
+    return path
+
+
+def ingest_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current tweets and rejects tables written by :func:`ingest_tweet_files`."""
+    path = _current(spark, out_dir)
+    return (_read_part(spark, path, [path], "tweets", schemas.TWEETS),
+            _read_part(spark, path, [path], "rejects", schemas.REJECTS))
+
+
+def ingest_tweets_own_defaults(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Batch ingest in which missing values stay recognisable and every tweet has a time.
+
+    A tweet without hashtags has none, one without a party is 'unbekannt', and
+    one whose creation time is missing or unreadable takes its landing time.
+    """
+    return ingest_tweet_files(spark, folder, out_dir or _default_dir(spark, "ingest_tweets_own_defaults", folder),
+                              {"hashtags": [], "partei": "unbekannt", "created_at": "n/a"}, F.col("landed_at"))
+
+
+def ingest_tweets_strict(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load each landed file whole, or refuse it whole if any of its lines is bad; return the tweets.
+
+    Files are judged first and the refused ones written as a table, which then
+    decides what is loaded. Missing keys take the usual defaults and refuse no file.
+    """
+    versions = workdir.Versions(spark, out_dir or _default_dir(spark, "ingest_tweets_strict", folder))
+    path = versions.new_path()
+    classified = ingest.classify_tweet_lines(load_table(spark, folder, "tweet_lines"))
+    ingest.refused_files(classified).write.mode("errorifexists").parquet(f"{path}/refused_files")
+    refused = spark.read.schema(schemas.REFUSED_FILES).parquet(f"{path}/refused_files").select("file_name")
+    (ingest.accepted(classified).join(refused, "file_name", "left_anti").select(*schemas.TWEET_COLUMNS)
+     .write.mode("errorifexists").parquet(f"{path}/tweets"))
+    versions.commit(path)
+    return strict_outputs(spark, versions.root)[0]
+
+
+def strict_outputs(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The current tweets and refused-files tables written by :func:`ingest_tweets_strict`."""
+    path = _current(spark, out_dir)
     return (spark.read.schema(schemas.TWEETS).parquet(f"{path}/tweets"),
-            spark.read.schema(schemas.REJECTS).parquet(f"{path}/rejects"))
+            spark.read.schema(schemas.REFUSED_FILES).parquet(f"{path}/refused_files"))
 
 
 # Incremental ingest
@@ -77,9 +129,10 @@ def _read_runs(spark: SparkSession, path: str, runs: list[str], schema) -> DataF
 
 def incremental_tables(spark: SparkSession, state: str) -> tuple[DataFrame, DataFrame]:
     """The tweets and rejects tables of an incremental state folder (committed runs only)."""
-    runs = _committed_runs(spark, state)
-    return (_read_runs(spark, f"{state}/tweets", runs, schemas.TWEETS),
-            _read_runs(spark, f"{state}/rejects", runs, schemas.REJECTS))
+    root = f"{state}/lines"
+    paths = [f"{root}/run={r}" for r in _committed_runs(spark, state)]
+    return (_read_part(spark, root, paths, "tweets", schemas.TWEETS),
+            _read_part(spark, root, paths, "rejects", schemas.REJECTS))
 
 
 def ingest_run(spark: SparkSession, lines: DataFrame, state: str, max_files: int | None = None) -> int:
@@ -104,7 +157,7 @@ def ingest_run(spark: SparkSession, lines: DataFrame, state: str, max_files: int
     if n_files == 0:
         return 0
     batch = lines.join(taken.select("file_name"), "file_name", "left_semi")
-    write_tweets_and_rejects(batch, f"{state}/tweets/run={run}", f"{state}/rejects/run={run}")
+    write_tweets_and_rejects(batch, f"{state}/lines/run={run}")
     workdir.write_marker(spark, f"{state}/commits/{run}", str(n_files))
     return n_files
 
@@ -164,28 +217,26 @@ def _manifest(text: str | None) -> dict[int, str]:
     return {int(day): path for day, path in (line.split("\t", 1) for line in text.splitlines() if line)}
 
 
-def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
-    """Merge a batch of versions into the table at ``table_dir``; returns the new version folder.
+def _merge_days(spark: SparkSession, table_dir: str, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> str:
+    """Merge ``batch`` into the day-partitioned table at ``table_dir``; returns the new version folder.
 
     The table is partitioned by the creation day encoded in the tweet id, and
     a commit marker holds its manifest: for every day, the folder holding that
     day's rows. A merge reads and rewrites only the days the batch touches
     (new tweets and a few late re-deliveries), writes them to a new folder and
     commits a new manifest; untouched days keep their folders. A failed merge
-    leaves the previous manifest current, and nothing is deleted.
+    leaves the previous manifest current, and nothing is deleted. ``combine``
+    turns old and new rows together into the rows to store.
     """
     versions = workdir.Versions(spark, table_dir)
     manifest = _manifest(versions.current())
-    rows = batch.select("file_name", "line_no", *MERGED_COLUMNS).withColumn("id_day", id_day(F.col("tweet_id")))
-    days = [r[0] for r in rows.select("id_day").distinct().collect()]
+    day = id_day(F.col("tweet_id"))
+    days = [r[0] for r in batch.select(day).distinct().collect()]
     touched = [manifest[d] for d in days if d in manifest]
-    if touched:
-        old = (spark.read.parquet(*touched).select("file_name", "line_no", *MERGED_COLUMNS)
-               .withColumn("id_day", id_day(F.col("tweet_id"))))
-        rows = old.unionByName(rows)
+    rows = spark.read.parquet(*touched).select(*batch.columns).unionByName(batch) if touched else batch
     path = versions.new_path()
     # Rows of a day go to one task, or to several where Spark finds the day too large, not to every task.
-    (newest_versions(rows).withColumn("id_day", id_day(F.col("tweet_id"))).hint("rebalance", "id_day")
+    (combine(rows).withColumn("id_day", day).hint("rebalance", "id_day")
      .write.mode("errorifexists").partitionBy("id_day").parquet(path))
     for d in days:
         manifest[d] = f"{path}/id_day={d}"
@@ -193,12 +244,34 @@ def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
     return path
 
 
-def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current merged table: one row per tweet_id in :data:`MERGED_COLUMNS`."""
+def _merged_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows of the current version of a table written by :func:`_merge_days`."""
     manifest = _manifest(workdir.Versions(spark, table_dir).current())
     if not manifest:
         raise FileNotFoundError(f"no committed version in {table_dir}")
-    return spark.read.parquet(*manifest.values()).select(*MERGED_COLUMNS)
+    return spark.read.parquet(*manifest.values())
+
+
+def _landing_batches(lines: DataFrame, months: int) -> Iterator[DataFrame]:
+    """The lines of every ``months`` landing months, oldest first, as they would arrive."""
+    number = F.floor((F.year("landed_at") * 12 + F.month("landed_at") - 1) / F.lit(months)).cast("int")
+
+    def start(batch: int) -> Column:
+        month = batch * months
+        return F.make_timestamp(*map(F.lit, (month // 12, month % 12 + 1, 1, 0, 0, 0)))
+
+    for batch in sorted(r[0] for r in lines.select(number).distinct().collect()):
+        yield lines.where((F.col("landed_at") >= start(batch)) & (F.col("landed_at") < start(batch + 1)))
+
+
+def merge_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge a batch of versions into the table of newest versions at ``table_dir`` (see :func:`_merge_days`)."""
+    return _merge_days(spark, table_dir, batch.select("file_name", "line_no", *MERGED_COLUMNS), newest_versions)
+
+
+def merged_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current merged table: one row per tweet_id in :data:`MERGED_COLUMNS`."""
+    return _merged_days(spark, table_dir).select(*MERGED_COLUMNS)
 
 
 def merge_tweet_versions(spark: SparkSession, folder: str, table_dir: str | None = None,
@@ -210,19 +283,61 @@ def merge_tweet_versions(spark: SparkSession, folder: str, table_dir: str | None
     them.
     """
     table = table_dir or workdir.new_run_dir(spark, "merge_tweet_versions")
-    versions = tweet_versions(load_table(spark, folder, "tweet_lines"))
-    month = F.year("landed_at") * 12 + F.month("landed_at") - 1
-    tagged = versions.withColumn("_batch", F.floor(month / F.lit(batch_months)))
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batches = [r["_batch"] for r in tagged.select("_batch").distinct().orderBy("_batch").collect()]
-        for b in batches:
-            merge_batch(spark, table, tagged.where(F.col("_batch") == b).drop("_batch"))
-    finally:
-        tagged.unpersist()
-    if not batches:
-        return spark.createDataFrame([], tweet_versions(load_table(spark, folder, "tweet_lines")).select(*MERGED_COLUMNS).schema)
-    return merged_table(spark, table)
+    lines, path = load_table(spark, folder, "tweet_lines"), None
+    for batch in _landing_batches(lines, batch_months):
+        path = merge_batch(spark, table, tweet_versions(batch))
+    return merged_table(spark, table) if path else tweet_versions(lines).select(*MERGED_COLUMNS)
+
+
+# History of tweet versions
+
+HISTORY_COLUMNS = ["tweet_id", "version", "valid_from", "valid_to", *MERGED_COLUMNS[1:-1]]
+
+
+def numbered_versions(lines: DataFrame) -> DataFrame:
+    """Lines of :func:`tweet_versions` with the version each belongs to; ``starts`` marks its first line.
+
+    A line starts a version if any value but its landing time differs from the
+    tweet's line before it. ``valid_to`` is when the next version landed.
+    """
+    in_order = Window.partitionBy("tweet_id").orderBy(*_ORDER_FIELDS)
+    backwards = Window.partitionBy("tweet_id").orderBy(*[F.desc(c) for c in _ORDER_FIELDS])
+    values, place = F.struct(*MERGED_COLUMNS[:-1]), F.struct("file_name", "line_no")
+    before = F.lag(F.struct(values.alias("v"), place.alias("p"))).over(in_order)
+    started = F.when(F.col("starts"), F.col("landed_at"))
+    return (lines.withColumn("before", before).where(~F.col("before.p").eqNullSafe(place))  # merged once already
+            .withColumn("starts", F.col("before").isNull() | ~F.col("before.v").eqNullSafe(values)).drop("before")
+            .withColumn("version", F.sum(F.col("starts").cast("int")).over(
+                in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+            .withColumn("valid_to", F.min(started).over(backwards.rowsBetween(Window.unboundedPreceding, -1))))
+
+
+def merge_history_batch(spark: SparkSession, table_dir: str, batch: DataFrame) -> str:
+    """Merge a batch of versions into the history at ``table_dir`` (see :func:`_merge_days`).
+
+    The table keeps every line, also those that changed nothing: a batch that
+    comes late may fall between two of them. So batches may come in any order
+    and more than once.
+    """
+    return _merge_days(spark, table_dir, batch.select("file_name", "line_no", *MERGED_COLUMNS), numbered_versions)
+
+
+def history_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current history: one row per version of each tweet in :data:`HISTORY_COLUMNS`."""
+    return _history(_merged_days(spark, table_dir))
+
+
+def _history(numbered: DataFrame) -> DataFrame:
+    return numbered.where("starts").withColumn("valid_from", F.col("landed_at")).select(*HISTORY_COLUMNS)
+
+
+def tweet_history(spark: SparkSession, folder: str, table_dir: str | None = None, batch_months: int = 3) -> DataFrame:
+    """Every version of each tweet with the period in which it was current, merged in landing-time batches."""
+    table = table_dir or workdir.new_run_dir(spark, "tweet_history")
+    lines, path = load_table(spark, folder, "tweet_lines"), None
+    for batch in _landing_batches(lines, batch_months):
+        path = merge_history_batch(spark, table, tweet_versions(batch))
+    return history_table(spark, table) if path else _history(numbered_versions(tweet_versions(lines)))
 
 
 # JSON Lines export

@@ -14,6 +14,7 @@ from plenum import workdir
 from plenum.functions.timefmt import DEFAULT_TZ
 from plenum.operators import ingest
 from plenum.operators import tweets as T
+from plenum.plans.ingest_jobs import newest_versions, tweet_versions
 from plenum.sources import lines as L
 from plenum.sources.tables import load_table
 
@@ -232,3 +233,13 @@ def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC landing day: accepted lines, timed lines, late lines and the largest delay."""
     classified = ingest.classify_tweet_lines(landed_lines(spark, folder), keep=("landed_at",))
     return ingest.landing_delays(classified)
+
+
+def party_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity and reach per party, every tweet counted once with its newest counters."""
+    return T.party_scoreboard(newest_versions(tweet_versions(landed_lines(spark, folder))))
+
+
+def trending_hashtags(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Per local day, the k tags whose use rose most above their average of the week before."""
+    return T.trending_hashtags(T.hashtag_daily_trend(parsed_tweets(spark, folder)), k)

@@ -38,6 +38,15 @@ DEFAULT_NAME = "NAME"
 DEFAULT_TEXT = "TEXT"
 DEFAULT_HASHTAGS = ["HASHTAG"]
 DEFAULT_PARTY = "PARTEI"
+DEFAULTS = {
+    "id": DEFAULT_TWEET_ID,
+    "created_at": DEFAULT_CREATED_AT,
+    "username": DEFAULT_USER_NAME,
+    "name": DEFAULT_NAME,
+    "tweet": DEFAULT_TEXT,
+    "hashtags": DEFAULT_HASHTAGS,
+    "partei": DEFAULT_PARTY,
+}
 
 # Typed tweets, one row per accepted line, keyed by (file_name, line_no).
 TWEETS = T.StructType([
@@ -65,6 +74,14 @@ REJECTS = T.StructType([
 
 REJECT_COLUMNS = [f.name for f in REJECTS.fields]
 
+# Landed files that strict ingest refuses, with the first bad line of each.
+REFUSED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("n_lines", T.LongType(), True),
+    T.StructField("line_no", T.LongType(), True),
+    T.StructField("reason", T.StringType(), True),
+])
+
 # Strict typed view of the eight keys, used by the fail-fast JSON reader.
 TWEET_JSON = T.StructType([
     T.StructField("id", T.LongType(), True),

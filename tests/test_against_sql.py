@@ -9,6 +9,7 @@ from oracle_compare import assert_same
 
 from plenum.operators import graph_sql, keyed_sql, tweets_sql
 from plenum.plans import graph as G
+from plenum.plans import ingest_jobs as J
 from plenum.plans import keyed as K
 from plenum.plans import tweets as T
 
@@ -44,6 +45,11 @@ CASES = {
     "party_switchers": (T.party_switchers, tweets_sql.PARTY_SWITCHERS_SQL),
     "party_member_directory": (T.party_member_directory, tweets_sql.PARTY_MEMBER_DIRECTORY_SQL),
     "top_users_per_party": (T.top_users_per_party, tweets_sql.TOP_USERS_PER_PARTY_SQL),
+    "party_scoreboard": (T.party_scoreboard, tweets_sql.PARTY_SCOREBOARD_SQL),
+    "trending_hashtags": (T.trending_hashtags, tweets_sql.TRENDING_HASHTAGS_SQL),
+    "tweet_history": (J.tweet_history, tweets_sql.TWEET_HISTORY_SQL),
+    "ingest_tweets_strict": (J.ingest_tweets_strict, tweets_sql.TWEETS_OF_SOUND_FILES_SQL),
+    "ingest_tweets_own_defaults": (J.ingest_tweets_own_defaults, tweets_sql.TWEETS_OWN_DEFAULTS_SQL),
     "extract_links": (G.extract_links, graph_sql.EXTRACT_LINKS_SQL),
     "initial_ranks": (G.initial_ranks, graph_sql.INITIAL_RANKS_SQL),
     "update_ranks": (G.update_ranks, graph_sql.UPDATE_RANKS_SQL),

@@ -56,7 +56,7 @@ def test_incremental_run_stopped_before_commit_is_redone(spark, tmp_path):
     run = "00000000000000-stopped"
     lines.groupBy("file_name").agg(F.min("landed_at").alias("first_landed")) \
         .write.parquet(f"{state}/taken/run={run}")
-    J.write_tweets_and_rejects(lines, f"{state}/tweets/run={run}", f"{state}/rejects/run={run}")
+    J.write_tweets_and_rejects(lines, f"{state}/lines/run={run}")
     assert J.incremental_tables(spark, state)[0].count() == 0
     assert J.ingest_run(spark, lines, state) == 2
     tweets, rejects = J.incremental_tables(spark, state)
