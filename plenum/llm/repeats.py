@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from plenum.llm.frames import keep, slices
 from plenum.llm.words import PLAIN, mix, word_hashes
 
-#: Texts per chunk, bytes of text that are hashed at once, and bytes of pieces that are indexed at once.
-CHUNK_TEXTS, SLICE_BYTES, BLOCK_BYTES = 1024, 250_000, 500_000
+#: Texts per chunk and bytes of text that are hashed at once.
+CHUNK_TEXTS, SLICE_BYTES = 1024, 250_000
 #: Bytes of distinct pieces under one key from which equal windows are found by grouping them one by one.
 MOST_KEY_BYTES = 3_000_000
 
@@ -45,9 +45,10 @@ class ByteUnits:
 
     ``gram`` is the units of a gram (a power of two), ``every`` a bit mask that
     sets how often pieces are split, ``most_windows`` their largest size.
+    About ``block_bytes`` of pieces are indexed at once.
     """
 
-    gram, every, most_windows, same_text = 32, 15, 4096, False
+    gram, every, most_windows, block_bytes, same_text = 32, 15, 4096, 100_000, False
 
     def __init__(self, window: int):
         self.window = window
@@ -76,7 +77,7 @@ class ByteUnits:
 class WordUnits:
     """Windows of words between ASCII white space. A window is cut if it also starts earlier, in the same text too."""
 
-    gram, every, most_windows, same_text = 8, 7, 64, True
+    gram, every, most_windows, block_bytes, same_text = 8, 7, 64, 500_000, True
 
     def __init__(self, window: int):
         self.window = window
@@ -100,16 +101,23 @@ class WordUnits:
         return b" ".join(w for part in outside(words, spans) for w in part)
 
 
+def gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
+    """Hash of the next ``gram`` symbols from each place on."""
+    hashes, size = mix(symbols * np.uint64(0x9E3779B97F4A7C15)), 1
+    while 2 * size <= gram:
+        hashes = hashes[:-size] * np.uint64(0xA0761D6478BD642F + 2 * size) + hashes[size:]
+        size *= 2
+    if rest := gram - size:  # two overlapping halves
+        hashes = mix(hashes[:-rest]) + hashes[rest:]
+    return mix(hashes)
+
+
 def picked_grams(symbols: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Smallest gram hash inside each window of ``symbols``, and the hash of each window's first gram."""
     if len(symbols) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    hashes, size = mix(symbols * np.uint64(0x9E3779B97F4A7C15)), 1
-    while size < gram:  # gram is a power of two
-        hashes = hashes[:-size] * np.uint64(0xA0761D6478BD642F + 2 * size) + hashes[size:]
-        size *= 2
-    hashes, size, places = mix(hashes), 1, window - gram + 1
-    single = hashes
+    single = hashes = gram_hashes(symbols, gram)
+    size, places = 1, window - gram + 1
     while 2 * size <= places:
         hashes = np.minimum(hashes[:-size], hashes[size:])
         size *= 2
@@ -257,16 +265,21 @@ def text_pieces(documents: DataFrame, units) -> DataFrame:
 def earliest(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray, units, index: Callable) -> dict[str, np.ndarray]:
     """Runs of windows of each piece with the text and unit where they occurred first.
 
-    ``index`` gets the pieces and returns text position by sorted order of
-    their windows, grouped by equality: piece, offset and whether a group begins.
+    ``index`` gets the pieces and returns the windows that have an equal,
+    grouped by equality: piece, offset and whether a group begins. It may
+    leave out windows without an equal.
     """
-    piece, offset, new = index(pieces, units.window)
+    sizes = np.array([units.count(p) for p in pieces]) - units.window + 1
+    begin = np.cumsum(sizes) - sizes
+    piece = np.repeat(np.arange(len(pieces)), sizes)
+    offset = np.arange(len(piece)) - begin[piece]
     names, rank = np.unique(docs, return_inverse=True)
-    place = (rank[piece].astype(np.int64) << 40) | (units_at[piece] + offset)
+    first = (rank[piece].astype(np.int64) << 40) | (units_at[piece] + offset)
+    member, place, new = index(pieces, units.window)
+    place = begin[member] + place
     at = np.flatnonzero(new)
-    first = np.repeat(np.minimum.reduceat(place, at), np.diff(np.append(at, len(place))))
-    order = np.lexsort((offset, piece))
-    piece, offset, first = piece[order], offset[order], first[order]
+    if len(at):
+        first[place] = np.repeat(np.minimum.reduceat(first[place], at), np.diff(np.append(at, len(place))))
     doc, unit = first >> 40, first & ((1 << 40) - 1)
     new = np.ones(len(piece), bool)
     new[1:] = (piece[1:] != piece[:-1]) | (doc[1:] != doc[:-1])
@@ -283,7 +296,7 @@ def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
         waiting, size = [], 0
         for batch in batches:
             for key, rows in batch.groupby("key", sort=False):
-                if size > BLOCK_BYTES and key != waiting[-1]["key"].iloc[-1]:
+                if size > units.block_bytes and key != waiting[-1]["key"].iloc[-1]:
                     yield indexed(waiting)
                     waiting, size = [], 0
                 waiting.append(rows)
