@@ -310,7 +310,7 @@ def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
         return pd.DataFrame({"id": rows["id"].to_numpy()[found.pop("piece")], **found})
 
     return pieces.repartition("key").sortWithinPartitions("key").mapInPandas(
-        run, "id string, from_ long, n long, first_doc long, first_unit long")
+        run, "id binary, from_ long, n long, first_doc long, first_unit long")
 
 
 def _places_one_by_one(pieces: DataFrame, units) -> DataFrame:
@@ -323,7 +323,7 @@ def _places_one_by_one(pieces: DataFrame, units) -> DataFrame:
                 yield pd.DataFrame({"id": name, "from_": np.arange(n), "doc": doc, "unit": unit + np.arange(n),
                                     "window": [text[starts[i]:ends[i + units.window - 1]] for i in range(n)]})
 
-    rows = pieces.mapInPandas(windows, "id string, from_ long, doc long, unit long, window binary")
+    rows = pieces.mapInPandas(windows, "id binary, from_ long, doc long, unit long, window binary")
     rows = rows.withColumn("window", F.sha2("window", 256))
     first = rows.groupBy("window").agg(F.min(F.struct("doc", "unit")).alias("first"))
     return rows.join(first, "window").select("id", "from_", F.lit(1).cast("long").alias("n"),
@@ -349,9 +349,9 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     pieces = texts.where("text IS NOT NULL").select("row", "doc", "text", fields).select(
         "row", "doc", F.col("p.units").alias("unit"), F.col("p.keys").alias("key"),
         F.substring("text", F.col("p.bytes") + 1, F.col("p.sizes")).alias("text"))
-    pieces = pieces.withColumn("id", F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text")))
-    distinct = keep(pieces.groupBy("id", "key", "text").agg(F.min(F.struct("doc", "unit")).alias("first")).select(
-        "id", "key", "text", "first.*"), "distinct-pieces")
+    name = F.unhex(F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text"))).alias("id")
+    distinct = keep(pieces.groupBy("key", "text").agg(F.min(F.struct("doc", "unit")).alias("first")).select(
+        name, "key", "text", "first.*"), "distinct-pieces")
     large = distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(F.col("n") > MOST_KEY_BYTES)
     large = F.broadcast(large.select("key"))  # at most one key per MOST_KEY_BYTES of distinct pieces
     places = first_places(distinct.join(large, "key", "left_anti"), units, index).unionByName(
@@ -362,7 +362,7 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     if units.same_text:
         earlier |= (F.col("first_doc") == F.col("doc")) & (F.col("first_unit") < own)
     span = F.struct(own.alias("start"), (own + F.col("n") + units.window - 1).alias("end"))
-    cuts = keep(pieces.select("id", "row", "doc", "unit").join(places, "id").where(earlier).groupBy("row").agg(
+    cuts = keep(pieces.select(name, "row", "doc", "unit").join(places, "id").where(earlier).groupBy("row").agg(
         F.sort_array(F.collect_list(span)).alias("cuts")), "cuts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
