@@ -48,7 +48,7 @@ class ByteUnits:
     About ``block_bytes`` of pieces are indexed at once.
     """
 
-    gram, every, most_windows, block_bytes, same_text = 32, 15, 4096, 100_000, False
+    gram, every, most_windows, block_bytes, same_text = 32, 63, 4096, 100_000, False
 
     def __init__(self, window: int):
         self.window = window
@@ -291,7 +291,7 @@ def earliest(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray, units,
 
 
 def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
-    """Where the windows of each distinct piece (id, key, text, doc, unit) occurred first: runs by piece id."""
+    """Where the windows of each distinct piece (id, key, text, once, doc, unit) occurred first: runs by piece id."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
@@ -307,7 +307,11 @@ def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
     def indexed(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts, ignore_index=True)
         found = earliest(rows["text"].tolist(), rows["doc"].to_numpy(), rows["unit"].to_numpy(), units, index)
-        return pd.DataFrame({"id": rows["id"].to_numpy()[found.pop("piece")], **found})
+        own = rows.iloc[found.pop("piece")].reset_index(drop=True)
+        places = pd.DataFrame({"id": own["id"], **found})
+        # Nothing is cut from a piece that occurs once where its windows occur for the first time.
+        return places[~(own["once"] & (places["first_doc"] == own["doc"])
+                        & (places["first_unit"] == own["unit"] + places["from_"]))]
 
     return pieces.repartition("key").sortWithinPartitions("key").mapInPandas(
         run, "id binary, from_ long, n long, first_doc long, first_unit long")
@@ -350,8 +354,9 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
         "row", "doc", F.col("p.units").alias("unit"), F.col("p.keys").alias("key"),
         F.substring("text", F.col("p.bytes") + 1, F.col("p.sizes")).alias("text"))
     name = F.unhex(F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text"))).alias("id")
-    distinct = keep(pieces.groupBy("key", "text").agg(F.min(F.struct("doc", "unit")).alias("first")).select(
-        name, "key", "text", "first.*"), "distinct-pieces")
+    distinct = keep(pieces.groupBy("key", "text").agg(
+        (F.count("*") == 1).alias("once"), F.min(F.struct("doc", "unit")).alias("first")).select(
+        name, "key", "text", "once", "first.*"), "distinct-pieces")
     large = distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(F.col("n") > MOST_KEY_BYTES)
     large = F.broadcast(large.select("key"))  # at most one key per MOST_KEY_BYTES of distinct pieces
     places = first_places(distinct.join(large, "key", "left_anti"), units, index).unionByName(
