@@ -43,12 +43,12 @@ def outside(units: bytes | list, spans: list[tuple[int, int]]) -> list:
 class ByteUnits:
     """Windows of bytes. A window is cut if it also starts in a text with a smaller id.
 
-    ``gram`` is the units of a gram (a power of two), ``every`` a bit mask that
+    ``gram`` is the units of a gram, ``every`` a bit mask that
     sets how often pieces are split, ``most_windows`` their largest size.
     About ``block_bytes`` of pieces are indexed at once.
     """
 
-    gram, every, most_windows, block_bytes, same_text = 32, 63, 4096, 100_000, False
+    gram, every, most_windows, block_bytes, same_text = 28, 63, 4096, 100_000, False
 
     def __init__(self, window: int):
         self.window = window
