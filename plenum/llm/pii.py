@@ -32,6 +32,15 @@ _SECRET = re.compile(r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[A-Fa-f0-9]{32,128}(?![
 _ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile(r"[0-9]")
 
+#: Characters of an IBAN by country, without spaces, and the fewest that any has.
+IBAN_CHARS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+LEAST_IBAN_CHARS = 15
+
 #: Words that make a nearby span of the kind likelier.
 CONTEXT = {
     "email": re.compile(r"mail|contact|write", re.I),
@@ -72,6 +81,30 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _iban_end(run: str) -> int:
+    """Where the IBAN ends that ``run`` begins with, 0 if there is none.
+
+    Words in capitals or numbers may follow it, so it can end at any space:
+    where its country's length is reached, or else as late as the checksum allows.
+    """
+    ends = {i: i - run.count(" ", 0, i) for i in range(len(run), 0, -1) if run[i:i + 1] in ("", " ")}
+    usual = IBAN_CHARS.get(run[:2])
+    for end in sorted(ends, key=lambda i: ends[i] != usual):
+        if ends[end] >= LEAST_IBAN_CHARS and mod_97(run[:end].replace(" ", "")):
+            return end
+    return 0
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """IBANs without overlap; the search goes on right behind each, or behind the first word of a run without one."""
+    m = _IBAN.search(text)
+    while m:
+        end = _iban_end(m[0])
+        if end:
+            yield m.start(), m.start() + end
+        m = _IBAN.search(text, m.start() + (end or 4))
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -91,9 +124,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 8 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     yield from (("secret", *m.span()) for m in _SECRET.finditer(text))
     yield from (("id_number", *m.span()) for m in _ID_NUMBER.finditer(text))
 

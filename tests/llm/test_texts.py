@@ -36,6 +36,18 @@ def test_checksums_and_context():
     assert pii.mask("Mail a@b.org, +1 (017) 555-7713!") == "Mail <EMAIL>, <PHONE>!"
 
 
+def test_ibans_among_capitals_and_numbers():
+    # Example account numbers from the standard's documentation, in sentences made up for the test.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "NO93 8601 1117 947"
+    found = lambda text: [text[a:b] for kind, a, b, _ in pii.find_spans(text) if kind == "iban"]
+    assert found(f"{german} BIC COBADEFFXXX") == [german]
+    assert found(f"{norwegian} 12 345 EUR") == [norwegian]
+    assert found(f"{german} {british} {norwegian} {german}") == [german, british, norwegian, german]
+    assert found(f"REF AB12 {german.replace(' ', '')} 2024") == [german.replace(" ", "")]
+    assert found("DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX") == []
+    assert pii.mask(f"{german} BIC COBADEFFXXX") == "<IBAN> BIC COBADEFFXXX"
+
+
 def test_personal_data_on_odd_rows(spark):
     frame = spark.createDataFrame([(1, None, "", 0, ""), (2, "é x@y.zz", "", 0, "")], TEXTS)
     rows = pii.span_digests(frame).collect()
