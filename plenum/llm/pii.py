@@ -18,7 +18,7 @@ from plenum.llm.frames import load, map_texts
 #: Kinds that are always reported once confirmed, and kinds that need a high enough score.
 BASE_KINDS = ("email", "ip", "card", "phone")
 SCORED_KINDS = ("iban", "secret", "id_number")
-#: Characters before a span in which context words count, what they add to a score, and the least score to report.
+#: Characters before and behind a span in which context words count, what they add to a score, and the least score to report.
 CONTEXT_CHARS, CONTEXT_BONUS, LEAST_SCORE = 40, 0.4, 0.6
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -129,12 +129,20 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("id_number", *m.span()) for m in _ID_NUMBER.finditer(text))
 
 
+def _has_context(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether a context word of the kind stands shortly before or behind a span."""
+    if CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start):
+        return True
+    last = end + CONTEXT_CHARS
+    behind = CONTEXT[kind].search(text, end, last + 1)  # one more, to see whether a word ends at the last character
+    return behind is not None and behind.end() <= last
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """Kind, start, end (code points, end exclusive) and score of each span, by kind and start."""
     found = []
     for kind, start, end in _proposals(text):
-        near = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
-        score = min(1.0, BASE_SCORE[kind] + CONTEXT_BONUS * bool(near))
+        score = min(1.0, BASE_SCORE[kind] + CONTEXT_BONUS * _has_context(kind, text, start, end))
         if kind in BASE_KINDS or score >= LEAST_SCORE:
             found.append((kind, start, end, score))
     return found

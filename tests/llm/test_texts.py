@@ -48,6 +48,18 @@ def test_ibans_among_capitals_and_numbers():
     assert pii.mask(f"{german} BIC COBADEFFXXX") == "<IBAN> BIC COBADEFFXXX"
 
 
+def test_context_on_both_sides():
+    # Made-up numbers and keys.
+    key = "0a" * 20
+    kinds = lambda text: [s[0] for s in pii.find_spans(text)]
+    assert kinds("SSN 123-45-6789") == kinds("123-45-6789 (SSN)") == ["id_number"]
+    assert kinds(f"my API token is {key}") == kinds(f"{key} is my API token") == ["secret"]
+    assert pii.mask("123-45-6789 (SSN)") == "<ID_NUMBER> (SSN)"
+    far = "." * pii.CONTEXT_CHARS
+    assert kinds(f"SSN{far}123-45-6789{far}SSN") == []
+    assert kinds(f"123-45-6789{far[3:]} id") == ["id_number"] and kinds(f"123-45-6789{far[3:]} idea") == []
+
+
 def test_personal_data_on_odd_rows(spark):
     frame = spark.createDataFrame([(1, None, "", 0, ""), (2, "é x@y.zz", "", 0, "")], TEXTS)
     rows = pii.span_digests(frame).collect()
