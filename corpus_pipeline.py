@@ -1,12 +1,16 @@
 """Turn raw documents into a clean, tokenized training corpus.
 
 Each stage takes (spark, docs, folder) and works on all that the stage before
-it kept; ``folder`` holds further tables, such as the benchmark. Rows that
-share an id count as one document. Empty tables pass through every stage.
+it kept; ``folder`` holds further tables, such as the benchmark. Each row is a
+document of its own, also where its id is missing or repeated. Empty tables
+pass through every stage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +18,47 @@ from plenum.llm import bpe, decontamination, pii, quality_rules, simhash
 from plenum.llm.frames import keep, load
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (left_semi) or is not (left_anti) among ``ids``; a missing id equals a missing id."""
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-    return docs.withColumn("key_", key).join(ids.select(key.alias("key_")).distinct(), "key_", how).drop("key_")
+#: Column with a key of each row, by which the stages tell documents apart.
+ROW = "row_"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, written once so that every later read sees the same keys."""
+    return keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "documents")
+
+
+def _by_row(stage: Stage) -> Stage:
+    """Let ``stage`` rely on row keys: documents that come without them get them for this stage only."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        if ROW in docs.columns:
+            return stage(spark, docs, folder)
+        return stage(spark, _with_row_keys(docs), folder).drop(ROW)
+
+    return run_stage
 
 
+@_by_row
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _with_ids(docs, quality_rules.judged(docs).where("kept"), "left_semi")
+    return docs.join(quality_rules.judged(docs, ROW).where("kept").select(ROW), ROW, "left_semi")
 
 
+@_by_row
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _with_ids(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))), "left_semi")
+    """Keep one document of each group of near duplicates: the one with the smallest id, if any has an id."""
+    groups = simhash.near_duplicates(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
+    order = F.struct(F.isnull("doc_id"), "doc_id", ROW)
+    return docs.join(groups.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW)).select(ROW), ROW, "left_semi")
 
 
+@_by_row
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.contaminated(docs, load(spark, folder, "benchmark"))
-    return _with_ids(docs, found, "left_anti")
+    found = decontamination.contaminated(docs, load(spark, folder, "benchmark"), ROW)
+    return docs.join(found.select(ROW), ROW, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,7 +84,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents of ``folder``; each stage's result is written before the next one reads it."""
-    docs = load(spark, folder, "documents")
+    docs = _with_row_keys(load(spark, folder, "documents"))
     for name, stage in STAGES:
         docs = keep(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

@@ -30,3 +30,26 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert masked.text.startswith("mail <EMAIL> ") and masked.n_chars == len(masked.text)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0) if "text" in docs.columns else docs, str(tmp_path)).count() == 0
+
+
+def test_rows_without_an_own_id_are_told_apart(spark, tmp_path):
+    rng = random.Random(9)
+    text = lambda n=300: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    item, good = text(20), [text() for _ in range(44)]
+    spoiled = text(150) + " " + item + " " + text(150)
+    rows = [*enumerate(good[:40]), (None, good[40]), (None, good[41]), (None, spoiled), (None, "too short"),
+            (50, good[42]), (50, good[43]), (50, spoiled + " end"), (50, "short too"), (7, good[7]), (None, good[8])]
+    schema = "doc_id long, text string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    wanted = [*enumerate(good[:40]), (None, good[40]), (None, good[41]), (50, good[42]), (50, good[43])]
+
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_tokens", "token_ids", "decoded_sha256"]
+    encoded = corpus_pipeline.encode(spark, spark.createDataFrame(wanted, schema), str(tmp_path))
+    assert sorted(map(str, result.collect())) == sorted(map(str, encoded.collect()))
+
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = keep(stage(spark, docs, str(tmp_path)), "test")
+    assert sorted(map(str, map(tuple, docs.collect()))) == sorted(map(str, wanted))
