@@ -18,6 +18,8 @@ from plenum.llm import bpe, decontamination, pii, quality_rules, simhash
 from plenum.llm.frames import keep, load
 
 
+#: Words of a benchmark passage from which it drops a document; shorter ones stand in many texts by chance.
+LEAST_PASSAGE_WORDS = 3
 #: Column with a key of each row, by which the stages tell documents apart.
 ROW = "row_"
 
@@ -56,9 +58,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 @_by_row
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, unless the item is only a word or two."""
     found = decontamination.contaminated(docs, load(spark, folder, "benchmark"), ROW)
-    return docs.join(found.select(ROW), ROW, "left_anti")
+    return docs.join(found.where(F.col("n_words") >= LEAST_PASSAGE_WORDS).select(ROW), ROW, "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

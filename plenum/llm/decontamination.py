@@ -7,6 +7,8 @@ word by word around that place, so that a replaced word hides no passage.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,10 @@ from pyspark.sql import functions as F
 from plenum.llm.frames import keep, load, map_texts
 from plenum.llm.words import FOLDED, mix, word_hashes
 
-#: Words that the masks look at. Any 13 words with at most two of them replaced agree on one of the masks.
+#: Words that the masks look at. Any 12 words or more with at most two of them replaced agree on one of the masks.
 MASKS = ((0, 1, 5, 6, 8), (0, 2, 4, 5, 6), (0, 3, 5, 7, 9))
+#: Words from which an item is looked up by these masks; a shorter one has masks of its own.
+MASKED_WORDS = 12
 #: Words of a passage (or the whole item, if shorter) and the share of them that must agree.
 PASSAGE_WORDS, LEAST_AGREEMENT = 13, 0.8
 #: Bytes of benchmark text that one pass over the documents looks for.
@@ -33,6 +37,15 @@ def seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mix(total)
 
 
+def short_masks(n: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of ``n`` words, one of which misses all replaced words.
+
+    One word in five may be replaced. The item is split into five parts, and
+    each mask leaves out as many parts as words may be replaced.
+    """
+    return [tuple(i for i in range(n) if i * 5 // n not in out) for out in combinations(range(5), n // 5)]
+
+
 class Passages:
     """Look-up of the items of one benchmark block."""
 
@@ -40,14 +53,17 @@ class Passages:
         self.ids = [i for i, _ in items]
         found = word_hashes([(t or "").encode() for _, t in items], FOLDED)
         self.words = [found.hashes[a:b] for a, b in zip(found.first, found.first[1:], strict=False)]
-        # Items that are too short for the masks are looked up as a whole.
-        short = {len(w) for w in self.words if 0 < len(w) <= max(m[-1] for m in MASKS)}
-        self.masks = [*MASKS, *(tuple(range(n)) for n in sorted(short))]
+        by_size: dict[int, list[int]] = {}
+        for i, w in enumerate(self.words):
+            by_size.setdefault(min(len(w), MASKED_WORDS), []).append(i)
+        long = by_size.pop(MASKED_WORDS, [])
+        by_size.pop(0, None)
+        # A short item is only looked up as a whole, from its first word on.
+        masks = [(mask, long, None) for mask in MASKS]
+        masks += [(mask, items, 1) for n, items in sorted(by_size.items()) for mask in short_masks(n)]
         self.tables = []
-        for mask in self.masks:
-            whole = mask not in MASKS
-            places = [(h, i, k) for i, w in enumerate(self.words) if not whole or len(w) == len(mask)
-                      for k, h in enumerate(seeds(w, mask).tolist())]
+        for mask, items, most in masks:
+            places = [(h, i, k) for i in items for k, h in enumerate(seeds(self.words[i], mask)[:most].tolist())]
             places.sort()
             hashes = np.array([p[0] for p in places], np.uint64)
             bits = np.zeros(1 << 22, bool)

@@ -53,3 +53,11 @@ def test_rows_without_an_own_id_are_told_apart(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES[:3]:
         docs = keep(stage(spark, docs, str(tmp_path)), "test")
     assert sorted(map(str, map(tuple, docs.collect()))) == sorted(map(str, wanted))
+
+
+def test_items_of_a_word_or_two_drop_no_document(spark, tmp_path):
+    items = [(1, "common"), (2, "very common"), (3, "a rare benchmark question")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "a very common text"), (2, "here is a rare benchmark question")],
+                                 "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()] == [1]

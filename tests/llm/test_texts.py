@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -111,6 +112,20 @@ def test_passages_with_replaced_words(spark):
     assert decontamination.contaminated(docs.limit(0), tests).count() == 0
 
 
+def test_short_items_with_any_allowed_words_replaced():
+    for n in range(1, 15):
+        item = [f"w{i}" for i in range(n)]
+        passages = decontamination.Passages([(1, " ".join(item))])
+        sets = [out for k in range(4) for out in combinations(range(n), k)]
+        texts = [" ".join(["a", *("x" if i in out else w for i, w in enumerate(item)), "b"]).encode() for out in sets]
+        for out, hits in zip(sets, passages.hits(texts), strict=True):
+            if n < 14:  # of a longer item, a passage is enough
+                wanted = [(1, n, n - len(out))] if n - len(out) >= 0.8 * n else []
+                assert [(h["first_word"], h["n_words"], h["n_same"]) for h in hits] == wanted, (n, out)
+            elif len(out) <= 2:
+                assert hits, out
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nx</p>" * 20
     pages = spark.createDataFrame([(5, "http://a b/", long, 1), (3, None, long, 1), (4, "u", "x", 1), (6, "u", "x", 1),
