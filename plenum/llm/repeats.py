@@ -177,7 +177,8 @@ def text_pieces(documents: DataFrame, units) -> DataFrame:
     """
     chunks = -(-documents.count() // CHUNK_TEXTS) or 1
     width = -(-(1 << 48) // chunks)
-    documents = documents.withColumn("chunk", F.pmod(F.xxhash64("doc"), F.lit(chunks)))
+    # By the text too: many texts may lack an id or share one.
+    documents = documents.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(chunks)))
 
     def grams(chunk: pd.DataFrame) -> pd.DataFrame:
         rows, texts, parts = _texts(chunk, units)

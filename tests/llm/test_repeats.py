@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -74,3 +75,10 @@ def test_suffix_array():
     for _ in range(2000):
         text = bytes(rng.choice(b"abc"[:rng.randint(1, 3)]) for _ in range(rng.randrange(40)))
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_texts_without_an_id_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_TEXTS", 20)
+    texts = spark.createDataFrame([(-1, f"text {i}".encode()) for i in range(200)], "doc long, text binary")
+    chunks = Counter(r.row >> 24 for r in repeats.text_pieces(texts, repeats.ByteUnits(50)).collect())
+    assert chunks.total() == 200 and max(chunks.values()) < 60
