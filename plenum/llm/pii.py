@@ -32,14 +32,13 @@ _SECRET = re.compile(r"(?<![A-Za-z0-9])(?=[A-Fa-f]*[0-9])[A-Fa-f0-9]{32,128}(?![
 _ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _DIGIT = re.compile(r"[0-9]")
 
-#: Characters of an IBAN by country, without spaces, and the fewest that any has.
+#: Characters of an IBAN by country, without spaces.
 IBAN_CHARS = {country: n for n, countries in {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
     22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
     25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
     29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
 }.items() for country in countries.split()}
-LEAST_IBAN_CHARS = 15
 
 #: Words that make a nearby span of the kind likelier.
 CONTEXT = {
@@ -84,15 +83,13 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 def _iban_end(run: str) -> int:
     """Where the IBAN ends that ``run`` begins with, 0 if there is none.
 
-    Words in capitals or numbers may follow it, so it can end at any space:
-    where its country's length is reached, or else as late as the checksum allows.
+    Words in capitals or numbers may follow it, so it ends where its country's
+    length is reached, at a space or the end of the run. One try each keeps
+    numbers that only look like one from passing by chance.
     """
-    ends = {i: i - run.count(" ", 0, i) for i in range(len(run), 0, -1) if run[i:i + 1] in ("", " ")}
-    usual = IBAN_CHARS.get(run[:2])
-    for end in sorted(ends, key=lambda i: ends[i] != usual):
-        if ends[end] >= LEAST_IBAN_CHARS and mod_97(run[:end].replace(" ", "")):
-            return end
-    return 0
+    chars = IBAN_CHARS.get(run[:2], 0)
+    end = next((i for i in range(chars, len(run) + 1) if i - run.count(" ", 0, i) == chars), 0)
+    return end if end and run[end:end + 1] in ("", " ") and mod_97(run[:end].replace(" ", "")) else 0
 
 
 def _ibans(text: str) -> Iterator[tuple[int, int]]:
@@ -115,7 +112,7 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     if not _DIGIT.search(text):
         return
     for m in _IP.finditer(text):
-        if "." in m[0] and all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        if "." in m[0] and all(len(x) <= 3 and int(x or 0) <= 255 for x in (x.lstrip("0") for x in m[0].split("."))):
             yield "ip", *m.span()
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(number := _digits(m[0])) <= 19 and luhn(number):

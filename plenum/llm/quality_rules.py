@@ -82,10 +82,12 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> n
 
     Starts from the view that a vote against a text is rarely wrong. Rules are
     taken to err independently, and none to favour bad texts over good ones,
-    which keeps the two classes apart.
+    which keeps the two classes apart. Without any text to learn from, that view stands.
     """
     good, bad = patterns == 1, patterns == 0
     quality = np.where(bad.any(1), 0.02, 0.98)
+    if not counts.any():
+        return quality
     # Votes on good texts, then on bad ones, that count as seen before: a tenth of the texts, one in a hundred wrong.
     prior_votes = np.array([[[0.099 * counts.sum()], [0.05]], [[0.001 * counts.sum()], [0.05]]])
     for _ in range(rounds):

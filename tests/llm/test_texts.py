@@ -61,6 +61,40 @@ def test_context_on_both_sides():
     assert kinds(f"123-45-6789{far[3:]} id") == ["id_number"] and kinds(f"123-45-6789{far[3:]} idea") == []
 
 
+def test_numbers_that_only_look_like_accounts():
+    """Random digits behind a country code pass one checksum each, about one in 97; unknown countries never do."""
+    rng = random.Random(11)  # made-up numbers
+    number = lambda country: f"{country}{rng.randrange(10**20):020d} " + "".join(rng.choice("ABCDEFGH ") for _ in range(12))
+    found = lambda country: sum(s[0] == "iban" for _ in range(10_000) for s in pii.find_spans(number(country)))
+    assert 50 < found("DE") < 160 and found("QQ") == 0
+
+
+def test_addresses_with_very_many_zeros():
+    text = "0" * 5000 + ".1.1.1"
+    assert pii.find_spans(text) == [("ip", 0, len(text), 0.6)] and pii.find_spans("1" + text) == []
+
+
+def test_cards_and_phones_equal_plain_expressions():
+    rng = random.Random(8)
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def passes(digits):
+        total = 0
+        for i, d in enumerate(reversed(digits)):
+            total += int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d))))
+        return total % 10 == 0
+
+    for alphabet in ("0123456789 -", "01+().- 23", "0000000000018 x"):
+        for _ in range(4000):
+            text = "".join(rng.choice(alphabet) for _ in range(60))  # made-up numbers
+            found = pii.find_spans(text)
+            digits = lambda m: re.sub("[^0-9]", "", m[0])
+            cards = [m.span() for m in card.finditer(text) if 16 <= len(digits(m)) <= 19 and passes(digits(m))]
+            assert [s[1:3] for s in found if s[0] == "card"] == cards, text
+            phones = [m.span() for m in phone.finditer(text) if 8 <= len(digits(m)) <= 15]
+            assert [s[1:3] for s in found if s[0] == "phone"] == phones, text
+
+
 def test_personal_data_on_odd_rows(spark):
     frame = spark.createDataFrame([(1, None, "", 0, ""), (2, "é x@y.zz", "", 0, "")], TEXTS)
     rows = pii.span_digests(frame).collect()
@@ -94,6 +128,8 @@ def test_quality_rules_on_odd_rows(spark):
     kept = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, TEXTS)).collect()}
     assert [i for i, k in sorted(kept.items()) if k] == list(range(80)) and len(kept) == 91
     assert quality_rules.judged(spark.createDataFrame([], TEXTS)).count() == 0
+    failing = quality_rules.judged(spark.createDataFrame([(1, "few words", "", 0, ""), (2, None, "", 0, "")], TEXTS)).collect()
+    assert [(r.kept, r.quality) for r in failing] == [(False, 0.02)] * 2
 
 
 def test_passages_with_replaced_words(spark):
