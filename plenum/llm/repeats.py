@@ -26,10 +26,14 @@ from pyspark.sql import functions as F
 from plenum.llm.frames import keep, slices
 from plenum.llm.words import PLAIN, mix, word_hashes
 
-#: Texts per chunk and bytes of text that are hashed at once.
-CHUNK_TEXTS, SLICE_BYTES = 1024, 250_000
-#: Bytes of distinct pieces under one key from which equal windows are found by grouping them one by one.
+#: Bytes and texts of a chunk, about, and bytes of text that are hashed at once.
+CHUNK_BYTES, CHUNK_TEXTS, SLICE_BYTES = 3_000_000, 50_000, 250_000
+#: Bytes of distinct pieces under one key from which they are split by further grams, so that an index holds them.
 MOST_KEY_BYTES = 3_000_000
+#: Number of further grams that windows of one part then share.
+FURTHER_GRAMS = 6
+
+SPANS = "array<struct<start: long, end: long>>"
 
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -116,14 +120,19 @@ def picked_grams(symbols: np.ndarray, gram: int, window: int) -> tuple[np.ndarra
     """Smallest gram hash inside each window of ``symbols``, and the hash of each window's first gram."""
     if len(symbols) < window:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
-    single = hashes = gram_hashes(symbols, gram)
-    size, places = 1, window - gram + 1
+    single = gram_hashes(symbols, gram)
+    least = least_of_next(single, window - gram + 1)
+    return least, single[:len(least)]
+
+
+def least_of_next(hashes: np.ndarray, places: int) -> np.ndarray:
+    """Smallest of the next ``places`` hashes from each place on."""
+    size = 1
     while 2 * size <= places:
         hashes = np.minimum(hashes[:-size], hashes[size:])
         size *= 2
     rest = places - size
-    least = np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes
-    return least, single[:len(least)]
+    return np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes
 
 
 class Windows:
@@ -172,10 +181,11 @@ def _texts(chunk: pd.DataFrame, units) -> tuple[pd.DataFrame, list[bytes], Itera
 def text_pieces(documents: DataFrame, units) -> DataFrame:
     """One row per text: ``row``, ``doc``, ``n_units``, ``digest``, ``text`` and ``pieces``.
 
-    ``pieces`` lists unit, byte, size and key of each stretch of text whose
-    windows may occur elsewhere. Texts without any keep no ``text``.
+    ``pieces`` lists unit, byte, sizes in bytes and units, and key of each stretch of
+    text whose windows may occur elsewhere. Texts without any keep no ``text``.
     """
-    chunks = -(-documents.count() // CHUNK_TEXTS) or 1
+    n_texts, n_bytes = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    chunks = max(1, -(-n_texts // CHUNK_TEXTS), -(-n_bytes // CHUNK_BYTES))
     width = -(-(1 << 48) // chunks)
     # By the text too: many texts may lack an id or share one.
     documents = documents.withColumn("chunk", F.pmod(F.xxhash64("doc", "text"), F.lit(chunks)))
@@ -246,25 +256,27 @@ def text_pieces(documents: DataFrame, units) -> DataFrame:
                 for begin in range(start, stop, units.most_windows):
                     end = min(begin + units.most_windows, stop) + units.window - 2  # last unit of the piece
                     byte = int(w.starts[begin])
-                    found[part.start + i].append((begin - int(w.first[i]), byte - int(offsets[i]), int(w.ends[end]) - byte, k))
-        lists = [list(map(list, zip(*x, strict=True))) or [[]] * 4 for x in found]
+                    found[part.start + i].append((begin - int(w.first[i]), byte - int(offsets[i]), int(w.ends[end]) - byte, k,
+                                                  end - begin + 1))
+        lists = [list(map(list, zip(*x, strict=True))) or [[]] * 5 for x in found]
         return pd.DataFrame({
             "row": (int(rows["chunk"].iloc[0]) << 24) + np.arange(len(rows)), "doc": rows["doc"],
             "n_units": [units.count(t) for t in texts], "digest": [hashlib.sha256(t).hexdigest() for t in texts],
             "text": [t if x else None for t, x in zip(texts, found, strict=True)],
-            **{name: [x[i] for x in lists] for i, name in enumerate(("units", "bytes", "sizes", "keys"))}})
+            **{name: [x[i] for x in lists] for i, name in enumerate(("units", "bytes", "sizes", "keys", "lengths"))}})
 
-    names = ["row", "doc", "n_units", "digest", "text", "units", "bytes", "sizes", "keys"]
+    names = ["row", "doc", "n_units", "digest", "text", "units", "bytes", "sizes", "keys", "lengths"]
     packed = documents.groupBy("chunk").applyInPandas(grams, "bucket long, chunk long, grams binary, routes binary")
     several = packed.groupBy("bucket").applyInPandas(repeated_grams, "chunk long, grams binary, keys binary")
     found = documents.groupBy("chunk").cogroup(several.groupBy("chunk")).applyInPandas(
         pieces, "row long, doc long, n_units long, digest string, text binary, "
-                "units array<long>, bytes array<int>, sizes array<int>, keys array<long>")
+                "units array<long>, bytes array<int>, sizes array<int>, keys array<long>, lengths array<long>")
     return keep(found, "pieces")
 
 
-def earliest(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray, units, index: Callable) -> dict[str, np.ndarray]:
-    """Runs of windows of each piece with the text and unit where they occurred first.
+def repeated_spans(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray, units,
+                   index: Callable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Disjoint spans (piece, start, end) of windows that another place, earlier than the piece's own, holds too.
 
     ``index`` gets the pieces and returns the windows that have an equal,
     grouped by equality: piece, offset and whether a group begins. It may
@@ -274,25 +286,28 @@ def earliest(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray, units,
     begin = np.cumsum(sizes) - sizes
     piece = np.repeat(np.arange(len(pieces)), sizes)
     offset = np.arange(len(piece)) - begin[piece]
-    names, rank = np.unique(docs, return_inverse=True)
-    first = (rank[piece].astype(np.int64) << 40) | (units_at[piece] + offset)
+    rank = np.unique(docs, return_inverse=True)[1].astype(np.int64)
+    own = (rank[piece] << 40) | (units_at[piece] + offset)
+    first = own.copy()
     member, place, new = index(pieces, units.window)
     place = begin[member] + place
     at = np.flatnonzero(new)
     if len(at):
         first[place] = np.repeat(np.minimum.reduceat(first[place], at), np.diff(np.append(at, len(place))))
-    doc, unit = first >> 40, first & ((1 << 40) - 1)
-    new = np.ones(len(piece), bool)
-    new[1:] = (piece[1:] != piece[:-1]) | (doc[1:] != doc[:-1])
-    if units.same_text:
-        new[1:] |= unit[1:] != unit[:-1] + 1
+    at = np.flatnonzero(first < own if units.same_text else first >> 40 < own >> 40)
+    piece, offset = piece[at], offset[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (piece[1:] != piece[:-1]) | (offset[1:] > offset[:-1] + units.window)
     at = np.flatnonzero(new)
-    return {"piece": piece[at], "from_": offset[at], "n": np.diff(np.append(at, len(piece))),
-            "first_doc": names[doc[at]], "first_unit": unit[at]}
+    return piece[at], offset[at], offset[np.append(at[1:], len(piece)) - 1] + units.window if len(at) else at
+
 
+def first_copies(pieces: DataFrame, units, index: Callable) -> DataFrame:
+    """What is cut from the first copy of each distinct piece (id, key, text, once, doc, unit, shift).
 
-def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
-    """Where the windows of each distinct piece (id, key, text, once, doc, unit) occurred first: runs by piece id."""
+    Returns id, doc, unit and ``cuts``, disjoint spans within the piece.
+    Pieces that occur once and lose nothing are left out.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
         for batch in batches:
@@ -307,32 +322,34 @@ def first_places(pieces: DataFrame, units, index: Callable) -> DataFrame:
 
     def indexed(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts, ignore_index=True)
-        found = earliest(rows["text"].tolist(), rows["doc"].to_numpy(), rows["unit"].to_numpy(), units, index)
-        own = rows.iloc[found.pop("piece")].reset_index(drop=True)
-        places = pd.DataFrame({"id": own["id"], **found})
-        # Nothing is cut from a piece that occurs once where its windows occur for the first time.
-        return places[~(own["once"] & (places["first_doc"] == own["doc"])
-                        & (places["first_unit"] == own["unit"] + places["from_"]))]
+        shift = rows["shift"].to_numpy()
+        spans = repeated_spans(rows["text"].tolist(), rows["doc"].to_numpy(), rows["unit"].to_numpy() + shift, units, index)
+        cuts: list[list[dict]] = [[] for _ in shift]
+        for piece, start, end in zip(*(x.tolist() for x in spans), strict=True):
+            cuts[piece].append({"start": start + int(shift[piece]), "end": end + int(shift[piece])})
+        return rows[["id", "doc", "unit"]].assign(cuts=cuts)[~rows["once"] | np.array([len(c) > 0 for c in cuts])]
 
-    return pieces.repartition("key").sortWithinPartitions("key").mapInPandas(
-        run, "id binary, from_ long, n long, first_doc long, first_unit long")
+    return pieces.repartition("key").sortWithinPartitions("key").mapInPandas(run, f"id binary, doc long, unit long, cuts {SPANS}")
 
 
-def _places_one_by_one(pieces: DataFrame, units) -> DataFrame:
-    """The same for pieces under keys that are too large for one task: every window is a row, grouped by its text."""
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def split_further(pieces: DataFrame, units) -> DataFrame:
+    """Parts of distinct pieces under large keys. Equal windows get equal keys again, by further grams that they share."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, text, doc, unit in batch[["id", "text", "doc", "unit"]].itertuples(index=False):
-                _, starts, ends, first = units.symbols([text])
-                n = int(first[1]) - int(not units.same_text) - units.window + 1
-                yield pd.DataFrame({"id": name, "from_": np.arange(n), "doc": doc, "unit": unit + np.arange(n),
-                                    "window": [text[starts[i]:ends[i + units.window - 1]] for i in range(n)]})
-
-    rows = pieces.mapInPandas(windows, "id binary, from_ long, doc long, unit long, window binary")
-    rows = rows.withColumn("window", F.sha2("window", 256))
-    first = rows.groupBy("window").agg(F.min(F.struct("doc", "unit")).alias("first"))
-    return rows.join(first, "window").select("id", "from_", F.lit(1).cast("long").alias("n"),
-                                             F.col("first.doc").alias("first_doc"), F.col("first.unit").alias("first_unit"))
+            for piece in batch.to_dict("records"):
+                text = piece["text"]
+                symbols, starts, ends, first = units.symbols([text])
+                symbols = symbols[:int(first[1]) - int(not units.same_text)]
+                grams, key = gram_hashes(symbols, units.gram), np.uint64(0)
+                for i in range(FURTHER_GRAMS):
+                    key = mix(key + least_of_next(mix(grams + np.uint64(i + 1)), units.window - units.gram + 1))
+                at = _first_of_groups(key)
+                last = np.append(at[1:], len(key)) + units.window - 2
+                yield pd.DataFrame({**{c: [piece[c]] * len(at) for c in ("id", "once", "doc", "unit")}, "shift": at,
+                                    "key": (key[at] >> np.uint64(1)).astype(np.int64),
+                                    "text": [text[a:b] for a, b in zip(starts[at], ends[last], strict=True)]})
+
+    return pieces.mapInPandas(run, "id binary, once boolean, doc long, unit long, shift long, key long, text binary")
 
 
 def without_repeats(documents: DataFrame, units, index: Callable, id_col: str = "doc_id",
@@ -350,26 +367,33 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     documents = documents.select(F.coalesce(F.col(id_col).cast("long"), least).alias("doc"),
                                  F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     texts = text_pieces(documents, units)
-    fields = F.explode(F.arrays_zip("units", "bytes", "sizes", "keys")).alias("p")
+    fields = F.explode(F.arrays_zip("units", "bytes", "sizes", "keys", "lengths")).alias("p")
     pieces = texts.where("text IS NOT NULL").select("row", "doc", "text", fields).select(
-        "row", "doc", F.col("p.units").alias("unit"), F.col("p.keys").alias("key"),
+        "row", "doc", F.col("p.units").alias("unit"), F.col("p.keys").alias("key"), F.col("p.lengths").alias("n"),
         F.substring("text", F.col("p.bytes") + 1, F.col("p.sizes")).alias("text"))
     name = F.unhex(F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text"))).alias("id")
     distinct = keep(pieces.groupBy("key", "text").agg(
         (F.count("*") == 1).alias("once"), F.min(F.struct("doc", "unit")).alias("first")).select(
-        name, "key", "text", "once", "first.*"), "distinct-pieces")
-    large = distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(F.col("n") > MOST_KEY_BYTES)
-    large = F.broadcast(large.select("key"))  # at most one key per MOST_KEY_BYTES of distinct pieces
-    places = first_places(distinct.join(large, "key", "left_anti"), units, index).unionByName(
-        _places_one_by_one(distinct.join(large, "key", "left_semi"), units))
-
-    own = F.col("unit") + F.col("from_")
-    earlier = F.col("first_doc") < F.col("doc")
+        name, "key", "text", "once", "first.*", F.lit(0).cast("long").alias("shift")), "distinct-pieces")
+    large = keep(distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(
+        F.col("n") > MOST_KEY_BYTES).select("key"), "large-keys")
+    if large.isEmpty():
+        firsts = first_copies(distinct, units, index)
+    else:
+        parts = distinct.join(large, "key", "left_anti").unionByName(
+            split_further(distinct.join(large, "key", "left_semi"), units))
+        firsts = first_copies(parts, units, index).groupBy("id").agg(
+            F.first("doc").alias("doc"), F.first("unit").alias("unit"), F.flatten(F.collect_list("cuts")).alias("cuts"))
+
+    # A later copy is cut whole, as the first one holds all its windows; the first copy loses what lies elsewhere before it.
+    firsts = firsts.select("id", F.col("doc").alias("first_doc"), F.col("unit").alias("first_unit"), "cuts")
+    later = F.col("doc") > F.col("first_doc")
     if units.same_text:
-        earlier |= (F.col("first_doc") == F.col("doc")) & (F.col("first_unit") < own)
-    span = F.struct(own.alias("start"), (own + F.col("n") + units.window - 1).alias("end"))
-    cuts = keep(pieces.select(name, "row", "doc", "unit").join(places, "id").where(earlier).groupBy("row").agg(
-        F.sort_array(F.collect_list(span)).alias("cuts")), "cuts")
+        later |= (F.col("doc") == F.col("first_doc")) & (F.col("unit") > F.col("first_unit"))
+    own = F.when(later, F.array(F.struct(F.col("unit").alias("start"), (F.col("unit") + F.col("n")).alias("end")))).otherwise(
+        F.transform("cuts", lambda s: F.struct((s["start"] + F.col("unit")).alias("start"), (s["end"] + F.col("unit")).alias("end"))))
+    cuts = pieces.select(name, "row", "doc", "unit", "n").join(firsts, "id").select("row", own.alias("cuts")).where(F.size("cuts") > 0)
+    cuts = keep(cuts.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts")), "cuts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -385,11 +409,10 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
                 kept.append(units.cut(text, spans))
             yield pd.DataFrame({"doc": batch["doc"], "n_units": batch["n_units"], "removed": removed, "kept_text": kept})
 
-    removed = "removed array<struct<start: long, end: long>>"
     changed = texts.join(cuts, "row").select("doc", "n_units", "text", "cuts").mapInPandas(
-        cut, f"doc long, n_units long, {removed}, kept_text binary").withColumn("kept_sha256", F.sha2("kept_text", 256))
+        cut, f"doc long, n_units long, removed {SPANS}, kept_text binary").withColumn("kept_sha256", F.sha2("kept_text", 256))
     same = texts.join(cuts, "row", "left_anti").select(
-        "doc", "n_units", F.array().cast(removed.split(" ", 1)[1]).alias("removed"),
+        "doc", "n_units", F.array().cast(SPANS).alias("removed"),
         F.lit(None).cast("binary").alias("kept_text"), F.col("digest").alias("kept_sha256"))
     return changed.unionByName(same).withColumn("doc", F.nullif("doc", least).cast(id_type)).withColumnRenamed("doc", id_col)
 

@@ -82,3 +82,14 @@ def test_texts_without_an_id_are_spread(spark, monkeypatch):
     texts = spark.createDataFrame([(-1, f"text {i}".encode()) for i in range(200)], "doc long, text binary")
     chunks = Counter(r.row >> 24 for r in repeats.text_pieces(texts, repeats.ByteUnits(50)).collect())
     assert chunks.total() == 200 and max(chunks.values()) < 60
+
+
+def test_copies_meet_their_first_one_only(spark):
+    """Each distinct piece has one row to meet, however many copies and excerpts of it there are."""
+    rng = random.Random(2)
+    passage = bytes(rng.choice(b"abcdefgh") for _ in range(400))
+    texts = [passage[rng.randrange(100):][:rng.randrange(60, 300)] for _ in range(200)]
+    rows = [(bytes([i]), 1, text, i % 2 == 0, i, 0, 0) for i, text in enumerate(texts)]
+    pieces = spark.createDataFrame(rows, "id binary, key long, text binary, once boolean, doc long, unit long, shift long")
+    found = repeats.first_copies(pieces, repeats.ByteUnits(50), byte_repeats.equal_windows).collect()
+    assert len(found) == len({r.id for r in found}) <= 200 and all(len(r.cuts) <= 2 for r in found)
