@@ -122,3 +122,17 @@ SELECT src, dst, sum(c) AS contribution FROM (
   SELECT id AS src, id AS dst, 0.0 AS c FROM vertices
 ) GROUP BY src, dst
 """
+
+WIKI_PAGES_SQL = "SELECT pageid, title, links FROM wiki_pages"
+
+PAGE_TRIANGLES_SQL = _GRAPH + """
+, pairs AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst)
+, sizes AS (SELECT a AS id, count(*) AS n FROM pairs GROUP BY a)
+, closed AS (
+  SELECT x.a AS id, count(*) AS t FROM pairs x JOIN pairs y ON x.a = y.a AND x.b < y.b JOIN pairs z ON z.a = x.b AND z.b = y.b
+  GROUP BY x.a
+)
+SELECT v.id, coalesce(n, 0) AS neighbours, coalesce(t, 0) AS triangles,
+       CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM vertices v LEFT JOIN sizes s ON s.id = v.id LEFT JOIN closed c ON c.id = v.id
+"""

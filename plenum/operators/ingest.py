@@ -68,7 +68,8 @@ def typed_tweet_columns(picked: Column, defaults: Mapping[str, object] | None =
 
 
 def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (), counters: tuple[str, ...] = (),
-                         defaults: Mapping[str, object] | None = None, fallback_time: Column | None = None) -> DataFrame:
+                         defaults: Mapping[str, object] | None = None, fallback_time: Column | None = None,
+                         mentions: bool = False) -> DataFrame:
     """Every line with its reject ``reason`` (NULL if accepted) and typed columns.
 
     Columns: file_name, line_no, the ``keep`` columns, reason, value, the
@@ -77,9 +78,10 @@ def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (), counters:
     BIGINT column per name in ``counters`` (NULL unless an integer). Both
     outputs of ingest are filters of this one frame. ``defaults`` and
     ``fallback_time`` (see :func:`typed_tweet_columns`) never change which
-    lines are accepted.
+    lines are accepted. ``mentions`` adds the mentioned handles (see
+    :func:`mentioned_handles`).
     """
-    df = _with_pick(lines, counters)
+    df = _with_pick(lines, (*counters, "mentions") if mentions else counters)
     picked = F.col(_PICKED)
     return df.select(
         "file_name", "line_no", *keep,
@@ -88,6 +90,7 @@ def classify_tweet_lines(lines: DataFrame, keep: tuple[str, ...] = (), counters:
         *typed_tweet_columns(picked, defaults, fallback_time),
         J.is_present(picked["id"]).alias("id_present"),
         *[J.integer_value(picked[c]).alias(c) for c in counters],
+        *[mentioned_handles(picked).alias("mentions")] * mentions,
     )
 
 
@@ -108,6 +111,12 @@ def refused_files(classified: DataFrame) -> DataFrame:
             .where(F.col("first").isNotNull()).select("file_name", "n_lines", "first.*"))
 
 
+def mentioned_handles(picked: Column) -> Column:
+    """The handles that a line mentions. Elements that are not strings are skipped; NULL if mentions are no array."""
+    strings = F.filter(J.variant_value(picked["mentions"], "array<variant>"), lambda v: J.json_type(v) == "STRING")
+    return F.transform(strings, lambda v: J.variant_value(v, "string"))
+
+
 def tweet_mentions(lines: DataFrame) -> DataFrame:
     """Who mentions whom: user_name and mentioned ``handle`` of every accepted line, one row per mention.
 
@@ -115,10 +124,9 @@ def tweet_mentions(lines: DataFrame) -> DataFrame:
     are not strings are skipped; mentions that are no array count as none.
     """
     df, picked = _with_pick(lines, ("mentions",)), F.col(_PICKED)
-    strings = F.filter(J.variant_value(picked["mentions"], "array<variant>"), lambda v: J.json_type(v) == "STRING")
     return (df.where(reject_reason(F.col(_KIND), picked).isNull())
             .select(F.coalesce(J.variant_value(picked["username"], "string"), F.lit(schemas.DEFAULT_USER_NAME)).alias("user_name"),
-                    F.explode_outer(F.transform(strings, lambda v: J.variant_value(v, "string"))).alias("handle")))
+                    F.explode_outer(mentioned_handles(picked)).alias("handle")))
 
 
 def parse_tweets(lines: DataFrame) -> DataFrame:

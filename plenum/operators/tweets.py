@@ -125,6 +125,21 @@ def party_member_directory(tweets: DataFrame) -> DataFrame:
     return stats.select("party", "names", F.size("names").cast("bigint").alias("n_names"), "members")
 
 
+def _spelling(party: str) -> Column:
+    return F.regexp_replace(party, r"(?U)^\s+|\s+$", "")
+
+
+def party_key(party: str) -> Column:
+    """Equal for spellings of a party that differ in outer white space and case only."""
+    return F.lower(_spelling(party))
+
+
+def party_spellings(tweets: DataFrame) -> DataFrame:
+    """``key`` of each party, its most frequent spelling (ties: the smallest) as ``party``, and its tweets."""
+    return tweets.groupBy(party_key("party").alias("key")).agg(
+        F.mode(_spelling("party"), True).alias("party"), F.count(F.lit(1)).alias("tweets"))
+
+
 def party_scoreboard(tweets: DataFrame) -> DataFrame:
     """Activity and reach of each party, with spelling variants merged.
 

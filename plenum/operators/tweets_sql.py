@@ -333,3 +333,63 @@ SELECT local_day, CAST(row_number() OVER (PARTITION BY local_day ORDER BY 7 * n
        tag, n, previous
 FROM weekly WHERE 7 * n > previous QUALIFY pos <= 5
 """
+
+_NEWEST = _TWEETS + f"""
+, newest AS (
+  SELECT * REPLACE (trim(party, E' \\t\\n\\r\\x0b\\x0c') AS party), party AS exact_party, {_COUNTERS} FROM tweets WHERE id_present
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY landed_at DESC, file_name DESC, line_no DESC) = 1
+), names AS (
+  SELECT lower(party) AS key, party AS name FROM (SELECT party, count(*) AS n FROM newest GROUP BY party)
+  QUALIFY row_number() OVER (PARTITION BY lower(party) ORDER BY n DESC, party) = 1
+), mentions AS (
+  SELECT DISTINCT tweet_id, mentioned, created_at, exact_party AS party FROM (
+    SELECT *, unnest(list_transform(list_filter(
+      CASE WHEN json_type(j, '$.mentions') = 'ARRAY' THEN json_extract(j, '$.mentions[*]') END,
+      lambda x: json_type(x) = 'VARCHAR'), lambda x: json_extract_string(x, '$'))) AS mentioned
+    FROM newest WHERE created_at IS NOT NULL)
+), resolved AS (
+  SELECT m.tweet_id, m.mentioned, m.created_at, m.party, f.name AS mentioned_name, f.exact_party AS mentioned_party,
+         f.created_at AS seen_at
+  FROM mentions m LEFT JOIN newest f ON f.user_name = m.mentioned AND f.created_at < m.created_at
+  QUALIFY row_number() OVER (PARTITION BY m.tweet_id, m.mentioned ORDER BY f.created_at DESC NULLS LAST, f.tweet_id DESC) = 1
+)
+"""
+
+RESOLVED_MENTIONS_SQL = _NEWEST + "SELECT * FROM resolved"
+
+PARTY_DIALOGUE_SQL = _NEWEST + r"""
+, named AS (
+  SELECT a.name AS party, b.name AS mentioned_party, mentioned
+  FROM resolved r JOIN names a ON a.key = lower(trim(r.party, E' \t\n\r\x0b\x0c'))
+  LEFT JOIN names b ON b.key = lower(trim(r.mentioned_party, E' \t\n\r\x0b\x0c'))
+)
+SELECT party, mentioned_party, count(*) AS mentions, count(DISTINCT mentioned) AS accounts,
+       count(*) / sum(count(*)) OVER (PARTITION BY party) AS share
+FROM named GROUP BY party, mentioned_party
+"""
+
+HASHTAG_STORMS_SQL = _NEWEST + """
+, uses AS (
+  SELECT tag, user_id, created_at FROM (
+    SELECT user_id, created_at, unnest(list_distinct(hashtags)) AS tag FROM newest WHERE created_at IS NOT NULL)
+), windows AS (
+  SELECT s.tag, s.created_at AS started_at, count(DISTINCT u.user_id) AS accounts, count(*) AS tweets
+  FROM (SELECT DISTINCT tag, created_at FROM uses) s
+  JOIN uses u ON u.tag = s.tag AND u.created_at BETWEEN s.created_at AND s.created_at + INTERVAL 24 HOUR
+  GROUP BY ALL
+)
+SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY tag ORDER BY accounts DESC, started_at) = 1
+"""
+
+TYPICAL_ENGAGEMENT_SQL = _NEWEST + """
+SELECT n.name AS party, count(*) AS tweets, median(replies_count) AS replies, median(retweets_count) AS retweets,
+       median(likes_count) AS likes
+FROM newest t JOIN names n ON n.key = lower(t.party) GROUP BY n.name
+"""
+
+LINES_PER_MONTH_SQL = r"""
+SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS month,
+       row_number() OVER (PARTITION BY strftime(timezone('UTC', landed_at), '%Y-%m') ORDER BY landed_at, file_name, line_no) AS line_no,
+       value
+FROM tweet_lines
+"""

@@ -15,6 +15,7 @@ from plenum.operators import graph as G
 from plenum.operators.distances import link_distances
 from plenum.operators.ingest import tweet_mentions
 from plenum.operators.pagerank import run_pagerank, trace_frame
+from plenum.operators.triangles import page_triangles as count_triangles
 from plenum.sources.tables import load_table, table_path
 
 # PageRank settings of the jobs: teleport probability, L1 stop threshold and
@@ -173,3 +174,9 @@ def rank_mentioned_accounts(spark: SparkSession, folder: str) -> DataFrame:
     by = edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     return ranks.join(by, "id", "left").select(F.col("id").alias("user_name"), "rank",
                                                F.coalesce("n", F.lit(0)).alias("mentioned_by"))
+
+
+def page_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the pages around each page are linked among themselves."""
+    vertices, edges = _graph(spark, folder)
+    return count_triangles(vertices, edges, workdir.new_run_dir(spark, "page_triangles"))

@@ -17,8 +17,11 @@ from pyspark.sql import types as T
 
 from plenum import schemas, workdir
 from plenum.functions.jsonline import COUNTER_KEYS
+from plenum.functions.timefmt import utc_day
 from plenum.operators import ingest
+from plenum.sources.json_files import JSON_OPTIONS, load_json_lines, write_json_lines
 from plenum.sources.tables import load_table, table_path
+from plenum.sources.text_files import read_numbered_lines, write_one_file_per_group
 
 
 def _default_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -180,11 +183,11 @@ MERGED_COLUMNS = ["tweet_id", "created_at", "user_id", "user_name", "name", "tex
 _ORDER_FIELDS = ("landed_at", "file_name", "line_no")
 
 
-def tweet_versions(lines: DataFrame) -> DataFrame:
-    """Accepted tweets with their landing time and counters, ids given explicitly only."""
-    classified = ingest.classify_tweet_lines(lines, keep=("landed_at",), counters=COUNTER_KEYS)
+def tweet_versions(lines: DataFrame, mentions: bool = False) -> DataFrame:
+    """Accepted tweets with their landing time and counters (and ``mentions``), ids given explicitly only."""
+    classified = ingest.classify_tweet_lines(lines, keep=("landed_at",), counters=COUNTER_KEYS, mentions=mentions)
     return (classified.where(F.col("reason").isNull() & F.col("id_present"))
-            .select("file_name", "line_no", *MERGED_COLUMNS))
+            .select("file_name", "line_no", *MERGED_COLUMNS, *["mentions"] * mentions))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:
@@ -342,24 +345,9 @@ def tweet_history(spark: SparkSession, folder: str, table_dir: str | None = None
 
 # JSON Lines export
 
-EXPORT_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC",
-                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def export_json_lines(tweets: DataFrame, out_dir: str) -> None:
-    """Write tweets as JSON Lines text files into a new folder, nulls kept as JSON null.
-
-    created_at is written in UTC with an explicit offset and microseconds, so
-    reading the files back under the tweets schema gives the same instants.
-    The folder must not exist yet.
-    """
-    json = F.to_json(F.struct(*schemas.TWEET_COLUMNS), EXPORT_OPTIONS)
-    tweets.select(json.alias("value")).write.mode("errorifexists").text(out_dir)
-
-
 def read_exported(spark: SparkSession, out_dir: str) -> DataFrame:
     """Exported JSON Lines files read back under the tweets schema."""
-    return spark.read.schema(schemas.TWEETS).options(**EXPORT_OPTIONS).json(out_dir)
+    return spark.read.schema(schemas.TWEETS).options(**JSON_OPTIONS).json(out_dir)
 
 
 def export_tweets_json(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -369,8 +357,29 @@ def export_tweets_json(spark: SparkSession, folder: str, out_dir: str | None = N
     checkpoint folder.
     """
     out = out_dir or workdir.new_run_dir(spark, "export_tweets_json")
-    export_json_lines(ingest.parse_tweets(load_table(spark, folder, "tweet_lines")), out)
+    write_json_lines(ingest.parse_tweets(load_table(spark, folder, "tweet_lines")), out)
     written = spark.read.text(out)
     return written.select(F.get_json_object("value", "$.file_name").alias("file_name"),
                           F.get_json_object("value", "$.line_no").cast("bigint").alias("line_no"),
                           F.col("value").alias("json"))
+
+
+# Compact text files and dumps
+
+def compact_tweet_files(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the landed lines into one text file per UTC landing month; return their lines, numbered as read back.
+
+    Columns: month, line_no and value. Lines are in landing order.
+    """
+    out = out_dir or workdir.new_run_dir(spark, "compact_tweet_files")
+    month = F.substring(utc_day(F.col("landed_at")), 1, 7)
+    write_one_file_per_group(load_table(spark, folder, "tweet_lines"), month, list(_ORDER_FIELDS), f"{out}/months")
+    lines = read_numbered_lines(spark, f"{out}/months", f"{out}/numbering")
+    return lines.select(F.regexp_extract("file_name", r"group=(\d{4}-\d{2})/", 1).alias("month"), "line_no", "value")
+
+
+def reload_wiki_dump(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wiki's pages as a JSON Lines dump and load it under the page schema."""
+    out = out_dir or workdir.new_run_dir(spark, "reload_wiki_dump")
+    write_json_lines(load_table(spark, folder, "wiki_pages"), f"{out}/dump")
+    return load_json_lines(spark, f"{out}/dump", schemas.WIKI_PAGES)

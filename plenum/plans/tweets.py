@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plenum import workdir
 from plenum.functions.timefmt import DEFAULT_TZ
-from plenum.operators import ingest
+from plenum.operators import activity, ingest, mentions
 from plenum.operators import tweets as T
 from plenum.plans.ingest_jobs import newest_versions, tweet_versions
 from plenum.sources import lines as L
@@ -243,3 +243,40 @@ def party_scoreboard(spark: SparkSession, folder: str) -> DataFrame:
 def trending_hashtags(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Per local day, the k tags whose use rose most above their average of the week before."""
     return T.trending_hashtags(T.hashtag_daily_trend(parsed_tweets(spark, folder)), k)
+
+
+def newest_tweets(spark: SparkSession, folder: str, job: str, with_mentions: bool = False) -> DataFrame:
+    """One row per tweet with its newest counters, written once, as several steps of ``job`` read it."""
+    path = f"{workdir.new_run_dir(spark, job)}/tweets"
+    newest = newest_versions(tweet_versions(landed_lines(spark, folder), with_mentions))
+    newest.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(newest.schema).parquet(path)
+
+
+def resolve_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mention with the display name and party that the mentioned account used at that time."""
+    return mentions.resolve_mentions(newest_tweets(spark, folder, "resolve_mentions", True))
+
+
+def party_dialogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parties talk to which, by the party that the mentioned account had at the time."""
+    tweets = newest_tweets(spark, folder, "party_dialogue", True)
+    return mentions.party_dialogue(mentions.resolve_mentions(tweets), tweets)
+
+
+def hashtag_storms(spark: SparkSession, folder: str) -> DataFrame:
+    """For every tag, the 24 hours in which the most different accounts used it."""
+    return activity.hashtag_storms(newest_versions(tweet_versions(landed_lines(spark, folder))))
+
+
+def typical_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    """Median response to the tweets of each party, which a few viral tweets don't move."""
+    return activity.typical_engagement(newest_tweets(spark, folder, "typical_engagement"))
+
+
+def party_reach(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store a summary per party and day, then tell tweets and active members per month and party from these alone."""
+    path = f"{out_dir or workdir.new_run_dir(spark, 'party_reach')}/daily"
+    activity.daily_reach(parsed_tweets(spark, folder)).write.mode("errorifexists").parquet(path)
+    days = spark.read.parquet(path).withColumn("month", F.substring("local_day", 1, 7))
+    return activity.reach(days, "month", "party")

@@ -50,6 +50,13 @@ CASES = {
     "tweet_history": (J.tweet_history, tweets_sql.TWEET_HISTORY_SQL),
     "ingest_tweets_strict": (J.ingest_tweets_strict, tweets_sql.TWEETS_OF_SOUND_FILES_SQL),
     "ingest_tweets_own_defaults": (J.ingest_tweets_own_defaults, tweets_sql.TWEETS_OWN_DEFAULTS_SQL),
+    "resolve_mentions": (T.resolve_mentions, tweets_sql.RESOLVED_MENTIONS_SQL),
+    "party_dialogue": (T.party_dialogue, tweets_sql.PARTY_DIALOGUE_SQL),
+    "hashtag_storms": (T.hashtag_storms, tweets_sql.HASHTAG_STORMS_SQL),
+    "typical_engagement": (T.typical_engagement, tweets_sql.TYPICAL_ENGAGEMENT_SQL),
+    "compact_tweet_files": (J.compact_tweet_files, tweets_sql.LINES_PER_MONTH_SQL),
+    "reload_wiki_dump": (J.reload_wiki_dump, graph_sql.WIKI_PAGES_SQL),
+    "page_triangles": (G.page_triangles, graph_sql.PAGE_TRIANGLES_SQL),
     "extract_links": (G.extract_links, graph_sql.EXTRACT_LINKS_SQL),
     "initial_ranks": (G.initial_ranks, graph_sql.INITIAL_RANKS_SQL),
     "update_ranks": (G.update_ranks, graph_sql.UPDATE_RANKS_SQL),
