@@ -98,7 +98,7 @@ def _write_observed(df: DataFrame, path: str, i: int) -> IterationStats:
     return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
 
 
-def _prepare(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> tuple[str, int, int]:
+def prepare_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, state_dir: str) -> tuple[str, int, int]:
     """Numbered vertices and id-mapped edges, written once; (folder, vertices, dangling).
 
     The graph goes to a fresh folder marked ready only after both tables are
@@ -150,7 +150,7 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
         raise ValueError("teleport probability t must lie in [0, 1]")
     if delta <= 0:
         raise ValueError("delta must be positive")
-    graph_dir, n, n_dangling = _prepare(spark, vertices, edges, state_dir)
+    graph_dir, n, n_dangling = prepare_graph(spark, vertices, edges, state_dir)
     if n == 0:
         return spark.createDataFrame([], "id string, rank double"), []
 

@@ -15,6 +15,7 @@ from plenum.operators import graph as G
 from plenum.operators.distances import link_distances
 from plenum.operators.ingest import tweet_mentions
 from plenum.operators.pagerank import run_pagerank, trace_frame
+from plenum.operators.rank_refresh import refresh_ranks
 from plenum.operators.triangles import page_triangles as count_triangles
 from plenum.sources.tables import load_table, table_path
 
@@ -180,3 +181,24 @@ def page_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """How closely the pages around each page are linked among themselves."""
     vertices, edges = _graph(spark, folder)
     return count_triangles(vertices, edges, workdir.new_run_dir(spark, "page_triangles"))
+
+
+def refresh_pagerank(pages: DataFrame, state_dir: str, error: float = 1e-4) -> DataFrame:
+    """Bring the ranks stored in ``state_dir`` up to date with ``pages`` and store them for the next time.
+
+    Returns id, rank and previous_rank, the stored rank before (NULL for a new
+    vertex, and for all in the first run, which ranks from nothing). Each rank
+    is within the relative ``error`` of the limit of PageRank.
+    """
+    spark, versions = pages.sparkSession, workdir.Versions(pages.sparkSession, state_dir)
+    before = versions.current()
+    stored = spark.read.parquet(before) if before else None
+    edges, path = G.link_edges(pages), versions.new_path()
+    ranks, _ = refresh_ranks(G.graph_vertices(pages, edges), edges, stored, f"{state_dir}/work/{workdir.attempt_name()}",
+                             TELEPORT, error)
+    ranks.write.mode("errorifexists").parquet(path)
+    versions.commit(path)
+    ranks = spark.read.parquet(path).select("id", "rank")
+    if stored is None:
+        return ranks.withColumn("previous_rank", F.lit(None).cast("double"))
+    return ranks.join(stored.select("id", F.col("rank").alias("previous_rank")), "id", "left")
