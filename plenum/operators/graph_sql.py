@@ -136,3 +136,13 @@ SELECT v.id, coalesce(n, 0) AS neighbours, coalesce(t, 0) AS triangles,
        CASE WHEN n >= 2 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
 FROM vertices v LEFT JOIN sizes s ON s.id = v.id LEFT JOIN closed c ON c.id = v.id
 """
+
+# Ways over any number of links are listed in full, which suits small graphs only.
+STRONGLY_CONNECTED_SQL = _GRAPH.replace("WITH edges", "WITH RECURSIVE edges") + """
+, ways AS (SELECT src AS a, dst AS b FROM edges UNION SELECT w.a, e.dst FROM ways w JOIN edges e ON e.src = w.b)
+, mutual AS (SELECT w.a AS id, w.b AS other FROM ways w JOIN ways x ON x.a = w.b AND x.b = w.a UNION SELECT id, id FROM vertices)
+, parts AS (SELECT id, min(other) AS component, count(*) AS size FROM mutual GROUP BY id)
+, leaving AS (SELECT DISTINCT p.component FROM edges e JOIN parts p ON p.id = e.src JOIN parts q ON q.id = e.dst
+              WHERE p.component <> q.component)
+SELECT id, component, size, component NOT IN (SELECT component FROM leaving) AS is_trap FROM parts
+"""

@@ -322,6 +322,39 @@ def daily_party_activity(tweets: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("members")))
 
 
+def daily_party_statistics(tweets: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Tweets, distinct members and the sums of the counters per local day and party."""
+    timed = with_local_time(tweets.where(F.col("created_at").isNotNull()), tz)
+    return timed.groupBy("local_day", "party").agg(
+        F.count(F.lit(1)).alias("tweets"), F.count_distinct("user_id").alias("members"),
+        *[F.coalesce(F.sum(f"{c}_count"), F.lit(0)).alias(c) for c in ("replies", "retweets", "likes")])
+
+
+# Words
+
+def party_words(tweets: DataFrame, k: int = 20) -> DataFrame:
+    """The k words that set each party's tweets apart from all others: party, pos, word, n and score.
+
+    The score is the log-likelihood ratio of the word's counts in the party and
+    elsewhere. Handles, tags and links don't count as words.
+    """
+    pieces = F.filter(F.split("text", r"(?U)\s+"), lambda p: ~p.rlike("^(@|#|https?://)"))
+    words = F.flatten(F.transform(pieces, lambda p: F.regexp_extract_all(p, F.lit(r"(\p{L}+)"))))
+    counts = tweets.select(party_key("party").alias("key"), F.explode(words).alias("word")).groupBy(
+        "key", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("a"))
+    # Few rows per party and word are left, so the totals of a word and of a party come from small groups.
+    totals = counts.groupBy("key").agg(F.sum("a").alias("c"))
+    totals = totals.withColumn("d", F.sum("c").over(Window.partitionBy()) - F.col("c"))
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    e = (a + b) / (c + d)
+    score = 2 * (a * F.ln(a / (c * e)) + F.when(F.col("b") == 0, 0.0).otherwise(b * F.ln(b / (d * e))))
+    scored = (counts.withColumn("b", F.sum("a").over(Window.partitionBy("word")) - F.col("a")).join(totals, "key")
+              .where(a * d > b * c).withColumn("score", score))
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "word")
+    top = scored.withColumn("pos", F.row_number().over(best).cast("int")).where(F.col("pos") <= k)
+    return top.join(party_spellings(tweets), "key").select("party", "pos", "word", F.col("a").alias("n"), "score")
+
+
 # Estimates
 
 def approx_members_per_party(tweets: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -393,3 +393,38 @@ SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS month,
        value
 FROM tweet_lines
 """
+
+POSTING_SESSIONS_SQL = _TWEETS + """
+, breaks AS (
+  SELECT *, coalesce(created_at > lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at) + INTERVAL 6 HOUR, true) AS b FROM timed
+), numbered AS (
+  SELECT *, sum(CAST(b AS INTEGER)) OVER (PARTITION BY user_id ORDER BY created_at RANGE UNBOUNDED PRECEDING) AS session FROM breaks
+)
+SELECT user_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(DISTINCT tweet_id) AS tweets
+FROM numbered GROUP BY user_id, session
+"""
+
+DAILY_PARTY_STATISTICS_SQL = _NEWEST + """
+SELECT strftime(timezone('Europe/Berlin', created_at), '%Y-%m-%d') AS local_day, exact_party AS party, count(*) AS tweets,
+       count(DISTINCT user_id) AS members, CAST(coalesce(sum(replies_count), 0) AS BIGINT) AS replies,
+       CAST(coalesce(sum(retweets_count), 0) AS BIGINT) AS retweets, CAST(coalesce(sum(likes_count), 0) AS BIGINT) AS likes
+FROM newest WHERE created_at IS NOT NULL GROUP BY ALL
+"""
+
+PARTY_WORDS_SQL = _NEWEST + r"""
+, words AS (
+  SELECT key, lower(unnest(regexp_extract_all(piece, '\p{L}+'))) AS word FROM (
+    SELECT lower(party) AS key, unnest(regexp_split_to_array(text, '[\s\x{85}\x{a0}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{3000}]+')) AS piece
+    FROM newest)
+  WHERE NOT regexp_matches(piece, '^(@|#|https?://)')
+), counts AS (SELECT key, word, count(*) AS a FROM words GROUP BY ALL
+), whole AS (
+  SELECT *, CAST(sum(a) OVER (PARTITION BY word) AS DOUBLE) - a AS b, CAST(sum(a) OVER (PARTITION BY key) AS DOUBLE) AS c,
+         CAST(sum(a) OVER () AS DOUBLE) - sum(a) OVER (PARTITION BY key) AS d FROM counts
+), scored AS (
+  SELECT *, 2 * (a * ln(a / (c * ((a + b) / (c + d)))) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * ((a + b) / (c + d)))) END) AS score
+  FROM whole WHERE a * d > b * c
+)
+SELECT name AS party, CAST(row_number() OVER (PARTITION BY key ORDER BY score DESC, word) AS INTEGER) AS pos, word, a AS n, score
+FROM scored JOIN names USING (key) QUALIFY pos <= 20
+"""

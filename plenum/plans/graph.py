@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plenum import workdir
 from plenum.operators import graph as G
+from plenum.operators.components import strongly_connected
 from plenum.operators.distances import link_distances
 from plenum.operators.ingest import tweet_mentions
 from plenum.operators.pagerank import run_pagerank, trace_frame
@@ -202,3 +203,9 @@ def refresh_pagerank(pages: DataFrame, state_dir: str, error: float = 1e-4) -> D
     if stored is None:
         return ranks.withColumn("previous_rank", F.lit(None).cast("double"))
     return ranks.join(stored.select("id", F.col("rank").alias("previous_rank")), "id", "left")
+
+
+def strongly_connected_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that can all be reached from each other, and those that no link leaves."""
+    vertices, edges = _graph(spark, folder)
+    return strongly_connected(vertices, edges, workdir.new_run_dir(spark, "strongly_connected_pages"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from plenum import schemas, workdir
 from plenum.functions.jsonline import COUNTER_KEYS
 from plenum.functions.timefmt import utc_day
-from plenum.operators import ingest
+from plenum.operators import ingest, tweets
 from plenum.sources.json_files import JSON_OPTIONS, load_json_lines, write_json_lines
 from plenum.sources.tables import load_table, table_path
 from plenum.sources.text_files import read_numbered_lines, write_one_file_per_group
@@ -229,9 +229,12 @@ def _merge_days(spark: SparkSession, table_dir: str, batch: DataFrame, combine:
     (new tweets and a few late re-deliveries), writes them to a new folder and
     commits a new manifest; untouched days keep their folders. A failed merge
     leaves the previous manifest current, and nothing is deleted. ``combine``
-    turns old and new rows together into the rows to store.
+    turns old and new rows together into the rows to store. The batch is
+    written first, so that its lines are parsed once for both steps.
     """
-    versions = workdir.Versions(spark, table_dir)
+    versions, landed = workdir.Versions(spark, table_dir), f"{table_dir}/batches/{workdir.attempt_name()}"
+    batch.write.mode("errorifexists").parquet(landed)
+    batch = spark.read.schema(batch.schema).parquet(landed)
     manifest = _manifest(versions.current())
     day = id_day(F.col("tweet_id"))
     days = [r[0] for r in batch.select(day).distinct().collect()]
@@ -383,3 +386,46 @@ def reload_wiki_dump(spark: SparkSession, folder: str, out_dir: str | None = Non
     out = out_dir or workdir.new_run_dir(spark, "reload_wiki_dump")
     write_json_lines(load_table(spark, folder, "wiki_pages"), f"{out}/dump")
     return load_json_lines(spark, f"{out}/dump", schemas.WIKI_PAGES)
+
+
+# Published statistics
+
+_STATISTICS = ("tweets", "members", "replies", "retweets", "likes")
+
+
+def publish_batch(spark: SparkSession, state_dir: str, batch: DataFrame, label: str) -> str:
+    """Merge a batch of tweet versions and bring the published daily party statistics up to date.
+
+    Rows that the batch created or changed carry ``label`` as changed_in; all
+    others keep theirs, so only the former need to be published again. Merging
+    the same batch again changes nothing. Returns the new table's folder.
+    """
+    merge_batch(spark, f"{state_dir}/tweets", batch)
+    versions = workdir.Versions(spark, f"{state_dir}/statistics")
+    new = tweets.daily_party_statistics(merged_table(spark, f"{state_dir}/tweets"))
+    current, keys, path = versions.current(), ["local_day", "party"], versions.new_path()
+    if current:
+        old = spark.read.parquet(current).select(*keys, F.struct(*_STATISTICS).alias("old"), F.col("changed_in").alias("since"))
+        same = F.col("old").eqNullSafe(F.struct(*_STATISTICS))
+        new = new.join(old, keys, "left").withColumn("changed_in", F.when(same, F.col("since")).otherwise(label)).drop("old", "since")
+    else:
+        new = new.withColumn("changed_in", F.lit(label))
+    new.write.mode("errorifexists").parquet(path)
+    versions.commit(path)
+    return path
+
+
+def publish_party_statistics(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Daily statistics per party, brought up to date after each UTC landing month; returned as after the last one."""
+    state, path = state_dir or workdir.new_run_dir(spark, "publish_party_statistics"), None
+    lines = load_table(spark, folder, "tweet_lines")
+    landed = F.col("landed_at")
+    for label in sorted(r[0] for r in lines.select(F.substring(utc_day(landed), 1, 7)).distinct().collect()):
+        # Plain bounds reach the scan, which then skips the files of other months.
+        begin = F.to_timestamp(F.lit(f"{label}-01T00:00:00Z"))
+        following = int(label[:4]) * 12 + int(label[5:])
+        end = F.to_timestamp(F.lit(f"{following // 12:04d}-{following % 12 + 1:02d}-01T00:00:00Z"))
+        path = publish_batch(spark, state, tweet_versions(lines.where((landed >= begin) & (landed < end))), label)
+    if path is None:
+        return tweets.daily_party_statistics(tweet_versions(lines)).withColumn("changed_in", F.lit(""))
+    return spark.read.parquet(path)

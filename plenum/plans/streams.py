@@ -61,3 +61,8 @@ def stream_members_per_party(spark: SparkSession, folder: str, state_dir: str |
 
 def stream_windowed_party_counts(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
     return _counts(spark, folder, "windowed_party_counts", state_dir)
+
+
+def stream_posting_sessions(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Each account's runs of tweets without a pause of over six hours."""
+    return S.sessions(_counts(spark, folder, "session_parts", state_dir))

@@ -280,3 +280,8 @@ def party_reach(spark: SparkSession, folder: str, out_dir: str | None = None) ->
     activity.daily_reach(parsed_tweets(spark, folder)).write.mode("errorifexists").parquet(path)
     days = spark.read.parquet(path).withColumn("month", F.substring("local_day", 1, 7))
     return activity.reach(days, "month", "party")
+
+
+def party_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The words that set each party's tweets apart from those of all others."""
+    return T.party_words(newest_tweets(spark, folder, "party_words"), k)

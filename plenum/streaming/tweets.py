@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plenum import schemas, workdir
@@ -27,6 +27,9 @@ from plenum.operators import ingest
 
 _BATCH = "batch_id"
 
+#: Hours without a tweet after which an account's posting session is over.
+SESSION_GAP_HOURS = 6
+
 
 def line_stream(spark: SparkSession, path: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -197,11 +200,36 @@ def windowed_party_counts(lines: DataFrame, window: str = "1 hour", lateness: st
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "party", "n"))
 
 
+def session_parts(lines: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """First and last tweet and the tweet ids of each account in every period as long as the gap that ends a session.
+
+    All tweets of one period belong to one session, so late lines change one
+    row, whatever sessions they begin, lengthen or join.
+    """
+    timed = _accepted(lines).where(F.col("created_at").isNotNull())
+    part = F.floor(F.unix_micros("created_at") / F.lit(gap_hours * 3_600_000_000))
+    return timed.groupBy("user_id", part.alias("part")).agg(
+        F.min("created_at").alias("first"), F.max("created_at").alias("last"), F.collect_set("tweet_id").alias("ids"))
+
+
+def sessions(parts: DataFrame, gap_hours: int = SESSION_GAP_HOURS) -> DataFrame:
+    """Posting sessions from rows of :func:`session_parts`: user_id, started_at, ended_at and distinct tweets."""
+    in_order = Window.partitionBy("user_id").orderBy("part")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.coalesce(pause > gap_hours * 3_600_000_000, F.lit(True)).cast("int")
+    numbered = parts.withColumn("begins", begins).withColumn("session", F.sum("begins").over(in_order))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("ids")))).cast("bigint").alias("tweets")).drop("session")
+
+
 COUNTS = {
     "party_counts": (party_counts, "party string, n bigint", ["party"]),
     "daily_counts": (daily_counts, "local_day string, n bigint", ["local_day"]),
     "hashtag_counts": (hashtag_counts, "tag string, n bigint", ["tag"]),
     "member_counts": (member_counts, "party string, members bigint", ["party"]),
+    "session_parts": (session_parts, "user_id bigint, part bigint, first timestamp, last timestamp, ids array<bigint>",
+                      ["user_id", "part"]),
     "windowed_party_counts": (windowed_party_counts,
                               "window_start timestamp, window_end timestamp, party string, n bigint",
                               ["window_start", "window_end", "party"]),

@@ -7,12 +7,15 @@ import random
 
 import numpy as np
 import pytest
+from conftest import lines_frame
 from pyspark.sql import functions as F
 
 from plenum.operators import graph
 from plenum.operators.as_of import with_last_before
+from plenum.operators.components import strongly_connected
 from plenum.operators.rank_refresh import refresh_ranks
 from plenum.plans import graph as G
+from plenum.plans import ingest_jobs as J
 from plenum.plans import tweets as T
 
 
@@ -72,3 +75,29 @@ def test_few_vertices_send_after_a_small_change(spark, tmp_path):
     changed = ring.union(spark.createDataFrame([("5", "300")], ring.schema))
     _, sent = refresh_ranks(vertices(changed), changed, stored, str(tmp_path / "c"))
     assert 0 < sum(sent) < sum(from_nothing) / 20
+
+
+def test_published_rows_carry_the_batch_that_changed_them(spark, tmp_path):
+    # Made-up lines for the test.
+    line = lambda i, day, likes: f'{{"id":{i},"user_id":1,"partei":"P","likes_count":{likes},"created_at":"2021-05-{day} 12:00:00 CEST"}}'
+    batch = lambda landed, *lines: J.tweet_versions(lines_frame(spark, list(lines), landed))
+    state = str(tmp_path / "published")
+    first, second = batch("2021-05-20 00:00:00", line(1, 10, 1), line(2, 11, 1)), batch("2021-06-20 00:00:00", line(2, 11, 5), line(3, 12, 0))
+    for frame, label in ((first, "a"), (second, "b"), (second, "c"), (first, "d")):
+        rows = spark.read.parquet(J.publish_batch(spark, state, frame, label)).orderBy("local_day").collect()
+        found = [(r.local_day[-2:], r.tweets, r.likes, r.changed_in) for r in rows]
+        assert found == ([("10", 1, 1, "a"), ("11", 1, 1, "a")] if label == "a" else
+                         [("10", 1, 1, "a"), ("11", 1, 5, "b"), ("12", 1, 0, "b")])
+
+
+def test_components_of_chains_and_rings(spark, tmp_path):
+    """Two rings joined one way, a chain into the first, a page that links to itself and one without links."""
+    ring = lambda name, n: [(f"{name}{i:02d}", f"{name}{(i + 1) % n:02d}") for i in range(n)]
+    links = ring("m", 9) + ring("b", 5) + [("m03", "b02"), ("self", "self"), ("m01", "m07")] + [(f"c{i}", f"c{i + 1}") for i in range(6)] + [("c6", "m00")]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).union(spark.createDataFrame([("alone",)], "id string")).distinct()
+    found = {r.id: (r.component, r.size, r.is_trap) for r in strongly_connected(vertices, edges, str(tmp_path / "scc")).collect()}
+    expected = {f"m{i:02d}": ("m00", 9, False) for i in range(9)} | {f"b{i:02d}": ("b00", 5, True) for i in range(5)}
+    expected |= {f"c{i}": (f"c{i}", 1, False) for i in range(7)} | {"self": ("self", 1, True), "alone": ("alone", 1, True)}
+    assert found == expected
+    assert strongly_connected(vertices.limit(0), edges.limit(0), str(tmp_path / "none")).count() == 0

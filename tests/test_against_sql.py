@@ -11,6 +11,7 @@ from plenum.operators import graph_sql, keyed_sql, tweets_sql
 from plenum.plans import graph as G
 from plenum.plans import ingest_jobs as J
 from plenum.plans import keyed as K
+from plenum.plans import streams as S
 from plenum.plans import tweets as T
 
 CASES = {
@@ -51,6 +52,7 @@ CASES = {
     "ingest_tweets_strict": (J.ingest_tweets_strict, tweets_sql.TWEETS_OF_SOUND_FILES_SQL),
     "ingest_tweets_own_defaults": (J.ingest_tweets_own_defaults, tweets_sql.TWEETS_OWN_DEFAULTS_SQL),
     "resolve_mentions": (T.resolve_mentions, tweets_sql.RESOLVED_MENTIONS_SQL),
+    "party_words": (T.party_words, tweets_sql.PARTY_WORDS_SQL),
     "party_dialogue": (T.party_dialogue, tweets_sql.PARTY_DIALOGUE_SQL),
     "hashtag_storms": (T.hashtag_storms, tweets_sql.HASHTAG_STORMS_SQL),
     "typical_engagement": (T.typical_engagement, tweets_sql.TYPICAL_ENGAGEMENT_SQL),
@@ -93,3 +95,19 @@ def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
 
 def test_rank_contributions_match_reference_sql(spark, odd):
     assert_same(G.rank_contributions(spark, odd), odd, graph_sql.RANK_CONTRIBUTIONS_SQL)
+
+
+def test_strongly_connected_pages_match_reference_sql(spark, odd):
+    assert_same(G.strongly_connected_pages(spark, odd), odd, graph_sql.STRONGLY_CONNECTED_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_published_statistics_match_reference_sql(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    assert_same(J.publish_party_statistics(spark, folder).drop("changed_in"), folder, tweets_sql.DAILY_PARTY_STATISTICS_SQL)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_posting_sessions_match_reference_sql(spark, data_dir, tmp_path, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    assert_same(S.stream_posting_sessions(spark, folder, str(tmp_path / "state")), folder, tweets_sql.POSTING_SESSIONS_SQL)

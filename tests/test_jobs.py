@@ -169,3 +169,18 @@ def test_strict_json_over_landed_files(spark, tmp_path):
         read_json_files(spark, str(bad)).collect()
     decoded = decode_json_files(spark, str(bad)).orderBy("line_no").collect()
     assert [r["is_object"] for r in decoded] == [True, True]
+
+
+def test_a_merge_parses_its_batch_once(spark, tmp_path):
+    """The days that a batch touches come from the written batch, not from its lines."""
+    parsed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for batch in rows:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    lines = lines_frame(spark, [f'{{"id":{i << 50},"user_id":1}}' for i in range(1, 9)])
+    lines = lines.mapInArrow(count, lines.schema)
+    J.merge_batch(spark, str(tmp_path / "merged"), J.tweet_versions(lines))
+    assert parsed.value == 8 and J.merged_table(spark, str(tmp_path / "merged")).count() == 8

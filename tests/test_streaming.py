@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from conftest import lines_frame
 from oracle_compare import assert_same
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -101,3 +102,18 @@ def test_stream_plans_over_table_folder(spark, data_dir, tmp_path):
     assert_same(counts, folder, tweets_sql.PARTY_COUNTS_SQL)
     tweets = streams.stream_ingest_tweets(spark, folder, str(tmp_path / "ingest"))
     assert_same(tweets, folder, tweets_sql.PARSED_TWEETS_SQL)
+
+
+def test_sessions_are_corrected_by_late_lines_after_a_stop(spark, tmp_path):
+    """A tweet that lands last joins two sessions; repeated lines and newer versions add nothing."""
+    # Made-up lines for the test.
+    line = lambda i, hour: f'{{"id":{i},"user_id":1,"created_at":"2021-05-{10 + hour // 24} {hour % 24:02d}:00:00 CEST"}}'
+    run, landing = S.StreamRun(str(tmp_path / "state")), tmp_path / "in"
+    found = []
+    for n, lines in enumerate([[line(1, 1), line(2, 7), line(3, 16)], [line(2, 7), line(3, 16)], [line(4, 11), line(5, 30)]]):
+        frame = lines_frame(spark, lines).withColumn("file_name", F.lit(f"{n}.jsonl"))
+        frame.coalesce(1).write.mode("append").parquet(str(landing))
+        S.start_counts(S.line_stream(spark, str(landing)), run, "session_parts")
+        rows = S.sessions(S.current_counts(spark, run, "session_parts")).orderBy("started_at").collect()
+        found.append([((r.ended_at - r.started_at).seconds // 3600, r.tweets) for r in rows])
+    assert found == [[(6, 2), (0, 1)], [(6, 2), (0, 1)], [(15, 4), (0, 1)]]
