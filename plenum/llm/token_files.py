@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plenum.llm.bpe import Encoder, word_tokenizer_path
+from plenum.llm.bpe import word_tokenizer_path
 from plenum.llm.frames import keep, load, slices
+from plenum.llm.word_encoder import shared_encoder
 from plenum.workdir import shared_dir
 
 #: Ids of a sequence, and sequences of a batch.
@@ -128,7 +129,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str | N
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
-        encoder, out, found = Encoder(tokenizer_path), None, []
+        encoder, out, found = shared_encoder(tokenizer_path), None, []
         kind = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
         end = np.array([end_id], kind)
         for batch in batches:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from plenum.llm.bpe import Encoder, encode_and_decode, encoding_digests, word_tokenizer_path
 from plenum.llm.token_counts import Counter, count_tokens, piece_model_path
+from plenum.llm.word_encoder import WordEncoder
 
 # Texts made up for the tests: special strings, odd white space, joined and unjoined accents, emoji.
 ODD = ["", " ", "  ", "a", " a ", "a  b", "a \n\n b ", "it's they'RE '' 's", "<|endoftext|>x <|startoftext|>", "<s> </s>",
@@ -30,6 +31,15 @@ def test_long_words_join_exactly(leaf):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_encoded_together_have_the_same_ids():
+    encoder, library = WordEncoder(word_tokenizer_path()), Tokenizer.from_file(word_tokenizer_path())
+    assert encoder.folds
+    texts = ODD + ["A.B., c.. d.,\ne...f İx. Straße, ß.", "µ. ª, ÿ.Ÿ 's. it's, 't.", "x" * 9000 + ". y"]
+    texts += random_texts(200, "aBetin'sÉöß.,  \n", 1) + random_texts(200, "aé.,$'1 \t\xa0", 2) + random_texts(50, "aΣİ., e", 3)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("chunk", [8, 40, 100])
 def test_chunked_counts_are_exact(chunk):
     counter, library = Counter(piece_model_path(), chunk, 3), SentencePieceProcessor(model_file=piece_model_path())
