@@ -332,15 +332,19 @@ def daily_party_statistics(tweets: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
 
 # Words
 
+def text_words(text: str) -> Column:
+    """Runs of letters in a text, without handles, tags and links."""
+    pieces = F.filter(F.split(text, r"(?U)\s+"), lambda p: ~p.rlike("^(@|#|https?://)"))
+    return F.flatten(F.transform(pieces, lambda p: F.regexp_extract_all(p, F.lit(r"(\p{L}+)"))))
+
+
 def party_words(tweets: DataFrame, k: int = 20) -> DataFrame:
     """The k words that set each party's tweets apart from all others: party, pos, word, n and score.
 
     The score is the log-likelihood ratio of the word's counts in the party and
     elsewhere. Handles, tags and links don't count as words.
     """
-    pieces = F.filter(F.split("text", r"(?U)\s+"), lambda p: ~p.rlike("^(@|#|https?://)"))
-    words = F.flatten(F.transform(pieces, lambda p: F.regexp_extract_all(p, F.lit(r"(\p{L}+)"))))
-    counts = tweets.select(party_key("party").alias("key"), F.explode(words).alias("word")).groupBy(
+    counts = tweets.select(party_key("party").alias("key"), F.explode(text_words("text")).alias("word")).groupBy(
         "key", F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("a"))
     # Few rows per party and word are left, so the totals of a word and of a party come from small groups.
     totals = counts.groupBy("key").agg(F.sum("a").alias("c"))

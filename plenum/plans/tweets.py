@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plenum import workdir
 from plenum.functions.timefmt import DEFAULT_TZ
-from plenum.operators import activity, ingest, mentions
+from plenum.operators import activity, ingest, mentions, party_guess
 from plenum.operators import tweets as T
 from plenum.plans.ingest_jobs import newest_versions, tweet_versions
 from plenum.sources import lines as L
@@ -285,3 +285,8 @@ def party_reach(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def party_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The words that set each party's tweets apart from those of all others."""
     return T.party_words(newest_tweets(spark, folder, "party_words"), k)
+
+
+def guess_party(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's party, and the one that it sounds like to a reader of all other accounts."""
+    return party_guess.guess_party(newest_tweets(spark, folder, "guess_party"), workdir.new_run_dir(spark, "guess_party"))
