@@ -9,7 +9,9 @@ overwritten or deleted.
 
 Running counts use Spark's state store with ``update`` output: each batch
 writes the groups whose counts changed, and the current result is the row
-from the newest batch per group. The state is checkpointed with the query, so
+from the newest batch per group. Every so many batches the current result is
+written as a snapshot, so that reading it opens only the newest snapshot and
+the batches behind it, however long the stream has run. The state is checkpointed with the query, so
 a restart continues the counts instead of starting over. No watermark is set
 on the running counts, so late lines always count into their own group.
 """
@@ -26,6 +28,10 @@ from plenum.functions.timefmt import DEFAULT_TZ, local_day
 from plenum.operators import ingest
 
 _BATCH = "batch_id"
+_SNAPSHOT = "snapshot"
+
+#: Micro-batches of a running count from one snapshot of its current result to the next.
+SNAPSHOT_EVERY = 20
 
 #: Hours without a tweet after which an account's posting session is over.
 SESSION_GAP_HOURS = 6
@@ -46,30 +52,39 @@ def line_stream(spark: SparkSession, path: str, glob: str | None = None,
     return reader.parquet(path)
 
 
-def _batch_path(sink: str, batch_id: int) -> str:
-    """A new attempt folder for one micro-batch of a sink."""
-    return f"{sink}/{_BATCH}={batch_id:09d}/{workdir.attempt_name()}"
+def _batch_path(sink: str, batch_id: int, kind: str = _BATCH) -> str:
+    """A new attempt folder for one micro-batch of a sink, or for the snapshot behind it."""
+    return f"{sink}/{kind}={batch_id:09d}/{workdir.attempt_name()}"
+
 
+def _numbers(names: list[str], kind: str) -> list[int]:
+    return sorted(int(n.partition("=")[2]) for n in names if n.startswith(f"{kind}="))
 
-def committed_batches(spark: SparkSession, sink: str) -> list[str]:
-    """One committed attempt folder per micro-batch of a sink.
+
+def committed_batches(spark: SparkSession, sink: str, after: int = -1) -> list[str]:
+    """One committed attempt folder per micro-batch of a sink with a number above ``after``.
 
     A micro-batch replayed after a restart writes a new attempt with the same
     rows, so any committed attempt of a batch stands for it; attempts that did
     not commit are ignored.
     """
-    paths = []
-    for n in workdir.child_names(spark, sink):
-        if n.startswith(f"{_BATCH}="):
-            done = workdir.complete_children(spark, f"{sink}/{n}")
-            if done:
-                paths.append(done[0])
-    return paths
-
-
-def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All rows of a per-batch sink (committed batches only), with their batch id."""
-    paths = committed_batches(spark, sink)
+    numbers = [n for n in _numbers(workdir.child_names(spark, sink), _BATCH) if n > after]
+    attempts = [workdir.complete_children(spark, f"{sink}/{_BATCH}={n:09d}") for n in numbers]
+    return [done[0] for done in attempts if done]
+
+
+def newest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
+    """Number of the last micro-batch that the newest committed snapshot covers, and its folder; (-1, None) without one."""
+    for n in reversed(_numbers(workdir.child_names(spark, sink), _SNAPSHOT)):
+        done = workdir.complete_children(spark, f"{sink}/{_SNAPSHOT}={n:09d}")
+        if done:
+            return n, done[0]
+    return -1, None
+
+
+def read_sink(spark: SparkSession, sink: str, schema, after: int = -1) -> DataFrame:
+    """All rows of a per-batch sink (committed batches above ``after`` only), with their batch id."""
+    paths = committed_batches(spark, sink, after)
     if not paths:
         return spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(None).cast("bigint"))
     return (spark.read.schema(schema).parquet(*paths)
@@ -77,8 +92,11 @@ def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, sink: str, schema, keys: list[str]) -> DataFrame:
-    """Current result of an update-mode sink: per key, the row of the newest batch."""
-    rows = read_sink(spark, sink, schema)
+    """Current result of an update-mode sink: per key, the row of the newest batch, from the newest snapshot on."""
+    covered, snapshot = newest_snapshot(spark, sink)
+    rows = read_sink(spark, sink, schema, covered)
+    if snapshot:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(snapshot).withColumn(_BATCH, F.lit(covered).cast("bigint")))
     values = [c for c in rows.columns if c not in keys and c != _BATCH]
     best = F.max_by(F.struct(*values), F.col(_BATCH)).alias("_v")
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -139,9 +157,13 @@ def _accepted(lines: DataFrame) -> DataFrame:
 
 def _start_update_log(counts: DataFrame, run: StreamRun, name: str, available_now: bool = True):
     sink = run.sink(name)
+    _, schema, keys = COUNTS[name]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("errorifexists").parquet(_batch_path(sink, batch_id))
+        if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            current = read_latest(batch.sparkSession, sink, schema, keys)
+            current.write.mode("errorifexists").parquet(_batch_path(sink, batch_id, _SNAPSHOT))
 
     builder = (counts.writeStream.outputMode("update").foreachBatch(write_batch)
                .option("checkpointLocation", f"{run.checkpoint}/{name}"))

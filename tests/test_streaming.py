@@ -60,6 +60,24 @@ def test_stream_ingest_and_counts_survive_restart(spark, sf001, tmp_path):
     assert_same(S.current_counts(spark, run, "party_counts"), sf001, tweets_sql.PARTY_COUNTS_SQL)
 
 
+def test_counts_are_read_from_the_newest_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 2)
+    landing, run = str(tmp_path / "landing"), S.StreamRun(str(tmp_path / "state"))
+    # Made-up lines for the test: party A tweets in every batch, B and C in one each.
+    for i, parties in enumerate(["AB", "A", "A", "AC", "A"]):
+        lines = [f'{{"id":{10 * i + k},"user_id":1,"partei":"{p}"}}' for k, p in enumerate(parties)]
+        lines_frame(spark, lines).coalesce(1).write.parquet(f"{landing}/part-{i}")
+        S.start_counts(_stream(spark, landing), run, "party_counts")
+        counts = S.current_counts(spark, run, "party_counts")
+        assert {r["party"]: r["n"] for r in counts.collect()} == {
+            p: n for p, n in (("A", i + 1), ("B", 1), ("C", int(i >= 3))) if n}
+    opened = {f.split("/party_counts/")[1].split("/")[0] for f in counts.inputFiles()}
+    assert opened == {"snapshot=000000003", "batch_id=000000004"}
+    # A snapshot that was not committed is passed over.
+    (tmp_path / "state" / "party_counts" / "snapshot=000000004" / "unfinished").mkdir(parents=True)
+    assert S.newest_snapshot(spark, run.sink("party_counts"))[0] == 3
+
+
 def test_windowed_counts_equal_a_batch_query(spark, sf001, tmp_path):
     """Every line that landed in time is counted, however the lines fall into batches."""
     landing = str(tmp_path / "landing")
