@@ -145,15 +145,10 @@ def resume_pagerank(spark: SparkSession, folder: str, state_dir: str | None = No
 
 
 def converged_pagerank(spark: SparkSession, folder: str, error: float = 1e-4) -> DataFrame:
-    """The ranks that PageRank converges to, each within the relative ``error``, to check other ranks against.
-
-    No rank lies below t / N, and the distance to the limit is at most
-    (1 - t) / t times the last step, which gives the step to stop at.
-    """
+    """The ranks that PageRank converges to, each within the relative ``error``, to check other ranks against."""
     vertices, edges = _graph(spark, folder)
-    state = workdir.new_run_dir(spark, "converged_pagerank")
-    step = error * TELEPORT / max(vertices.count(), 1) * TELEPORT / (1 - TELEPORT)
-    return run_pagerank(spark, vertices, edges, state, TELEPORT, step, max_iter=1000)[0]
+    ranks, _ = refresh_ranks(vertices, edges, None, workdir.new_run_dir(spark, "converged_pagerank"), TELEPORT, error)
+    return ranks.select("id", "rank")
 
 
 def page_distances(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
