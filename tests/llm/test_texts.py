@@ -162,6 +162,53 @@ def test_short_items_with_any_allowed_words_replaced():
                 assert hits, out
 
 
+def plain_hits(items: list[list[str]], text: list[str]) -> list[tuple]:
+    """Passages by trying every item at every place, without those within another one."""
+    found = []
+    for i, item in enumerate(items):
+        size = min(13, len(item))
+        for start in range(-len(item), len(text)):
+            same = {k: text[k] == item[k - start] for k in range(max(start, 0), min(start + len(item), len(text)))}
+            good = [k for k in same if k + size - 1 in same and sum(same[j] for j in range(k, k + size)) >= 0.8 * size]
+            if good:
+                low, high = good[0], good[-1] + size
+                found.append((low, -high, -sum(same[k] for k in range(low, high)), i))
+    kept, end = [], 0
+    for low, high, same, i in sorted(found):
+        if -high > end:
+            kept.append((i, low, -high - low, -same))
+            end = -high
+    return kept
+
+
+def test_passages_equal_a_plain_search(monkeypatch):
+    """Items cut from one source share parts; tiny parts of work give the same result."""
+    rng = random.Random(12)
+    source = [f"w{rng.randrange(60)}" for _ in range(300)]
+    cut = lambda n: source[(a := rng.randrange(300 - n)):a + n]
+    change = lambda words: [w if rng.random() > 0.1 else "x" for w in words]
+    items = [change(cut(rng.choice((3, 8, 13, 20, 40)))) for _ in range(40)]
+    texts = [[*change(cut(30)), "y", *change(cut(30)), *change(rng.choice(items))] for _ in range(60)]
+    wanted = [plain_hits(items, t) for t in texts]
+    assert sum(map(len, wanted)) > 100
+    for part in (decontamination.PART, 7):
+        monkeypatch.setattr(decontamination, "PART", part)
+        found = decontamination.Passages([*enumerate(map(" ".join, items))]).hits([" ".join(t).encode() for t in texts])
+        assert [[tuple(h.values()) for h in hits] for hits in found] == wanted
+
+
+def test_an_opening_that_many_items_share(spark):
+    opening = " ".join(f"opening{i}" for i in range(13))
+    items = [(i, f"{opening} " + " ".join(f"w{i}x{j}" for j in range(20))) for i in range(1000)]
+    texts = [f"so {opening} and more", f"a b {items[57][1]} c", "clean", None, f"{items[3][1]} {items[4][1]}"]
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in enumerate(texts)], TEXTS)
+    tests = spark.createDataFrame([*items, (None, "an item without an id")], "item_id long, text string")
+    found = decontamination.contaminated(docs, tests)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (1, 57), (4, 3), (4, 4)]
+    assert {r.item_id: r.n_texts for r in decontamination.contaminated_items(docs, tests).collect()} == dict.fromkeys(range(1000), 3)
+    assert decontamination.contaminated_items(docs.limit(0), tests).count() == 0
+
+
 def test_archives_round_trip(spark):
     long = "<p>é\r\n\r\nx</p>" * 20
     pages = spark.createDataFrame([(5, "http://a b/", long, 1), (3, None, long, 1), (4, "u", "x", 1), (6, "u", "x", 1),
