@@ -36,6 +36,12 @@ from pyspark.sql import functions as F
 from plenum import workdir
 
 
+# Columns of the written tables. Naming them saves a job per read that would look them up in a file.
+_VERTICES = "id string, out_degree bigint, vid bigint"
+_EDGES = "s bigint, d bigint"
+_RANKS = "vid bigint, out_degree bigint, rank double, prev_rank double"
+
+
 @dataclass(frozen=True)
 class IterationStats:
     iteration: int
@@ -82,7 +88,7 @@ def _stat_columns() -> list:
 
 def _stats(spark: SparkSession, path: str, i: int) -> IterationStats:
     """Statistics of a written iteration, recomputed from its table."""
-    row = spark.read.parquet(path).agg(*_stat_columns()).first()
+    row = spark.read.schema(_RANKS).parquet(path).agg(*_stat_columns()).first()
     return IterationStats(i, float(row["distance"]), float(row["mass"]), float(row["dangling"]))
 
 
@@ -111,14 +117,14 @@ def prepare_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, st
     ready = [f"{root}/{n}" for n in workdir.child_names(spark, root) if workdir.exists(spark, f"{root}/{n}/_READY")]
     if ready:
         graph_dir = ready[0]
-        row = spark.read.parquet(f"{graph_dir}/vertices").agg(*counts).first()
+        row = spark.read.schema(_VERTICES).parquet(f"{graph_dir}/vertices").agg(*counts).first()
         return graph_dir, int(row["n"]), int(row["dangling"])
     graph_dir = f"{root}/{workdir.attempt_name()}"
     obs = Observation("pagerank_vertices")
     (vertices.select("id", "out_degree").withColumn("vid", F.monotonically_increasing_id())
      .observe(obs, *counts).write.mode("errorifexists").parquet(f"{graph_dir}/vertices"))
     row = obs.get
-    v = spark.read.parquet(f"{graph_dir}/vertices")
+    v = spark.read.schema(_VERTICES).parquet(f"{graph_dir}/vertices")
     (edges.join(v.select(F.col("id").alias("src"), F.col("vid").alias("s")), "src")
      .join(v.select(F.col("id").alias("dst"), F.col("vid").alias("d")), "dst")
      .select("s", "d")
@@ -161,7 +167,8 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
         return _final(spark, graph_dir, steps, last), trace
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    e = spark.read.parquet(f"{graph_dir}/edges").repartition(parts, "s").sortWithinPartitions("s").persist(StorageLevel.MEMORY_AND_DISK)
+    e = (spark.read.schema(_EDGES).parquet(f"{graph_dir}/edges").repartition(parts, "s").sortWithinPartitions("s")
+         .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         dangling = trace[-1].dangling if trace else n_dangling / n
         i = last
@@ -170,10 +177,10 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
                 raise PageRankDidNotConverge(f"no convergence within {max_iter} iterations")
             i += 1
             if i == 1:
-                prev = (spark.read.parquet(f"{graph_dir}/vertices")
+                prev = (spark.read.schema(_VERTICES).parquet(f"{graph_dir}/vertices")
                         .select("vid", "out_degree", F.lit(1.0 / n).alias("rank")))
             else:
-                prev = spark.read.parquet(_iteration(spark, steps, i - 1)).select("vid", "out_degree", "rank")
+                prev = spark.read.schema(_RANKS).parquet(_iteration(spark, steps, i - 1)).select("vid", "out_degree", "rank")
             # One shuffle of the rank vector by vertex id serves both joins below. Filters stand before it, so
             # that the optimizer adds none to one of the two uses; vertices without links meet no edge anyway.
             prev = prev.where(F.col("vid").isNotNull()).repartition(parts, "vid")
@@ -195,8 +202,8 @@ def run_pagerank(spark: SparkSession, vertices: DataFrame, edges: DataFrame, sta
 
 
 def _final(spark: SparkSession, graph_dir: str, steps: str, i: int) -> DataFrame:
-    v = spark.read.parquet(f"{graph_dir}/vertices")
-    r = spark.read.parquet(_iteration(spark, steps, i))
+    v = spark.read.schema(_VERTICES).parquet(f"{graph_dir}/vertices")
+    r = spark.read.schema(_RANKS).parquet(_iteration(spark, steps, i))
     return v.join(r.select("vid", "rank"), "vid").select("id", "rank")
 
 
