@@ -9,14 +9,17 @@ from plenum.llm.frames import keep
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
-    """Link neighbours of each node to the smallest of them: its larger ones, or it and its smaller ones."""
+    """Link neighbours of each node to the smallest of them: its larger ones, or it and its smaller ones.
+
+    Both sides of the join grow with the graph, so neither is gathered in the driver to be broadcast.
+    """
     if larger:
         edges = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
     if larger:
-        linked = edges.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        linked = edges.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
-        linked = edges.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+        linked = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             least.select("a", F.col("m").alias("b")))
     return linked.where("a > b").distinct()
 

@@ -120,7 +120,7 @@ def links(fingerprints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     sizes = near.groupBy("anchor").count().where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK)
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    cells = near.join(sizes, "anchor").withColumn("blocks", blocks).select("anchor", "fingerprint", own.alias("own"),
+    cells = near.join(sizes.hint("merge"), "anchor").withColumn("blocks", blocks).select("anchor", "fingerprint", own.alias("own"),
                                                                           other.alias("other"))
     cell = F.xxhash64("anchor", F.least("own", "other"), F.greatest("own", "other"))
     cells = cells.select(cell.alias("cell"), "fingerprint")
@@ -133,7 +133,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Texts whose fingerprints differ in at most ``most_bits`` bits are linked;
     ``component_id`` is the smallest id that links lead to. Texts without
-    words, nulls included, share fingerprint zero. Repeated rows stay.
+    words, nulls included, share fingerprint zero. Repeated rows stay. All
+    joins are merge joins: a broadcast table would pass through the driver.
     """
     def make():
         return lambda texts: {"fingerprint": np.array([fingerprint(t, shingle_words) for t in texts],
@@ -142,10 +143,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     marked = keep(map_texts(documents, make, "fingerprint long", id_col, text_col, binary=True), "fingerprints")
     distinct = keep(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     roots = components(links(distinct, most_bits)).withColumnRenamed("node", "fingerprint")
-    groups = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = distinct.join(roots.hint("merge"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select(
+    named = groups.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    return marked.join(named.hint("merge"), "fingerprint").select(
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

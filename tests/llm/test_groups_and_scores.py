@@ -60,6 +60,22 @@ def test_near_duplicates_on_odd_rows(spark):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_no_table_of_near_duplicates_passes_through_the_driver(spark, monkeypatch):
+    plans, keep = [], components.keep
+
+    def spy(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, name)
+
+    monkeypatch.setattr(components, "keep", spy)
+    monkeypatch.setattr(simhash, "keep", spy)
+    frame = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e")], "doc_id long, text string")
+    found = simhash.near_duplicates(frame)
+    assert sorted(r.component_id for r in found.collect()) == [1, 1, 3]
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 3 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_network_on_held_out_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     scores = quality_net.document_quality_scores(spark, folder).where("held_out")
