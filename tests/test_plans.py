@@ -59,6 +59,12 @@ def test_pagerank_iteration_has_no_pairwise_product(spark, data_dir, tmp_path):
         assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_pairwise_contributions_are_not_shuffled(spark, data_dir):
+    """The rows that dangling vertices pay join the summed ones at the very end."""
+    plan = G.rank_contributions(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and plan.count("Join Cross") + plan.count("Join Inner\n") == 1
+
+
 @pytest.mark.parametrize("fn", [T.top_hashtags_per_party, T.peak_hour_per_party, T.party_share,
                                 G.extract_links, K.sum_by_key], ids=lambda f: f.__name__)
 def test_results_do_not_depend_on_partition_count(spark, data_dir, fn):
