@@ -14,6 +14,7 @@ from plenum.operators import graph
 from plenum.operators.as_of import with_last_before
 from plenum.operators.components import strongly_connected
 from plenum.operators.rank_refresh import refresh_ranks
+from plenum.operators.triangles import page_triangles
 from plenum.plans import graph as G
 from plenum.plans import ingest_jobs as J
 from plenum.plans import tweets as T
@@ -77,6 +78,13 @@ def test_few_vertices_send_after_a_small_change(spark, tmp_path):
     assert 0 < sum(sent) < sum(from_nothing) / 20
 
 
+def test_triangles_send_numbers_not_titles(spark, tmp_path):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d")], "src string, dst string")
+    found = page_triangles(graph.graph_vertices(edges.select(F.col("src").alias("title")), edges), edges, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [("a", 2, 1, 1.0), ("b", 2, 1, 1.0), ("c", 3, 1, 1 / 3), ("d", 1, 0, None)]
+    assert {kind for _, kind in spark.read.parquet(str(tmp_path / "links")).dtypes} == {"bigint"}
+
+
 def test_published_rows_carry_the_batch_that_changed_them(spark, tmp_path):
     # Made-up lines for the test.
     line = lambda i, day, likes: f'{{"id":{i},"user_id":1,"partei":"P","likes_count":{likes},"created_at":"2021-05-{day} 12:00:00 CEST"}}'
