@@ -104,7 +104,9 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str, id_col: str = "
     """
     def make():
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark gives a task one core
-        encoder = Encoder(tokenizer_path)
+        from plenum.llm.word_encoder import shared_encoder  # which builds on this module
+
+        encoder = shared_encoder(tokenizer_path)
 
         def run(texts: list[str]) -> dict:
             ids = encoder.encode(texts)
