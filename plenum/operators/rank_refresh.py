@@ -7,6 +7,10 @@ solve this but for vertices near changed links. Each vertex has a residual, by
 which it misses its equation. In each step only vertices with a large residual
 take it into their rank and send it on over their links.
 
+Vertices without out-links send nothing, so the steps leave them out, with all
+links to them. Their ranks follow from the final ranks of the others at once.
+In a wiki they are most of the vertices: titles that are linked but have no page.
+
 If no residual is above ``e * b``, each ``y`` is within the share ``e`` of its
 solution, as the residuals are then at most ``e`` times the input that makes up
 the whole solution.
@@ -32,7 +36,7 @@ def refresh_ranks(vertices: DataFrame, edges: DataFrame, stored: DataFrame | Non
     graph_dir, n, _ = prepare_graph(spark, vertices, edges, work_dir)
     if not n:
         return spark.createDataFrame([], "id string, rank double, out_degree long"), []
-    nodes = spark.read.parquet(f"{graph_dir}/vertices")
+    nodes = names = spark.read.parquet(f"{graph_dir}/vertices")
     base = 1.0 / n
     if stored is not None:
         old = stored.agg(F.count(F.lit(1)), F.sum(F.when(F.col("out_degree") == 0, F.col("rank")))).first()
@@ -43,10 +47,12 @@ def refresh_ranks(vertices: DataFrame, edges: DataFrame, stored: DataFrame | Non
     least = F.lit(error / 2.5 * base)  # scaling to a sum of 1 may double the error
     active = F.abs("residual") > least
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = spark.read.parquet(f"{graph_dir}/edges").repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
+    all_links, sends = spark.read.parquet(f"{graph_dir}/edges"), F.col("out_degree") > 0
+    between = all_links.join(names.where(sends).select(F.col("vid").alias("d")), "d", "left_semi")
+    inner_links = between.repartition(parts, "s").persist(StorageLevel.MEMORY_AND_DISK)
 
-    def received(senders: DataFrame, amount: str) -> DataFrame:
-        shares = senders.where("out_degree > 0").select(F.col("vid").alias("s"), (F.col(amount) * (1 - t) / F.col("out_degree")).alias("x"))
+    def received(links: DataFrame, senders: DataFrame, amount: str) -> DataFrame:
+        shares = senders.select(F.col("vid").alias("s"), (F.col(amount) * (1 - t) / F.col("out_degree")).alias("x"))
         return links.join(shares, "s").groupBy(F.col("d").alias("vid")).agg(F.sum("x").alias("inflow"))
 
     def written(state: DataFrame, step: int) -> tuple[DataFrame, int]:
@@ -55,9 +61,9 @@ def refresh_ranks(vertices: DataFrame, edges: DataFrame, stored: DataFrame | Non
         return spark.read.schema("vid long, out_degree long, rank double, residual double").parquet(path), seen.get["n"]
 
     try:
-        state = nodes.select("vid", F.col("out_degree").cast("long").alias("out_degree"), rank.alias("rank"))
+        state = nodes.where(sends).select("vid", F.col("out_degree").cast("long").alias("out_degree"), rank.alias("rank"))
         inflow = F.coalesce("inflow", F.lit(0.0))
-        first = state.join(received(state.where("rank > 0"), "rank"), "vid", "left").select(
+        first = state.join(received(inner_links, state.where("rank > 0"), "rank"), "vid", "left").select(
             "vid", "out_degree", "rank", (F.lit(base) + inflow - F.col("rank")).alias("residual"))
         state, n_active = written(first, 0)
         sent = []
@@ -66,11 +72,14 @@ def refresh_ranks(vertices: DataFrame, edges: DataFrame, stored: DataFrame | Non
                 raise PageRankDidNotConverge(f"residuals left after {max_steps} steps")
             sent.append(n_active)
             taken = F.when(active, F.col("residual")).otherwise(0.0)
-            state, n_active = written(state.join(received(state.where(active), "residual"), "vid", "left").select(
+            state, n_active = written(state.join(received(inner_links, state.where(active), "residual"), "vid", "left").select(
                 "vid", "out_degree", (F.col("rank") + taken).alias("rank"),
                 (F.col("residual") - taken + inflow).alias("residual")), len(sent))
     finally:
-        links.unpersist()
-    total = state.agg(F.sum("rank")).first()[0]
-    ids = spark.read.parquet(f"{graph_dir}/vertices").select("id", "vid")
-    return ids.join(state, "vid").select("id", (F.col("rank") / F.lit(total)).alias("rank"), "out_degree"), sent
+        inner_links.unpersist()
+    silent = names.where(~sends).select("vid").join(received(all_links, state, "rank"), "vid", "left")
+    ranks = state.select("vid", "rank").unionByName(silent.select("vid", (F.lit(base) + inflow).alias("rank")))
+    names.join(ranks, "vid").select("id", "rank", "out_degree").write.mode("errorifexists").parquet(f"{work_dir}/ranks")
+    ranks = spark.read.schema("id string, rank double, out_degree long").parquet(f"{work_dir}/ranks")
+    total = ranks.agg(F.sum("rank")).first()[0]
+    return ranks.select("id", (F.col("rank") / F.lit(total)).alias("rank"), "out_degree"), sent

@@ -78,6 +78,21 @@ def test_few_vertices_send_after_a_small_change(spark, tmp_path):
     assert 0 < sum(sent) < sum(from_nothing) / 20
 
 
+def test_steps_leave_out_vertices_without_links(spark, tmp_path):
+    """Three pages link to each other and to forty titles without a page; all ranks solve their equations."""
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c")] + [("abc"[i % 3], f"missing {i}") for i in range(40)]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    vertices = graph.graph_vertices(edges.select(F.col("src").alias("title")), edges)
+    ranks = {r.id: r.rank for r in refresh_ranks(vertices, edges, None, str(tmp_path / "w"))[0].collect()}
+    assert {spark.read.parquet(str(p)).count() for p in (tmp_path / "w" / "steps").iterdir()} == {3}
+    out = {s: sum(s == x for x, _ in links) for s in "abc"}
+    spread = sum(r for v, r in ranks.items() if v not in out) / len(ranks)
+    assert len(ranks) == 43 and abs(sum(ranks.values()) - 1) < 1e-9
+    for v, rank in ranks.items():
+        wanted = 0.85 * (sum(ranks[s] / out[s] for s, d in links if d == v) + spread) + 0.15 / len(ranks)
+        assert abs(rank - wanted) < 1e-4 * wanted
+
+
 def test_triangles_send_numbers_not_titles(spark, tmp_path):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d")], "src string, dst string")
     found = page_triangles(graph.graph_vertices(edges.select(F.col("src").alias("title")), edges), edges, str(tmp_path))
