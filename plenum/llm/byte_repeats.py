@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenum.llm.frames import load
-from plenum.llm.lyndon import suffix_array
+from plenum.llm.lyndon import suffix_order
 from plenum.llm.repeats import ByteUnits, gram_hashes, n_removed, without_repeats
 
 #: Bytes of a string that counts as repeated.
@@ -40,7 +40,7 @@ def equal_windows(pieces: list[bytes], window: int) -> tuple[np.ndarray, np.ndar
     starts, ends = repeated_stretches(data, np.arange(len(data)) + window <= (begin + sizes)[piece], window)
     parts = ends - starts + 1  # with the byte behind each, which parts it from the next
     place = np.arange(parts.sum()) + np.repeat(starts - np.cumsum(parts) + parts, parts)
-    order = np.array(suffix_array(data[place].tobytes()), np.int64)
+    order = suffix_order(data[place].tobytes())
     at = place[order]
     at = at[at + window <= np.repeat(ends, parts)[order]]
     same = np.arange(1, len(at))

@@ -1,81 +1,45 @@
-"""Suffix array by grouping suffixes on their Lyndon prefix.
+"""Suffix array by prefix doubling.
 
-The first pass handles groups of suffixes in descending order. Members of a
-group lengthen the prefix of the nearest smaller suffix before them, which
-moves to a new group just above its old one; nothing is renamed or sorted
-again. The second pass walks the suffixes in ascending order and writes each
-one's chain of previous smaller suffixes to the next free places of its groups.
+Suffixes are sorted by their first seven bytes. Each further pass doubles the
+length by which they are in order: the rank of the suffix that begins where the
+known prefix ends decides between those that agree so far. Only suffixes that
+still agree with another one take part in a pass.
 """
 
 from __future__ import annotations
 
+import numpy as np
 
-def suffix_array(text: bytes) -> list[int]:
-    """Start positions of all suffixes of ``text`` in ascending order."""
-    size = len(text)
-    symbols = sorted(set(text))
-    number = [0] * 256
-    for g, symbol in enumerate(symbols):
-        number[symbol] = g
-    group = [number[symbol] for symbol in text]
-    members: list[list[int]] = [[] for _ in symbols]
-    for at, g in enumerate(group):
-        members[g].append(at)
-    lower = list(range(-1, len(symbols) - 1))
-    higher = list(range(1, len(symbols) + 1))
-    higher[-1:] = [-1] if symbols else []
-    previous, done = [-1] * size, bytearray(size)
+#: Bytes that fit a first key, with nine bits for each: a byte or the end of the text, which is smaller.
+FIRST_BYTES = 7
 
-    current = len(symbols) - 1
-    while current >= 0:
-        own = members[current] = [at for at in members[current] if group[at] == current]
-        moved: dict[tuple[int, int], list[int]] = {}
-        last, times = -1, 0
-        for at in own:
-            done[at] = 1
-            before = at - 1
-            while before >= 0 and done[before]:
-                before = previous[before]
-            previous[at] = before
-            if before != last:
-                if last >= 0:
-                    moved.setdefault((times, group[last]), []).append(last)
-                last, times = before, 0
-            times += 1
-        if last >= 0:
-            moved.setdefault((times, group[last]), []).append(last)
-        # More repeats of this group's prefix make a larger one, so they go in first and end up highest.
-        for key in sorted(moved, reverse=True) if len(moved) > 1 else moved:
-            old, new, above = key[1], len(members), higher[key[1]]
-            members.append(moved[key])
-            lower.append(old)
-            higher.append(above)
-            higher[old] = new
-            if above >= 0:
-                lower[above] = new
-            for at in members[new]:
-                group[at] = new
-        current = lower[current]
 
-    free, total = [0] * len(members), 0
-    current = 0 if symbols else -1
-    while current >= 0:
-        free[current] = total
-        total += len(members[current])
-        current = higher[current]
-    order, placed = [0] * size, bytearray(size)
+def suffix_order(text: bytes) -> np.ndarray:
+    """Start positions of all suffixes of ``text`` in ascending order."""
+    size = len(text)
+    symbols = np.zeros(size + FIRST_BYTES, np.int64)
+    symbols[:size] = np.frombuffer(text, np.uint8)
+    symbols[:size] += 1
+    key = np.zeros(size, np.int64)
+    for i in range(FIRST_BYTES):
+        key = key << 9 | symbols[i:i + size]
+    order, place, at = np.zeros(size, np.int64), np.arange(size), np.arange(size)
+    rank, depth = np.zeros(size + 1, np.int64), FIRST_BYTES  # the last rank is that of the empty suffix
+    while len(at):
+        by_key = np.argsort(key)
+        at, key = at[by_key], key[by_key]
+        order[place] = at
+        new = np.ones(len(at) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        first = np.flatnonzero(new)
+        rank[at] = np.repeat(place[first[:-1]] + 1, np.diff(first))
+        tied = ~(new[:-1] & new[1:])
+        place, at = place[tied], at[tied]
+        key = rank[at] << 32 | rank[np.minimum(at + depth, size)]
+        depth *= 2
+    return order
 
-    def place(at: int) -> None:
-        while at >= 0 and not placed[at]:
-            g = group[at]
-            order[free[g]] = at
-            free[g] += 1
-            placed[at] = 1
-            at = previous[at]
 
-    place(size - 1)  # the empty suffix comes first
-    for suffix in order:
-        before = suffix - 1
-        if before >= 0 and not placed[before]:
-            place(before)
-    return order
+def suffix_array(text: bytes) -> list[int]:
+    """:func:`suffix_order` as a list."""
+    return suffix_order(text).tolist()

@@ -6,7 +6,8 @@
    once are unique and need no further work.
 3. The other windows form pieces of text. Pieces that can share a window get
    the same key, equal pieces collapse to one, and an index over the pieces of
-   a key finds which windows are equal and where each occurred first.
+   a key finds which windows are equal and where each occurred first. Where too
+   many share a key, their parts go through this step as pieces of their own.
 4. Windows that occurred earlier are cut from their texts.
 
 Texts, grams and pieces are spread by hash, so a passage that a third of all
@@ -30,8 +31,8 @@ from plenum.llm.words import PLAIN, mix, word_hashes
 CHUNK_BYTES, CHUNK_TEXTS, SLICE_BYTES = 3_000_000, 50_000, 250_000
 #: Bytes of distinct pieces under one key from which they are split by further grams, so that an index holds them.
 MOST_KEY_BYTES = 3_000_000
-#: Number of further grams that windows of one part then share.
-FURTHER_GRAMS = 6
+#: Largest number of further grams of one such split. Parts are split by one first, then by twice as many while they are too large.
+FURTHER_GRAMS = 4
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -303,7 +304,7 @@ def repeated_spans(pieces: list[bytes], docs: np.ndarray, units_at: np.ndarray,
 
 
 def first_copies(pieces: DataFrame, units, index: Callable) -> DataFrame:
-    """What is cut from the first copy of each distinct piece (id, key, text, once, doc, unit, shift).
+    """What is cut from the first copy of each distinct piece (id, key, text, once, doc, unit).
 
     Returns id, doc, unit and ``cuts``, disjoint spans within the piece.
     Pieces that occur once and lose nothing are left out.
@@ -322,34 +323,80 @@ def first_copies(pieces: DataFrame, units, index: Callable) -> DataFrame:
 
     def indexed(parts: list[pd.DataFrame]) -> pd.DataFrame:
         rows = pd.concat(parts, ignore_index=True)
-        shift = rows["shift"].to_numpy()
-        spans = repeated_spans(rows["text"].tolist(), rows["doc"].to_numpy(), rows["unit"].to_numpy() + shift, units, index)
-        cuts: list[list[dict]] = [[] for _ in shift]
+        spans = repeated_spans(rows["text"].tolist(), rows["doc"].to_numpy(), rows["unit"].to_numpy(), units, index)
+        cuts: list[list[dict]] = [[] for _ in range(len(rows))]
         for piece, start, end in zip(*(x.tolist() for x in spans), strict=True):
-            cuts[piece].append({"start": start + int(shift[piece]), "end": end + int(shift[piece])})
+            cuts[piece].append({"start": start, "end": end})
         return rows[["id", "doc", "unit"]].assign(cuts=cuts)[~rows["once"] | np.array([len(c) > 0 for c in cuts])]
 
     return pieces.repartition("key").sortWithinPartitions("key").mapInPandas(run, f"id binary, doc long, unit long, cuts {SPANS}")
 
 
-def split_further(pieces: DataFrame, units) -> DataFrame:
-    """Parts of distinct pieces under large keys. Equal windows get equal keys again, by further grams that they share."""
+def split_further(pieces: DataFrame, units, grams: int) -> DataFrame:
+    """Parts of distinct pieces whose windows share ``grams`` further grams, as pieces of their own (row: id of the whole one).
+
+    Equal windows get equal keys again. Twice as many grams are other ones.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for piece in batch.to_dict("records"):
-                text = piece["text"]
-                symbols, starts, ends, first = units.symbols([text])
-                symbols = symbols[:int(first[1]) - int(not units.same_text)]
-                grams, key = gram_hashes(symbols, units.gram), np.uint64(0)
-                for i in range(FURTHER_GRAMS):
-                    key = mix(key + least_of_next(mix(grams + np.uint64(i + 1)), units.window - units.gram + 1))
-                at = _first_of_groups(key)
-                last = np.append(at[1:], len(key)) + units.window - 2
-                yield pd.DataFrame({**{c: [piece[c]] * len(at) for c in ("id", "once", "doc", "unit")}, "shift": at,
-                                    "key": (key[at] >> np.uint64(1)).astype(np.int64),
-                                    "text": [text[a:b] for a, b in zip(starts[at], ends[last], strict=True)]})
-
-    return pieces.mapInPandas(run, "id binary, once boolean, doc long, unit long, shift long, key long, text binary")
+            for part in slices(batch["text"].tolist(), SLICE_BYTES):
+                yield parts(batch.iloc[part])
+
+    def parts(rows: pd.DataFrame) -> pd.DataFrame:
+        texts = rows["text"].tolist()
+        symbols, starts, ends, first = units.symbols(texts)
+        hashes, places = gram_hashes(symbols, units.gram), units.window - units.gram + 1
+        least = [least_of_next(mix(hashes + np.uint64(i)), places) for i in range(grams, 2 * grams)]
+        piece = np.repeat(np.arange(len(texts)), np.diff(first))[:len(least[0])]
+        at = np.flatnonzero(np.arange(len(piece)) + units.window <= first[piece + 1] - int(not units.same_text))
+        piece = piece[at]
+        key = rows["key"].to_numpy().astype(np.uint64)[piece]
+        for x in least:
+            key = mix(key + x[at])
+        new = np.ones(len(at), bool)
+        new[1:] = (key[1:] != key[:-1]) | (piece[1:] != piece[:-1])
+        run = np.flatnonzero(new)
+        begin, end = at[run], at[np.append(run[1:], len(at)) - 1] + units.window - 1
+        joined, piece = b"\n".join(texts), piece[run]
+        return pd.DataFrame({"row": rows["id"].to_numpy()[piece], "doc": rows["doc"].to_numpy()[piece],
+                             "unit": rows["unit"].to_numpy()[piece] + begin - first[piece], "n": end - begin + 1,
+                             "key": (key[run] >> np.uint64(1)).astype(np.int64),
+                             "text": [joined[a:b] for a, b in zip(starts[begin].tolist(), ends[end].tolist(), strict=True)]})
+
+    return pieces.select("id", "doc", "unit", "key", "text").mapInPandas(
+        run, "row binary, doc long, unit long, n long, key long, text binary")
+
+
+def found_cuts(pieces: DataFrame, units, index: Callable, grams: int = 1) -> DataFrame:
+    """What is cut from each row of pieces (row, doc, unit, n, key, text): row and ``cuts``, sorted spans of units of its text.
+
+    Equal pieces are indexed once. Those under a large key are split first, by ``grams`` further grams.
+    """
+    name = F.unhex(F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text"))).alias("id")
+    distinct = keep(pieces.groupBy("key", "text").agg(
+        (F.count("*") == 1).alias("once"), F.min(F.struct("doc", "unit")).alias("first")).select(
+        name, "key", "text", "once", "first.*"), "distinct-pieces")
+    large = keep(distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(
+        F.col("n") > MOST_KEY_BYTES).select("key"), "large-keys")
+    if grams > FURTHER_GRAMS or large.isEmpty():
+        firsts = first_copies(distinct, units, index)
+    else:
+        split = distinct.join(large, "key", "left_semi")
+        cuts = found_cuts(split_further(split, units, grams), units, index, 2 * grams).withColumnRenamed("row", "id")
+        own = F.transform("cuts", lambda s: F.struct((s["start"] - F.col("unit")).alias("start"), (s["end"] - F.col("unit")).alias("end")))
+        firsts = first_copies(distinct.join(large, "key", "left_anti"), units, index).unionByName(
+            split.join(cuts, "id", "left").where("NOT once OR cuts IS NOT NULL").select(
+                "id", "doc", "unit", F.coalesce(own, F.array().cast(SPANS)).alias("cuts")))
+
+    # A later copy is cut whole, as the first one holds all its windows; the first copy loses what lies elsewhere before it.
+    firsts = firsts.select("id", F.col("doc").alias("first_doc"), F.col("unit").alias("first_unit"), "cuts")
+    later = F.col("doc") > F.col("first_doc")
+    if units.same_text:
+        later |= (F.col("doc") == F.col("first_doc")) & (F.col("unit") > F.col("first_unit"))
+    own = F.when(later, F.array(F.struct(F.col("unit").alias("start"), (F.col("unit") + F.col("n")).alias("end")))).otherwise(
+        F.transform("cuts", lambda s: F.struct((s["start"] + F.col("unit")).alias("start"), (s["end"] + F.col("unit")).alias("end"))))
+    cuts = pieces.select(name, "row", "doc", "unit", "n").join(firsts, "id").select("row", own.alias("cuts")).where(F.size("cuts") > 0)
+    return keep(cuts.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts")), "cuts")
 
 
 def without_repeats(documents: DataFrame, units, index: Callable, id_col: str = "doc_id",
@@ -371,29 +418,7 @@ def without_repeats(documents: DataFrame, units, index: Callable, id_col: str =
     pieces = texts.where("text IS NOT NULL").select("row", "doc", "text", fields).select(
         "row", "doc", F.col("p.units").alias("unit"), F.col("p.keys").alias("key"), F.col("p.lengths").alias("n"),
         F.substring("text", F.col("p.bytes") + 1, F.col("p.sizes")).alias("text"))
-    name = F.unhex(F.md5(F.concat(F.encode(F.col("key").cast("string"), "utf-8"), "text"))).alias("id")
-    distinct = keep(pieces.groupBy("key", "text").agg(
-        (F.count("*") == 1).alias("once"), F.min(F.struct("doc", "unit")).alias("first")).select(
-        name, "key", "text", "once", "first.*", F.lit(0).cast("long").alias("shift")), "distinct-pieces")
-    large = keep(distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("n")).where(
-        F.col("n") > MOST_KEY_BYTES).select("key"), "large-keys")
-    if large.isEmpty():
-        firsts = first_copies(distinct, units, index)
-    else:
-        parts = distinct.join(large, "key", "left_anti").unionByName(
-            split_further(distinct.join(large, "key", "left_semi"), units))
-        firsts = first_copies(parts, units, index).groupBy("id").agg(
-            F.first("doc").alias("doc"), F.first("unit").alias("unit"), F.flatten(F.collect_list("cuts")).alias("cuts"))
-
-    # A later copy is cut whole, as the first one holds all its windows; the first copy loses what lies elsewhere before it.
-    firsts = firsts.select("id", F.col("doc").alias("first_doc"), F.col("unit").alias("first_unit"), "cuts")
-    later = F.col("doc") > F.col("first_doc")
-    if units.same_text:
-        later |= (F.col("doc") == F.col("first_doc")) & (F.col("unit") > F.col("first_unit"))
-    own = F.when(later, F.array(F.struct(F.col("unit").alias("start"), (F.col("unit") + F.col("n")).alias("end")))).otherwise(
-        F.transform("cuts", lambda s: F.struct((s["start"] + F.col("unit")).alias("start"), (s["end"] + F.col("unit")).alias("end"))))
-    cuts = pieces.select(name, "row", "doc", "unit", "n").join(firsts, "id").select("row", own.alias("cuts")).where(F.size("cuts") > 0)
-    cuts = keep(cuts.groupBy("row").agg(F.sort_array(F.flatten(F.collect_list("cuts"))).alias("cuts")), "cuts")
+    cuts = found_cuts(pieces, units, index)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -93,3 +93,21 @@ def test_copies_meet_their_first_one_only(spark):
     pieces = spark.createDataFrame(rows, "id binary, key long, text binary, once boolean, doc long, unit long, shift long")
     found = repeats.first_copies(pieces, repeats.ByteUnits(50), byte_repeats.equal_windows).collect()
     assert len(found) == len({r.id for r in found}) <= 200 and all(len(r.cuts) <= 2 for r in found)
+
+
+def test_large_keys_are_split_into_few_parts(spark, monkeypatch):
+    """Texts made up for the test share one passage between random letters, so all their pieces get one key."""
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage, indexed, first_copies = letters(100), [], repeats.first_copies
+
+    def counted(pieces, *args):
+        indexed.append(pieces.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0])
+        return first_copies(pieces, *args)
+
+    monkeypatch.setattr(repeats, "first_copies", counted)
+    monkeypatch.setattr(repeats, "MOST_KEY_BYTES", 10_000)
+    texts = spark.createDataFrame([(i, letters(60) + passage + letters(60)) for i in range(200)], "doc_id long, text string")
+    found = byte_repeats.without_repeated_bytes(texts).collect()
+    assert all(sum(s.end - s.start for s in r.removed) >= 100 * (r.doc_id > 0) for r in found)
+    assert sum(indexed) < 4 * 200 * (len(passage) + 44)  # the pieces reach 22 letters beyond the passage on either side
