@@ -19,6 +19,7 @@ from plenum import schemas, workdir
 from plenum.functions.jsonline import COUNTER_KEYS
 from plenum.functions.timefmt import utc_day
 from plenum.operators import ingest, tweets
+from plenum.sources.ingested import write_tweets_and_rejects
 from plenum.sources.json_files import JSON_OPTIONS, load_json_lines, write_json_lines
 from plenum.sources.tables import load_table, table_path
 from plenum.sources.text_files import read_numbered_lines, write_one_file_per_group
@@ -28,20 +29,6 @@ def _default_dir(spark: SparkSession, job: str, folder: str) -> str:
     return workdir.job_dir(spark, job, workdir.input_fingerprint(spark, table_path(folder, "tweet_lines")))
 
 
-def write_tweets_and_rejects(lines: DataFrame, path: str, defaults: Mapping[str, object] | None = None,
-                             fallback_time: Column | None = None) -> None:
-    """Classify ``lines`` and write accepted tweets and rejects to a new table in one pass.
-
-    The two lie in partitions of their own, so that a reader of one never
-    touches the other. ``path`` must not exist yet: nothing is overwritten.
-    """
-    classified = ingest.classify_tweet_lines(lines, defaults=defaults, fallback_time=fallback_time)
-    refused = F.col("reason").isNotNull()
-    (classified.select(*schemas.TWEET_COLUMNS, "reason", F.when(refused, F.col("value")).alias("value"),
-                       F.when(refused, "rejects").otherwise("tweets").alias("part"))
-     .write.mode("errorifexists").partitionBy("part").parquet(path))
-
-
 def _read_part(spark: SparkSession, root: str, paths: list[str], part: str, schema: T.StructType) -> DataFrame:
     """The tweets or the rejects of tables at or below ``root`` written by :func:`write_tweets_and_rejects`."""
     if not paths:

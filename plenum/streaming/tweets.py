@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from plenum import schemas, workdir
 from plenum.functions.timefmt import DEFAULT_TZ, local_day
 from plenum.operators import ingest
+from plenum.sources.ingested import write_tweets_and_rejects
 
 _BATCH = "batch_id"
 _SNAPSHOT = "snapshot"
@@ -82,9 +83,11 @@ def newest_snapshot(spark: SparkSession, sink: str) -> tuple[int, str | None]:
     return -1, None
 
 
-def read_sink(spark: SparkSession, sink: str, schema, after: int = -1) -> DataFrame:
-    """All rows of a per-batch sink (committed batches above ``after`` only), with their batch id."""
+def read_sink(spark: SparkSession, sink: str, schema, after: int = -1, part: str | None = None) -> DataFrame:
+    """All rows of a per-batch sink or one ``part`` of it (committed batches above ``after`` only), with their batch id."""
     paths = committed_batches(spark, sink, after)
+    if part:  # a batch without such rows has no folder for them
+        paths = [f"{p}/part={part}" for p in paths if f"part={part}" in workdir.child_names(spark, p)]
     if not paths:
         return spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(None).cast("bigint"))
     return (spark.read.schema(schema).parquet(*paths)
@@ -124,20 +127,14 @@ def _run(query_builder, available_now: bool = True, timeout_s: float | None = No
 
 
 def start_ingest(lines: DataFrame, run: StreamRun, available_now: bool = True):
-    """Start the streaming ingest: accepted lines to ``tweets``, rejects to ``rejects``.
+    """Start the streaming ingest: accepted lines to the sink part ``tweets``, rejects to ``rejects``.
 
-    Each micro-batch is classified once (persisted for its two writes) and
-    written to its own batch folder in both sinks.
+    Each micro-batch is classified and written in one pass and never held in memory.
     """
-    tweets_sink, rejects_sink = run.sink("tweets"), run.sink("rejects")
+    sink = run.sink("ingest")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = ingest.classify_tweet_lines(batch).persist()
-        try:
-            ingest.accepted(classified).write.mode("errorifexists").parquet(_batch_path(tweets_sink, batch_id))
-            ingest.rejected(classified).write.mode("errorifexists").parquet(_batch_path(rejects_sink, batch_id))
-        finally:
-            classified.unpersist()
+        write_tweets_and_rejects(batch, _batch_path(sink, batch_id))
 
     builder = (lines.writeStream.foreachBatch(write_batch)
                .option("checkpointLocation", run.checkpoint + "/ingest"))
@@ -146,8 +143,8 @@ def start_ingest(lines: DataFrame, run: StreamRun, available_now: bool = True):
 
 def ingest_tables(spark: SparkSession, run: StreamRun) -> tuple[DataFrame, DataFrame]:
     """The tweets and rejects written so far by :func:`start_ingest`."""
-    tweets = read_sink(spark, run.sink("tweets"), schemas.TWEETS).drop(_BATCH)
-    rejects = read_sink(spark, run.sink("rejects"), schemas.REJECTS).drop(_BATCH)
+    tweets = read_sink(spark, run.sink("ingest"), schemas.TWEETS, part="tweets").drop(_BATCH)
+    rejects = read_sink(spark, run.sink("ingest"), schemas.REJECTS, part="rejects").drop(_BATCH)
     return tweets, rejects
 
 

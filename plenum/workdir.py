@@ -27,11 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of job state. State written under another
 # layout is never read (or touched): a new layout starts in a new folder.
-STATE_LAYOUT = "layout-3"
+STATE_LAYOUT = "layout-4"
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for a job under the shared folder, e.g. ``<shared>/plenum/layout-3/ingest``."""
+    """A folder for a job under the shared folder, e.g. ``<shared>/plenum/layout-4/ingest``."""
     return "/".join([shared_dir(spark), "plenum", STATE_LAYOUT, *parts])
 
 

@@ -60,6 +60,22 @@ def test_stream_ingest_and_counts_survive_restart(spark, sf001, tmp_path):
     assert_same(S.current_counts(spark, run, "party_counts"), sf001, tweets_sql.PARTY_COUNTS_SQL)
 
 
+def test_ingest_keeps_no_micro_batch_in_memory(spark, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a micro-batch was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    monkeypatch.setattr(type(spark.range(1)), "cache", refuse)
+    landing, run = str(tmp_path / "landing"), S.StreamRun(str(tmp_path / "state"))
+    # Made-up lines for the test: a batch without rejects, one without tweets, one with both.
+    for i, lines in enumerate([['{"id":1,"user_id":1}'], ["no object"], ['{"id":2,"user_id":1}', "[]"]]):
+        lines_frame(spark, lines).coalesce(1).write.parquet(f"{landing}/part-{i}")
+    S.start_ingest(_stream(spark, landing), run)
+    tweets, rejects = S.ingest_tables(spark, run)
+    assert sorted(r.tweet_id for r in tweets.collect()) == [1, 2]
+    assert sorted(r.value for r in rejects.collect()) == ["[]", "no object"]
+
+
 def test_counts_are_read_from_the_newest_snapshot_on(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(S, "SNAPSHOT_EVERY", 2)
     landing, run = str(tmp_path / "landing"), S.StreamRun(str(tmp_path / "state"))
