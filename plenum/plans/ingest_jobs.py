@@ -363,7 +363,8 @@ def compact_tweet_files(spark: SparkSession, folder: str, out_dir: str | None =
     """
     out = out_dir or workdir.new_run_dir(spark, "compact_tweet_files")
     month = F.substring(utc_day(F.col("landed_at")), 1, 7)
-    write_one_file_per_group(load_table(spark, folder, "tweet_lines"), month, list(_ORDER_FIELDS), f"{out}/months")
+    write_one_file_per_group(load_table(spark, folder, "tweet_lines"), month, list(_ORDER_FIELDS), f"{out}/months",
+                             f"{out}/sorted")
     lines = read_numbered_lines(spark, f"{out}/months", f"{out}/numbering")
     return lines.select(F.regexp_extract("file_name", r"group=(\d{4}-\d{2})/", 1).alias("month"), "line_no", "value")
 

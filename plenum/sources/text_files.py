@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Files that are written side by side.
+FILES_AT_ONCE = 12
+
 
 def read_numbered_lines(spark: SparkSession, path: str, work_dir: str, line_sep: str | None = None) -> DataFrame:
     """Every line of the text files at ``path``: file_name, line_no from 1, landed_at and value.
@@ -32,11 +38,30 @@ def read_numbered_lines(spark: SparkSession, path: str, work_dir: str, line_sep:
         "file_name", (F.col("at") + F.col("shift")).alias("line_no"), "landed_at", "value")
 
 
-def write_one_file_per_group(lines: DataFrame, group: Column, order: list[str], out_dir: str) -> None:
-    """Write ``value`` of all rows as text, one file for each ``group`` below ``<out_dir>/group=<group>``.
+def write_one_file_per_group(lines: DataFrame, group: Column, order: list[str], out_dir: str, work_dir: str) -> None:
+    """Write ``value`` of all rows as text, one file for each ``group`` (a string) below ``<out_dir>/group=<group>``.
 
-    A file is written by one task, which sorts on disk where memory is short;
-    different files are written side by side.
+    Many tasks sort the rows and write them to ``work_dir`` (new), each a range
+    of the whole order. One task per file then copies its ranges one after the
+    other and holds none of them in memory. Files are written side by side.
     """
-    (lines.select(group.alias("group"), *order, "value").repartition("group").sortWithinPartitions("group", *order)
-     .select("group", "value").write.mode("errorifexists").option("maxRecordsPerFile", 0).partitionBy("group").text(out_dir))
+    spark = lines.sparkSession
+    (lines.select(group.alias("group"), *order, "value").repartitionByRange("group", *order).sortWithinPartitions("group", *order)
+     .select("group", F.spark_partition_id().alias("range"), "value").write.mode("errorifexists").parquet(work_dir))
+    schema = "group string, range int, value string"
+    ranges: dict[str | None, list[str]] = {}
+    for row in sorted(spark.read.schema(schema).parquet(work_dir).select(
+            "range", "group", F.col("_metadata.file_name").alias("file")).distinct().collect(), key=lambda r: r["range"]):
+        ranges.setdefault(row["group"], []).append(row["file"])
+
+    def write(name: str | None) -> None:
+        parts = [spark.read.schema(schema).parquet(f"{work_dir}/{file}").where(F.col("group").eqNullSafe(F.lit(name))).select("value")
+                 for file in ranges[name]]
+        folder = "__HIVE_DEFAULT_PARTITION__" if name is None else name
+        reduce(DataFrame.unionAll, parts).coalesce(1).write.mode("errorifexists").option("maxRecordsPerFile", 0).text(
+            f"{out_dir}/group={folder}")
+
+    if not ranges:
+        lines.select("value").limit(0).write.mode("errorifexists").text(out_dir)
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        list(pool.map(write, ranges))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plenum.operators import graph
 from plenum.sources.json_files import load_json_lines, write_json_lines
-from plenum.sources.text_files import read_numbered_lines
+from plenum.sources.text_files import read_numbered_lines, write_one_file_per_group
 
 
 @pytest.mark.parametrize("split_bytes", [50, 1000, 10**8])
@@ -29,6 +30,28 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     assert found == [("a.txt", i + 1, x) for i, x in enumerate(text.split("\n")[:-1])] + [("b.txt", 1, "no end")]
 
 
+def test_one_file_per_group_is_sorted_by_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 60_000, 1, 5).select((F.col("id") * 7919 % 60_000).alias("n")).withColumn(
+        "value", F.concat("n", F.lit(" "), F.sha2(F.col("n").cast("string"), 512)))
+    group = F.when(F.col("n") >= 3000, F.when(F.col("n") < 50_000, "a").otherwise("b"))
+    names = {"spark.sql.files.maxPartitionBytes": "100000", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in names.items():
+            spark.conf.set(name, value)
+        write_one_file_per_group(rows, group, ["n"], str(tmp_path / "out"), str(tmp_path / "sorted"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    found = {}
+    for folder in (tmp_path / "out").iterdir():
+        file, = folder.glob("*.txt")
+        found[folder.name] = [int(line.split()[0]) for line in file.read_text().splitlines()]
+    assert found == {"group=__HIVE_DEFAULT_PARTITION__": list(range(3000)), "group=a": list(range(3000, 50_000)),
+                     "group=b": list(range(50_000, 60_000))}
+    assert len(list((tmp_path / "sorted").glob("*.parquet"))) > 4
+
+
 SCHEMA = "id bigint, t timestamp, tags array<string>, m map<string, array<string>>, s struct<a: string, n: struct<b: double>>, ok boolean"
 
 
