@@ -20,15 +20,24 @@ def page_url(title: Column) -> Column:
     return F.concat(F.lit(WIKI_URL_PREFIX), F.regexp_replace(title, r"\s+", "_"))
 
 
+def page_links(pages: DataFrame) -> DataFrame:
+    """(src, dst) titles of every link as it stands, repeated ones too; null titles are skipped."""
+    return (pages.select(F.col("title").alias("src"), F.explode("links.title").alias("dst"))
+            .where(F.col("dst").isNotNull() & F.col("src").isNotNull()))
+
+
 def link_edges(pages: DataFrame) -> DataFrame:
     """Distinct (src, dst) title pairs over all pages; null link titles are skipped.
 
     Rows repeating a title merge, repeated links collapse and self-links stay.
     pageid and ns play no part.
     """
-    return (pages.select(F.col("title").alias("src"), F.explode("links.title").alias("dst"))
-            .where(F.col("dst").isNotNull() & F.col("src").isNotNull())
-            .distinct())
+    return page_links(pages).distinct()
+
+
+def linked_titles(pages: DataFrame) -> DataFrame:
+    """The id of every vertex, once for each page and link that has it."""
+    return pages.select(F.col("title").alias("id")).unionByName(page_links(pages).select(F.col("dst").alias("id")))
 
 
 def graph_vertices(pages: DataFrame, edges: DataFrame) -> DataFrame:

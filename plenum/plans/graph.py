@@ -146,8 +146,8 @@ def resume_pagerank(spark: SparkSession, folder: str, state_dir: str | None = No
 
 def converged_pagerank(spark: SparkSession, folder: str, error: float = 1e-4) -> DataFrame:
     """The ranks that PageRank converges to, each within the relative ``error``, to check other ranks against."""
-    vertices, edges = _graph(spark, folder)
-    ranks, _ = refresh_ranks(vertices, edges, None, workdir.new_run_dir(spark, "converged_pagerank"), TELEPORT, error)
+    p = pages(spark, folder)
+    ranks, _ = refresh_ranks(G.linked_titles(p), G.page_links(p), None, workdir.new_run_dir(spark, "converged_pagerank"), TELEPORT, error)
     return ranks.select("id", "rank")
 
 
@@ -189,8 +189,8 @@ def refresh_pagerank(pages: DataFrame, state_dir: str, error: float = 1e-4) -> D
     spark, versions = pages.sparkSession, workdir.Versions(pages.sparkSession, state_dir)
     before = versions.current()
     stored = spark.read.parquet(before) if before else None
-    edges, path = G.link_edges(pages), versions.new_path()
-    ranks, _ = refresh_ranks(G.graph_vertices(pages, edges), edges, stored, f"{state_dir}/work/{workdir.attempt_name()}",
+    path = versions.new_path()
+    ranks, _ = refresh_ranks(G.linked_titles(pages), G.page_links(pages), stored, f"{state_dir}/work/{workdir.attempt_name()}",
                              TELEPORT, error)
     ranks.write.mode("errorifexists").parquet(path)
     versions.commit(path)

@@ -10,7 +10,7 @@ import pytest
 from conftest import lines_frame
 from pyspark.sql import functions as F
 
-from plenum.operators import graph
+from plenum.operators import graph, rank_refresh
 from plenum.operators.as_of import with_last_before
 from plenum.operators.components import strongly_connected
 from plenum.operators.rank_refresh import refresh_ranks
@@ -93,6 +93,18 @@ def test_steps_leave_out_vertices_without_links(spark, tmp_path):
         assert abs(rank - wanted) < 1e-4 * wanted
 
 
+def test_ranks_are_written_once_for_many_steps(spark, tmp_path, monkeypatch):
+    """Steps write only amounts on their way. Repeated links count once, and ids that get the same number get others."""
+    number = rank_refresh.id_number
+    monkeypatch.setattr(rank_refresh, "id_number", lambda c, salt: number(c, salt) if salt else F.length(c).cast("long"))
+    links = {"a": ["b", "c"], "b": ["c"], "c": ["a", "dd"], "dd": []}
+    edges = spark.createDataFrame([(s, d) for s in links for d in links[s]] + [("a", "b")], "src string, dst string")
+    ranks, sent = refresh_ranks(spark.createDataFrame([(v,) for v in links], "id string"), edges, None, str(tmp_path))
+    found, wanted = {r.id: r.rank for r in ranks.collect()}, solved(links)
+    assert found.keys() == wanted.keys() and all(abs(found[v] - wanted[v]) < 1e-4 * wanted[v] for v in wanted)
+    assert len(sent) > 5 and len(list((tmp_path / "steps").iterdir())) <= 2 + len(sent) // 10
+
+
 def test_triangles_send_numbers_not_titles(spark, tmp_path):
     edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "a"), ("c", "d"), ("d", "d")], "src string, dst string")
     found = page_triangles(graph.graph_vertices(edges.select(F.col("src").alias("title")), edges), edges, str(tmp_path))
